@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import metrics
+from marquee.operators import charts, metrics
 from marquee.plans import report as report_plan
 from marquee.plans.workspace import new_run_folder, run_suffix
 from marquee.sources.tables import Tables
@@ -104,3 +104,64 @@ def trailing_week_facts(spark: SparkSession, folder: str) -> DataFrame:
 def report_anchor_date(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return metrics.report_anchor_date(t.revenue_lake, t.movies_lake)
+
+
+# ---- chart analytics over the fact table --------------------------------------------------
+
+def revenue_amount_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return charts.revenue_amount_parse(Tables(spark, folder).movie_revenue)
+
+
+def chart_rank_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return charts.chart_rank_validation(Tables(spark, folder).movie_revenue)
+
+
+def market_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return charts.market_daily_totals(Tables(spark, folder).movie_revenue)
+
+
+def title_run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return charts.title_run_summary(Tables(spark, folder).movie_revenue)
+
+
+def chart_entries_exits(spark: SparkSession, folder: str) -> DataFrame:
+    return charts.chart_entries_exits(Tables(spark, folder).movie_revenue)
+
+
+def weekly_top_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return charts.weekly_top_titles(Tables(spark, folder).movie_revenue)
+
+
+def week_over_week_change(spark: SparkSession, folder: str) -> DataFrame:
+    return charts.week_over_week_change(Tables(spark, folder).movie_revenue)
+
+
+def daily_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    return charts.daily_revenue_share(Tables(spark, folder).movie_revenue)
+
+
+def gross_milestone_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return charts.gross_milestone_dates(Tables(spark, folder).movie_revenue)
+
+
+def director_market_totals(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return charts.director_market_totals(t.movie_revenue, t.movies)
+
+
+def chart_run_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return charts.chart_run_streaks(Tables(spark, folder).movie_revenue)
+
+
+def title_market_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return charts.title_market_spread(Tables(spark, folder).movie_revenue)
+
+
+def orphan_facts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return charts.orphan_facts(t.movie_revenue, t.movies)
+
+
+def chart_urls_for_range(spark: SparkSession, folder: str, start: str = "2023-06-01",
+                         end: str = "2023-06-13") -> DataFrame:
+    return charts.chart_urls_for_range(Tables(spark, folder).movie_revenue, start, end)
