@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import charts, metrics
+from marquee.operators import audits, charts, metrics, sketches
 from marquee.plans import report as report_plan
 from marquee.plans.workspace import new_run_folder, run_suffix
 from marquee.sources.tables import Tables
@@ -165,3 +165,49 @@ def orphan_facts(spark: SparkSession, folder: str) -> DataFrame:
 def chart_urls_for_range(spark: SparkSession, folder: str, start: str = "2023-06-01",
                          end: str = "2023-06-13") -> DataFrame:
     return charts.chart_urls_for_range(Tables(spark, folder).movie_revenue, start, end)
+
+
+# ---- audits -------------------------------------------------------------------------------
+
+def high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return audits.high_water_mark({"revenue_lake": t.revenue_lake, "movies_lake": t.movies_lake})
+
+
+def fact_lake_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return audits.fact_lake_reconciliation(t.movie_revenue, t.revenue_lake)
+
+
+def dimension_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.dimension_version_history(Tables(spark, folder).movies_lake)
+
+
+def payload_retry_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.payload_retry_changes(Tables(spark, folder).crawl_payloads)
+
+
+def refetch_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.refetch_changes(Tables(spark, folder).web_pages)
+
+
+def page_fetch_latest(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.page_fetch_latest(Tables(spark, folder).web_pages)
+
+
+def late_payload_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.late_payload_audit(Tables(spark, folder).crawl_payloads)
+
+
+# ---- approximate summaries ----------------------------------------------------------------
+
+def approx_distinct_titles_per_market(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_titles_per_market(Tables(spark, folder).movie_revenue)
+
+
+def approx_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_revenue_quantiles(Tables(spark, folder).movie_revenue)
+
+
+def approx_frequent_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_frequent_titles(Tables(spark, folder).movie_revenue)
