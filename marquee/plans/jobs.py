@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import audits, charts, metrics, sketches
+from marquee.operators import audits, charts, metrics, payloads, sketches
+from marquee.plans import loads as load_plan
 from marquee.plans import report as report_plan
 from marquee.plans.workspace import new_run_folder, run_suffix
 from marquee.sources.tables import Tables
@@ -211,3 +212,31 @@ def approx_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_frequent_titles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_frequent_titles(Tables(spark, folder).movie_revenue)
+
+
+# ---- hand-over payloads and keyed loads ---------------------------------------------------
+
+def fact_payload_records(spark: SparkSession, folder: str) -> DataFrame:
+    return payloads.fact_payload_records(Tables(spark, folder).crawl_payloads)
+
+
+def dim_payload_records(spark: SparkSession, folder: str) -> DataFrame:
+    return payloads.dim_payload_records(Tables(spark, folder).crawl_payloads)
+
+
+def payload_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return payloads.payload_rejects(Tables(spark, folder).crawl_payloads)
+
+
+def fact_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return load_plan.fact_key_violations(t.movie_revenue, t.crawl_payloads)
+
+
+def dimension_batch_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the dimension payloads into the stored movies and write the result
+    as a new snapshot (with a quarantine of rejects) in a fresh run folder."""
+    t = Tables(spark, folder)
+    run = new_run_folder(spark, "dimension-batch-upsert")
+    return load_plan.upsert_dimension_payloads(spark, t.crawl_payloads, t.movies, f"{run}/movies",
+                                               quarantine_path=f"{run}/quarantine")
