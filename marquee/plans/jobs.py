@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import audits, charts, metrics, payloads, sketches
+from marquee.operators import audits, charts, extract, metrics, payloads, sketches
+from marquee.plans import crawl
 from marquee.plans import loads as load_plan
 from marquee.plans import report as report_plan
-from marquee.plans.workspace import new_run_folder, run_suffix
+from marquee.plans.workspace import cut_lineage, new_run_folder, run_suffix
 from marquee.sources.tables import Tables
 
 REPORT_DATE = "2023-06-14"
@@ -240,3 +241,56 @@ def dimension_batch_upsert(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "dimension-batch-upsert")
     return load_plan.upsert_dimension_payloads(spark, t.crawl_payloads, t.movies, f"{run}/movies",
                                                quarantine_path=f"{run}/quarantine")
+
+
+# ---- stored pages -------------------------------------------------------------------------
+
+CHART_FIRST_DAY = "2023-02-14"
+CHART_LAST_DAY = "2023-06-13"
+STORED_FACTS_LAST_DAY = "2023-06-10"
+
+
+def chart_row_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.chart_row_extract(Tables(spark, folder).web_pages)
+
+
+def release_title_id(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.release_title_id(Tables(spark, folder).web_pages)
+
+
+def title_details_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.title_details_extract(Tables(spark, folder).web_pages)
+
+
+def chart_facts_from_pages(spark: SparkSession, folder: str, start: str = CHART_FIRST_DAY,
+                           end: str = CHART_LAST_DAY) -> DataFrame:
+    """Raw facts from the stored chart pages of ``start`` to ``end``; rejected rows
+    are written to a quarantine folder (url, position, reason) in a fresh run folder."""
+    pages = Tables(spark, folder).web_pages
+    flagged = cut_lineage(crawl.flagged_chart_rows(pages, start, end))
+    run = new_run_folder(spark, "chart-facts-from-pages")
+    crawl.rejected_chart_rows(flagged).write.parquet(f"{run}/quarantine")
+    return crawl.accepted_chart_rows(flagged)
+
+
+def movie_dimension_from_pages(spark: SparkSession, folder: str, start: str = CHART_FIRST_DAY,
+                               end: str = CHART_LAST_DAY) -> DataFrame:
+    """Raw dimension records for every title charted on each date, read from the
+    stored title pages; rejected titles go to a quarantine folder with a reason."""
+    pages = Tables(spark, folder).web_pages
+    facts = cut_lineage(crawl.chart_facts_from_pages(pages, start, end))
+    flagged = cut_lineage(crawl.flagged_title_pairs(facts, pages))
+    run = new_run_folder(spark, "movie-dimension-from-pages")
+    crawl.rejected_title_pairs(flagged).write.parquet(f"{run}/quarantine")
+    return crawl.accepted_title_pairs(flagged)
+
+
+def dimension_title_drift(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return crawl.dimension_title_drift(t.movies, t.web_pages)
+
+
+def facts_vs_pages_diff(spark: SparkSession, folder: str, start: str = CHART_FIRST_DAY,
+                        end: str = STORED_FACTS_LAST_DAY) -> DataFrame:
+    t = Tables(spark, folder)
+    return crawl.facts_vs_pages_diff(t.movie_revenue, t.web_pages, start, end)
