@@ -28,13 +28,26 @@ RAW_FACT_COLUMNS = ["market", "crawled_date", "position", "rank", "revenue", "id
 RAW_DIMENSION_COLUMNS = ["title", "movie_id", "url", "director", "crawled_date"]
 
 
+def chart_pages_in_range(pages: DataFrame, start: str | _dt.date, end: str | _dt.date) -> DataFrame:
+    """Stored chart pages whose url date lies in ``[start, end]``.
+
+    A url range on the ISO date (which sorts like the date) is added so that
+    Parquet row-group statistics skip pages outside the range; the exact test
+    on the parsed date follows.
+    """
+    first = _dt.date.fromisoformat(str(start))
+    after = _dt.date.fromisoformat(str(end)) + _dt.timedelta(days=1)
+    day = iso_date(chart_page_date("url"))
+    return pages.where((F.col("url") >= F.lit(f"{CHART_DATE_PREFIX}{first.isoformat()}"))
+                       & (F.col("url") < F.lit(f"{CHART_DATE_PREFIX}{after.isoformat()}"))
+                       & (day >= F.lit(first)) & (day <= F.lit(after - _dt.timedelta(days=1))))
+
+
 def flagged_chart_rows(pages: DataFrame, start: str | _dt.date, end: str | _dt.date) -> DataFrame:
     """Every row of the chart pages dated ``start`` to ``end`` (both included),
     followed to its title id, with a ``reason`` that is NULL for a complete row."""
-    rows = extract.chart_row_extract(pages, CHART_DATE_PREFIX)
-    day = chart_page_date("url")
-    rows = (rows.withColumn("crawled_date", day)
-            .where((iso_date(day) >= F.lit(str(start)).cast("date")) & (iso_date(day) <= F.lit(str(end)).cast("date")))
+    rows = extract.chart_row_extract(chart_pages_in_range(pages, start, end), CHART_DATE_PREFIX)
+    rows = (rows.withColumn("crawled_date", chart_page_date("url"))
             .withColumn("market", chart_page_market("url"))
             .withColumn("link", resolve_link("url", "href")))
     releases = extract.release_title_id(pages).select(F.col("url").alias("link"), F.col("id"),

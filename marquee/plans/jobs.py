@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import audits, charts, extract, metrics, payloads, sketches
-from marquee.plans import crawl
+from marquee.plans import crawl, ingest
 from marquee.plans import loads as load_plan
 from marquee.plans import report as report_plan
 from marquee.plans.workspace import cut_lineage, new_run_folder, run_suffix
-from marquee.sources.tables import Tables
+from marquee.sources.tables import DIMENSION_LAKE_SCHEMA, Tables
 
 REPORT_DATE = "2023-06-14"
 
@@ -294,3 +294,11 @@ def facts_vs_pages_diff(spark: SparkSession, folder: str, start: str = CHART_FIR
                         end: str = STORED_FACTS_LAST_DAY) -> DataFrame:
     t = Tables(spark, folder)
     return crawl.facts_vs_pages_diff(t.movie_revenue, t.web_pages, start, end)
+
+
+def lake_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the movies lake as headered, compressed, date-partitioned CSV in a
+    fresh run folder and read it back with the declared schema."""
+    run = new_run_folder(spark, "lake-csv-roundtrip")
+    return ingest.csv_roundtrip(spark, Tables(spark, folder).movies_lake, f"{run}/movies_lake_csv",
+                                DIMENSION_LAKE_SCHEMA).select(*DIMENSION_LAKE_SCHEMA.names)
