@@ -44,11 +44,22 @@ TITLE_SCHEMA = T.StructType([
 ])
 
 
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Parsing is CPU-bound Python work.  When the scan yields fewer partitions
+    than the cluster runs tasks at once (a few large files), spread the pages
+    round-robin first; a scan that is already split wider is left as it is, so
+    large inputs are never reshuffled."""
+    parallelism = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < parallelism:
+        return pages.repartition(parallelism)
+    return pages
+
+
 def ok_pages(pages: DataFrame, url_prefix: str) -> DataFrame:
     """Successful fetches of urls under ``url_prefix`` (both filters reach the scan)."""
     ship_with_tasks()
-    return (pages.where((F.col("status") == OK_STATUS) & F.col("url").startswith(url_prefix))
-            .select("page_id", "url", "html"))
+    return spread_for_parsing(pages.where((F.col("status") == OK_STATUS) & F.col("url").startswith(url_prefix))
+                              .select("page_id", "url", "html"))
 
 
 def latest_only(extracted: DataFrame, pages: DataFrame, url_prefix: str) -> DataFrame:

@@ -77,9 +77,11 @@ def anchor_date(facts: DataFrame, dimension: DataFrame) -> Column:
 
 
 def in_window(anchor: Column, lookback_days: int = 7, date: str = "crawled_date") -> Column:
-    """``anchor - lookback_days <= date <= anchor`` (both ends included: eight dates by default)."""
-    d = F.col(date)
-    return (d >= F.date_sub(anchor, lookback_days)) & (d <= anchor)
+    """``anchor - lookback_days <= date <= anchor`` (both ends included: eight dates by default).
+
+    Written as one day difference so the anchor (a scalar subquery) appears once.
+    """
+    return F.date_diff(anchor, F.col(date)).between(0, lookback_days)
 
 
 def daily_title_facts(facts: DataFrame, amount: str | None = "amount") -> DataFrame:

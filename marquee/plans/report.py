@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import run_date_parts
-from marquee.operators.facts import (TITLE_KEY, anchor_date, daily_title_facts, distinct_facts, in_window,
+from marquee.operators.facts import (TITLE_KEY, anchor_date, daily_title_facts, distinct_facts,
                                      latest_dimension_rows, latest_rank_change_column,
                                      with_amount, with_previous_observation)
 from marquee.sources.tables import FACT_COLUMNS, REPORT_SCHEMA
@@ -34,7 +34,9 @@ REPORT_VALUE_COLUMNS = REPORT_COLUMNS[:6]
 def _per_title(revenue_lake: DataFrame, movies_lake: DataFrame, lookback_days: int) -> DataFrame:
     anchor = anchor_date(revenue_lake, movies_lake)
     facts = daily_title_facts(with_amount(distinct_facts(revenue_lake.select(*FACT_COLUMNS))))
-    flagged = with_previous_observation(facts).withColumn("in_window", in_window(anchor, lookback_days))
+    flagged = (with_previous_observation(facts)
+               .withColumn("window_age", F.date_diff(anchor, F.col("crawled_date")))
+               .withColumn("in_window", F.col("window_age").between(0, lookback_days)))
     return (flagged.groupBy(*TITLE_KEY)
             .agg(F.sum("amount").alias("total_revenue"),
                  F.sum(F.when(F.col("in_window"), F.col("amount"))).alias("week_revenue"),
