@@ -36,15 +36,14 @@ def fact_lake_reconciliation(source: DataFrame, lake: DataFrame) -> DataFrame:
     lake's mark: rows on each side, source keys missing from the lake, exact
     repeats in the lake, and keys whose rank or revenue differ.
 
-    Both sides are tagged and unioned, then partitioned once on the fact key;
-    the per-variant and per-key aggregates reuse that partitioning, so the
-    comparison costs one shuffle of each table and no join.
+    Both sides are tagged and unioned and counted per row variant with
+    combinable sums, so copies are counted inside each scan task before the
+    shuffle; then per key and per date.  No join is needed.
     """
     mark = lake_mark(lake)
     tagged = (source.select(*FACT_KEY, "rank", "revenue", F.lit(1).alias("s"), F.lit(0).alias("l"))
               .unionByName(lake.select(*FACT_KEY, "rank", "revenue", F.lit(0).alias("s"), F.lit(1).alias("l")))
-              .where(F.col("crawled_date") <= mark)
-              .repartition(*FACT_KEY))
+              .where(F.col("crawled_date") <= mark))
     variants = tagged.groupBy(*FACT_KEY, "rank", "revenue").agg(F.sum("s").alias("s"), F.sum("l").alias("l"))
     keys = variants.groupBy(*FACT_KEY).agg(
         F.sum("s").alias("source_rows"),

@@ -22,15 +22,17 @@ def with_amount(facts: DataFrame, revenue: str = "revenue", name: str = "amount"
     return facts.withColumn(name, parse_amount(revenue))
 
 
-def distinct_facts(lake_facts: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Drop exact repeated rows of a lake copy (a day appended twice).
-
-    The rows are hash-partitioned on ``keys`` (default ``market, id``) first.
-    That partitioning satisfies the de-duplication and every later window or
-    aggregate keyed by a superset of ``keys``, so a per-title job over the
-    de-duplicated lake shuffles the facts exactly once.
+def distinct_facts(lake_facts: DataFrame) -> DataFrame:
+    """Drop exact repeated rows of a lake copy (a day appended more than once).
+
+    De-duplication is an aggregate without functions, so each scan task combines
+    the copies it holds before the shuffle.  A reducer then receives at most one
+    copy of a row per map task, however large a group of copies is.  The rows
+    are then hash-partitioned on ``(market, id)``: every per-title reduction,
+    window and aggregate that follows is keyed by a superset of that and adds
+    no further shuffle.
     """
-    return lake_facts.repartition(*(keys or TITLE_KEY)).dropDuplicates()
+    return lake_facts.dropDuplicates().repartition(*TITLE_KEY)
 
 
 def titled_ids(dimension: DataFrame) -> DataFrame:
@@ -89,8 +91,8 @@ def daily_title_facts(facts: DataFrame, amount: str | None = "amount") -> DataFr
     date and, when ``amount`` is given, the summed amount of the date's distinct
     rows (NULL when all are NULL).
 
-    Keyed by a superset of ``(market, id)``, so it reuses the partitioning of
-    :func:`distinct_facts` and adds no shuffle.
+    Keyed by a superset of ``(market, id)``, so it shares its exchange with the
+    per-title window and aggregate that follow.
     """
     aggs = [F.min("rank").alias("rank")]
     if amount:

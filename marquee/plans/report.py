@@ -8,10 +8,11 @@ the run date and written to a table partitioned by ``year/month/day``.
 The anchor is the latest chart date among facts that have a dimension row.  The
 run date only labels the output.
 
-Plan shape: the lake facts are hash-partitioned once on ``(market, id)``.  The
-same exchange serves the de-duplication, the rank window and the aggregate.  The
-anchor is a scalar subquery over a two-column, pre-aggregated scan.  Titles join
-after aggregation, when there is one row per market and title left.
+Plan shape: exact copies in the lake are removed with map-side combining.  Then
+one exchange on ``(market, id)`` serves the per-date reduction, the rank window
+and the per-title aggregate.  The anchor is a scalar subquery over a two-column,
+pre-aggregated scan.  Titles join after aggregation, when there is one row per
+market and title left.
 """
 
 from __future__ import annotations

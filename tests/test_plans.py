@@ -16,7 +16,7 @@ def plan_text(df) -> str:
     return out.getvalue()
 
 
-def test_report_runs_without_python_and_shuffles_facts_once(spark, mid_dir):
+def test_report_runs_without_python_and_shuffles_per_title_once(spark, mid_dir):
     t = Tables(spark, mid_dir)
     text = plan_text(report.build_report(t.revenue_lake, t.movies_lake, "2023-06-14"))
     assert not re.search(r"Python|ArrowEval|MapInPandas", text)
@@ -25,11 +25,13 @@ def test_report_runs_without_python_and_shuffles_facts_once(spark, mid_dir):
     assert text.count("Subquery subquery") == 2
 
 
-def test_title_metrics_share_one_exchange(spark, mid_dir):
+def test_copies_combine_before_the_shuffle(spark, mid_dir):
     t = Tables(spark, mid_dir)
     for df in (metrics.total_revenue_per_title(t.revenue_lake), metrics.latest_rank_change(t.revenue_lake)):
         text = plan_text(df)
-        assert len(re.findall(r"Exchange hashpartitioning", text)) == 1, text
+        exchanges = [m.start() for m in re.finditer(r"Exchange hashpartitioning", text)]
+        assert len(exchanges) == 2, text
+        assert re.search(r"HashAggregate\(keys=\[[^]]*\], functions=\[\]\)", text[exchanges[-1]:]), text
 
 
 def test_hot_title_work_is_preaggregated(spark, mid_dir):
