@@ -32,11 +32,21 @@ def key_violations(existing: DataFrame, incoming: DataFrame, keys: list[str] | N
     """
     keys = keys or FACT_KEY
     copies = incoming.where(_all_not_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
-    stored = existing.select(*keys).where(_all_not_null(keys)).distinct().withColumn("exists", F.lit(True))
+    stored = stored_keys_among(existing, copies, keys).withColumn("exists", F.lit(True))
     flagged = copies.join(stored, keys, "left").withColumn("exists", F.coalesce("exists", F.lit(False)))
     return flagged.where(F.col("exists") | (F.col("copies") > 1)).select(*keys, "exists", "copies")
 
 
+def stored_keys_among(existing: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
+    """The distinct keys of ``incoming`` that ``existing`` already holds.
+
+    The stored table is only streamed through a semi-join against the batch's
+    keys (the small side), so the table itself is never shuffled as a whole.
+    """
+    batch_keys = incoming.select(*keys).where(_all_not_null(keys)).distinct()
+    return existing.select(*keys).join(batch_keys, keys, "left_semi").distinct()
+
+
 def _all_not_null(cols: list[str]) -> Column:
     cond = F.lit(True)
     for c in cols:
@@ -70,7 +80,7 @@ def fact_append_unique(existing: DataFrame, incoming: DataFrame, on_conflict: st
             raise KeyConflict("incoming fact keys already exist or repeat within the batch")
     elif on_conflict != "skip":
         raise ValueError(f"unknown on_conflict mode {on_conflict!r}")
-    fresh = incoming.join(existing.select(*keys).where(_all_not_null(keys)), keys, "left_anti")
+    fresh = incoming.join(stored_keys_among(existing, incoming, keys), keys, "left_anti")
     return best_per_key(fresh, keys).select(*FACT_COLUMNS)
 
 
