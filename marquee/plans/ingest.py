@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.columns import date_partition_columns
+from marquee.operators.audits import late_fact_recovery
 from marquee.operators.loads import incremental_select
 from marquee.plans.workspace import cut_lineage
 from marquee.sources.tables import PARTITION_COLUMNS
@@ -69,18 +70,22 @@ def _log_path(lake_path: str) -> str:
     return f"{lake_path.rstrip('/')}/_ingest_log"
 
 
-def _unfinished_mark(spark: SparkSession, lake_path: str) -> tuple[bool, _dt.date | None]:
+def _unfinished_runs(spark: SparkSession, lake_path: str) -> tuple[list[str], _dt.date | None]:
+    """Runs that logged their intent but not their completion, and the earliest
+    mark among them (the log holds a few rows per run, so it is read whole)."""
     try:
         log = spark.read.schema(LOG_SCHEMA).parquet(_log_path(lake_path))
         log.schema
     except AnalysisException:
-        return False, None
-    state = (log.groupBy("run_id").agg(F.max(F.when(F.col("state") == "finished", 1)).alias("done"),
-                                       F.min("after").alias("after"),
-                                       F.count(F.when(F.col("state") == "started", 1)).alias("started"))
-             .where(F.col("done").isNull() & (F.col("started") > 0)))
-    row = state.agg(F.count(F.lit(1)).alias("n"), F.min("after").alias("after")).first()
-    return (row["n"] > 0), row["after"]
+        return [], None
+    runs = (log.groupBy("run_id").agg(F.max(F.when(F.col("state") == "finished", 1)).alias("done"),
+                                      F.min("after").alias("after"),
+                                      F.count(F.when(F.col("state") == "started", 1)).alias("started"))
+            .where(F.col("done").isNull() & (F.col("started") > 0))
+            .orderBy("run_id").collect())
+    afters = [r["after"] for r in runs]
+    earliest = None if not runs or any(a is None for a in afters) else min(afters)
+    return [r["run_id"] for r in runs], earliest
 
 
 def _log(spark: SparkSession, lake_path: str, run_id: str, state: str, after: _dt.date | None) -> None:
@@ -114,15 +119,17 @@ def ingest_to_lake(spark: SparkSession, source: DataFrame, lake_path: str, lake_
     them (all of them when the lake is missing or empty).  Rows with a NULL date
     are never copied.  A rerun after success copies nothing; a rerun after a
     stopped run completes that run's copy."""
-    resuming, resume_after = _unfinished_mark(spark, lake_path)
-    mark = resume_after if resuming else collect_mark(read_lake(spark, lake_path, lake_schema, file_format), date_col)
+    unfinished, resume_after = _unfinished_runs(spark, lake_path)
+    mark = resume_after if unfinished else collect_mark(read_lake(spark, lake_path, lake_schema, file_format),
+                                                        date_col)
     run_id = uuid.uuid4().hex
     rows = (incremental_select(source, mark, date_col).where(F.col(date_col).isNotNull())
             .withColumns(date_partition_columns(date_col)))
     rows = cut_lineage(rows)
     _log(spark, lake_path, run_id, "started", mark)
     write_partitions(rows, lake_path, file_format, files_per_date, replace=True)
-    _log(spark, lake_path, run_id, "finished", mark)
+    for finished in [*unfinished, run_id]:
+        _log(spark, lake_path, finished, "finished", mark)
     return rows
 
 
@@ -135,8 +142,6 @@ def recover_late_facts(spark: SparkSession, source: DataFrame, lake_path: str, l
     """Append to the lake the source facts dated on or before its mark whose key
     it lacks, and return them.  Afterwards the lake holds every source key up
     to the mark."""
-    from marquee.operators.audits import late_fact_recovery
-
     lake = read_lake(spark, lake_path, lake_schema)
     rows = cut_lineage(late_fact_recovery(source, lake))
     append_to_lake(spark, rows, lake_path)
