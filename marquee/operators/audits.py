@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import date_partition_columns
+from marquee.functions.columns import date_partition_columns, parse_amount
 from marquee.operators.facts import FACT_KEY
 from marquee.sources.tables import FACT_COLUMNS
 
@@ -145,3 +145,18 @@ def late_payload_audit(payloads: DataFrame) -> DataFrame:
     return (payloads.where(is_late_payload())
             .select("payload_id", "task_id", "market", "logical_date", "pushed_at",
                     F.timestamp_diff("HOUR", day_end, F.col("pushed_at")).cast("bigint").alias("hours_late")))
+
+
+def revenue_text_issues(facts: DataFrame) -> DataFrame:
+    """Per market, why stored gross texts do or do not parse: NULL text, empty
+    text, a leftover currency sign in front, amounts beyond 32 bits (kept whole,
+    but too large for a 32-bit reader), and all unreadable amounts."""
+    text = F.col("revenue")
+    amount = parse_amount("revenue")
+    return facts.groupBy("market").agg(
+        F.count(F.lit(1)).alias("facts"),
+        F.count_if(text.isNull()).alias("null_text"),
+        F.count_if(text == "").alias("empty_text"),
+        F.count_if(text.rlike("^[^0-9,]")).alias("currency_sign"),
+        F.count_if(amount > 2147483647).alias("over_32_bits"),
+        F.count_if(amount.isNull()).alias("unreadable"))

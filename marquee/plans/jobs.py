@@ -302,3 +302,14 @@ def lake_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "lake-csv-roundtrip")
     return ingest.csv_roundtrip(spark, Tables(spark, folder).movies_lake, f"{run}/movies_lake_csv",
                                 DIMENSION_LAKE_SCHEMA).select(*DIMENSION_LAKE_SCHEMA.names)
+
+
+# ---- added data-quality checks ------------------------------------------------------------
+
+def revenue_text_issues(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.revenue_text_issues(Tables(spark, folder).movie_revenue)
+
+
+def payload_replay_drift(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return load_plan.payload_replay_drift(t.movie_revenue, t.crawl_payloads)

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from marquee.functions.columns import iso_date
 from marquee.operators import loads, payloads
 from marquee.plans.workspace import cut_lineage
+from marquee.operators.facts import FACT_KEY as FACT_KEY_COLUMNS
 from marquee.sources.tables import DIMENSION_COLUMNS, DIMENSION_SCHEMA, FACT_COLUMNS, FACT_SCHEMA
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -114,3 +115,19 @@ def fact_key_violations(existing: DataFrame, payload_table: DataFrame) -> DataFr
     keyed = (records.select(iso_date("crawled_date").alias("crawled_date"), "id", "market")
              .where(F.col("crawled_date").isNotNull() & F.col("id").isNotNull() & F.col("market").isNotNull()))
     return loads.key_violations(existing, keyed)
+
+
+def payload_replay_drift(existing: DataFrame, payload_table: DataFrame) -> DataFrame:
+    """Fact records of the payloads that count whose key is already stored with a
+    different rank or revenue text (NULL equals NULL).  The fact load skips
+    such records, so this lists the revisions a replay carried."""
+    incoming, _ = incoming_fact_records(payload_table)
+    incoming = incoming.select(*FACT_KEY_COLUMNS, F.col("rank").alias("payload_rank"),
+                               F.col("revenue").alias("payload_revenue"))
+    stored = (existing.join(incoming.select(*FACT_KEY_COLUMNS).distinct(), FACT_KEY_COLUMNS, "left_semi")
+              .select(*FACT_KEY_COLUMNS, F.col("rank").alias("stored_rank"), F.col("revenue").alias("stored_revenue")))
+    both = incoming.join(stored, FACT_KEY_COLUMNS, "inner")
+    differs = (~F.col("stored_rank").eqNullSafe(F.col("payload_rank"))
+               | ~F.col("stored_revenue").eqNullSafe(F.col("payload_revenue")))
+    return both.where(differs).select(*FACT_KEY_COLUMNS, "stored_rank", "payload_rank",
+                                      "stored_revenue", "payload_revenue").dropDuplicates()

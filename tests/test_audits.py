@@ -65,3 +65,9 @@ def test_frequent_titles_thresholds(spark, mid_dir):
             assert abs(got[tid] - share) <= 0.001
         if share < 0.009:
             assert tid not in got
+
+
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_revenue_text_issues_match_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert_matches_sql(jobs.revenue_text_issues(spark, path), path, sql_for("revenue_text_issues"))

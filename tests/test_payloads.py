@@ -95,3 +95,19 @@ def test_fact_append_unique_rules(spark):
     assert got == [("2023-06-13", 1, "2"), ("2023-06-14", 1, "09")]
     with pytest.raises(loads.KeyConflict):
         loads.fact_append_unique(existing, incoming, on_conflict="error")
+
+
+def test_payload_replay_drift(spark, folder):
+    rows = _rows(spark, folder)
+    stored = {(r.crawled_date, r.id, r.market): (r.rank, r.revenue) for r in Tables(spark, folder).movie_revenue.collect()}
+    want = set()
+    for r in pm.final_tries(rows, "crawl_fact_data"):
+        for rec in pm.decode(r["payload"]) or []:
+            d, rank = pm.iso(rec.get("crawled_date")), pm.as_int(rec.get("rank"))
+            if d is None or rank is None or rec.get("id") is None or rec.get("market") is None:
+                continue
+            key = (d, rec["id"], rec["market"])
+            if key in stored and stored[key] != (rank, rec.get("revenue")):
+                want.add((*key, stored[key][0], rank, stored[key][1], rec.get("revenue")))
+    got = {tuple(r) for r in jobs.payload_replay_drift(spark, folder).collect()}
+    assert got == want
