@@ -84,26 +84,31 @@ def chart_entries_exits(facts: DataFrame) -> DataFrame:
     leaving and staying compared with the market's previous chart day.
 
     A title *stayed* on day D when its own previous appearance is exactly the
-    market's previous chart day P.  Counts per ``(market, D, previous
-    appearance)`` are small, so only aggregates meet in the final join.
+    market's previous chart day P.  Titles are first reduced to counts per
+    ``(market, D, own previous appearance)``.  On those few rows per market, one
+    chain of windows finds P, the count of P and the stayers; no self-join
+    recomputes the facts.
     """
     rows = facts.select("market", "id", "crawled_date").repartition(*TITLE_KEY).dropDuplicates()
     own_prev = rows.withColumn(
         "own_prev", F.lag("crawled_date").over(Window.partitionBy(*TITLE_KEY).orderBy("crawled_date")))
-    per_prev = own_prev.groupBy("market", "crawled_date", "own_prev").agg(F.count(F.lit(1)).alias("c"))
-    days = per_prev.groupBy(*CHART_KEY).agg(F.sum("c").alias("n"))
-    by_day = Window.partitionBy("market").orderBy("crawled_date")
-    days = (days.withColumn("previous_date", F.lag("crawled_date").over(by_day))
-            .withColumn("previous_n", F.lag("n").over(by_day))
-            .where(F.col("previous_date").isNotNull()))
-    stayed = (per_prev.join(days.select(*CHART_KEY, "previous_date"), CHART_KEY)
-              .where(F.col("own_prev") == F.col("previous_date"))
-              .select(*CHART_KEY, F.col("c").alias("stayed")))
-    return (days.join(stayed, CHART_KEY, "left")
-            .select("market", "crawled_date", "previous_date",
-                    (F.col("n") - F.coalesce("stayed", F.lit(0))).alias("entries"),
-                    (F.col("previous_n") - F.coalesce("stayed", F.lit(0))).alias("exits"),
-                    F.coalesce("stayed", F.lit(0)).cast("bigint").alias("stayed")))
+    per_prev = (own_prev.groupBy("market", "crawled_date", "own_prev").agg(F.count(F.lit(1)).alias("c"))
+                .repartition("market"))
+    same_day = Window.partitionBy(*CHART_KEY)
+    earlier_days = (Window.partitionBy("market").orderBy(F.unix_date("crawled_date"))
+                    .rangeBetween(Window.unboundedPreceding, -1))
+    flagged = (per_prev.withColumn("n", F.sum("c").over(same_day))
+               .withColumn("previous_date", F.max("crawled_date").over(earlier_days))
+               .withColumn("previous_n", F.last("n").over(earlier_days))
+               .withColumn("stayed_part", F.when(F.col("own_prev") == F.col("previous_date"), F.col("c"))
+                           .otherwise(F.lit(0))))
+    days = (flagged.where(F.col("previous_date").isNotNull()).groupBy(*CHART_KEY)
+            .agg(F.first("previous_date").alias("previous_date"), F.first("n").alias("n"),
+                 F.first("previous_n").alias("previous_n"), F.sum("stayed_part").alias("stayed")))
+    return days.select("market", "crawled_date", "previous_date",
+                       (F.col("n") - F.col("stayed")).alias("entries"),
+                       (F.col("previous_n") - F.col("stayed")).alias("exits"),
+                       F.col("stayed").cast("bigint").alias("stayed"))
 
 
 def weekly_top_titles(facts: DataFrame, places: int = 3) -> DataFrame:
