@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import chart_page_url, week_start
-from marquee.operators.facts import TITLE_KEY, with_amount
+from marquee.operators.facts import TITLE_KEY, date_range, with_amount
 
 CHART_KEY = ["market", "crawled_date"]
 
@@ -124,12 +124,20 @@ def weekly_top_titles(facts: DataFrame, places: int = 3) -> DataFrame:
 
 def week_over_week_change(facts: DataFrame) -> DataFrame:
     """Per market and title: gross of the last seven days against the seven
-    before, ending at the table's latest chart date."""
-    end = facts.agg(F.max("crawled_date")).scalar()
+    before, ending at the table's latest chart date.
+
+    The end date is read first (one column, one value) and the fourteen days
+    are then read with literal bounds that reach the scan.
+    """
+    end = facts.agg(F.max("crawled_date")).first()[0]
+    if end is None:
+        return facts.sparkSession.createDataFrame(
+            [], "market string, id string, this_week bigint, last_week bigint, change double")
     d = F.col("crawled_date")
-    this_week = (d >= F.date_sub(end, 6)) & (d <= end)
-    last_week = (d >= F.date_sub(end, 13)) & (d <= F.date_sub(end, 7))
-    sums = (with_amount(facts.where(this_week | last_week)).groupBy(*TITLE_KEY).agg(
+    this_week = d >= F.lit(end - _dt.timedelta(days=6))
+    last_week = d <= F.lit(end - _dt.timedelta(days=7))
+    window = date_range(facts, end - _dt.timedelta(days=13), end)
+    sums = (with_amount(window).groupBy(*TITLE_KEY).agg(
         F.sum(F.when(this_week, F.col("amount"))).alias("this_week"),
         F.sum(F.when(last_week, F.col("amount"))).alias("last_week")))
     change = F.when(F.col("last_week") != 0, F.col("this_week") / F.col("last_week") - 1)

@@ -8,6 +8,8 @@ keyed by ``(market, id)``.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,6 +80,31 @@ def anchor_date(facts: DataFrame, dimension: DataFrame) -> Column:
             .agg(F.max("last_date")).scalar())
 
 
+def anchor_value(facts: DataFrame, dimension: DataFrame) -> _dt.date | None:
+    """The anchor date as one Python value (see :func:`anchor_date`).  Jobs that
+    only need the window use it as a literal, which reaches the scan as a
+    pushed filter and, on a date-partitioned lake, as a partition filter."""
+    return (facts.groupBy("id").agg(F.max("crawled_date").alias("last_date"))
+            .join(titled_ids(dimension), "id", "left_semi").agg(F.max("last_date")).first()[0])
+
+
+def date_range(df: DataFrame, first: _dt.date | None, last: _dt.date | None,
+               date: str = "crawled_date") -> DataFrame:
+    """Rows dated ``first`` to ``last`` (both included; empty when either is None).
+
+    The literal bounds are pushed to the Parquet scan; when the rows carry the
+    integer ``year, month, day`` partition columns the same bounds also prune
+    whole date partitions.
+    """
+    if first is None or last is None:
+        return df.limit(0)
+    cond = (F.col(date) >= F.lit(first)) & (F.col(date) <= F.lit(last))
+    if {"year", "month", "day"} <= set(df.columns):
+        part_date = F.make_date("year", "month", "day")
+        cond = cond & (part_date >= F.lit(first)) & (part_date <= F.lit(last))
+    return df.where(cond)
+
+
 def in_window(anchor: Column, lookback_days: int = 7, date: str = "crawled_date") -> Column:
     """``anchor - lookback_days <= date <= anchor`` (both ends included: eight dates by default).
 

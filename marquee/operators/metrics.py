@@ -7,13 +7,20 @@ day``; one day may have been appended twice, so exact repeats count once) and
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.facts import (TITLE_KEY, anchor_date, daily_title_facts, distinct_facts, in_window,
-                                     latest_dimension_rows, latest_rank_change_column,
-                                     titled_facts, titled_ids, with_amount,
-                                     with_previous_observation)
+from marquee.operators.facts import (TITLE_KEY, anchor_value, daily_title_facts, date_range, distinct_facts,
+                                     latest_dimension_rows, latest_rank_change_column, titled_facts, titled_ids,
+                                     with_amount, with_previous_observation)
+
+
+def _trailing_window(revenue_lake: DataFrame, movies_lake: DataFrame, lookback_days: int) -> DataFrame:
+    anchor = anchor_value(revenue_lake, movies_lake)
+    first = anchor - _dt.timedelta(days=lookback_days) if anchor else None
+    return date_range(revenue_lake, first, anchor)
 
 
 def total_revenue_per_title(revenue_lake: DataFrame) -> DataFrame:
@@ -28,10 +35,11 @@ def week_revenue_per_title(revenue_lake: DataFrame, movies_lake: DataFrame,
                            lookback_days: int = 7) -> DataFrame:
     """Gross of the window ending at the anchor, per market and titled movie.
 
-    The window filter runs before the shuffle, so only the trailing days move.
+    The anchor is found first (a two-column scan, pre-aggregated per title) and
+    the window is then read with literal date bounds, so only the trailing days
+    are scanned and shuffled.
     """
-    anchor = anchor_date(revenue_lake, movies_lake)
-    recent = titled_facts(revenue_lake.where(in_window(anchor, lookback_days)), movies_lake)
+    recent = titled_facts(_trailing_window(revenue_lake, movies_lake, lookback_days), movies_lake)
     facts = with_amount(distinct_facts(recent))
     return facts.groupBy(*TITLE_KEY).agg(F.sum("amount").alias("week_revenue"))
 
@@ -95,9 +103,9 @@ def titled_totals(revenue_lake: DataFrame, movies_lake: DataFrame) -> DataFrame:
 
 def trailing_week_facts(revenue_lake: DataFrame, movies_lake: DataFrame,
                         lookback_days: int = 7) -> DataFrame:
-    """Titled lake facts inside the window ending at the anchor date."""
-    anchor = anchor_date(revenue_lake, movies_lake)
-    recent = titled_facts(revenue_lake.where(in_window(anchor, lookback_days)), movies_lake)
+    """Titled lake facts inside the window ending at the anchor date (read with
+    literal date bounds, so only the window's days are scanned)."""
+    recent = titled_facts(_trailing_window(revenue_lake, movies_lake, lookback_days), movies_lake)
     return (with_amount(recent.dropDuplicates())
             .select("market", "id", "crawled_date", "rank", "amount"))
 

@@ -46,3 +46,11 @@ def test_page_date_range_reaches_the_scan(spark, mid_dir):
     text = plan_text(crawl.chart_pages_in_range(pages, "2023-06-11", "2023-06-13").select("url"))
     assert "GreaterThanOrEqual(url,https://charts.example/date/2023-06-11)" in text
     assert "LessThan(url," in text
+
+
+def test_trailing_window_bounds_reach_the_scan(spark, mid_dir):
+    t = Tables(spark, mid_dir)
+    text = plan_text(metrics.week_revenue_per_title(t.revenue_lake, t.movies_lake))
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(crawled_date,", text), text
+    text = plan_text(charts.week_over_week_change(t.movie_revenue))
+    assert re.search(r"PushedFilters: \[[^]]*LessThanOrEqual\(crawled_date,", text), text
