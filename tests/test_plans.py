@@ -9,10 +9,10 @@ from marquee.plans import crawl, report
 from marquee.sources.tables import Tables
 
 
-def plan_text(df) -> str:
+def plan_text(df, mode: str | None = None) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain()
+        df.explain(mode) if mode else df.explain()
     return out.getvalue()
 
 
@@ -50,7 +50,7 @@ def test_page_date_range_reaches_the_scan(spark, mid_dir):
 
 def test_trailing_window_bounds_reach_the_scan(spark, mid_dir):
     t = Tables(spark, mid_dir)
-    text = plan_text(metrics.week_revenue_per_title(t.revenue_lake, t.movies_lake))
+    text = plan_text(metrics.week_revenue_per_title(t.revenue_lake, t.movies_lake), "formatted")
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(crawled_date,", text), text
-    text = plan_text(charts.week_over_week_change(t.movie_revenue))
+    text = plan_text(charts.week_over_week_change(t.movie_revenue), "formatted")
     assert re.search(r"PushedFilters: \[[^]]*LessThanOrEqual\(crawled_date,", text), text
