@@ -145,10 +145,16 @@ def week_over_week_change(facts: DataFrame) -> DataFrame:
 
 
 def daily_revenue_share(facts: DataFrame) -> DataFrame:
-    """Each fact's share of its chart's known gross."""
-    chart_total = F.sum("amount").over(Window.partitionBy(*CHART_KEY))
-    share = F.when(chart_total != 0, F.col("amount") / chart_total)
-    return (with_amount(facts)
+    """Each fact's share of its chart's known gross.
+
+    Chart totals are a combinable aggregate joined back on the chart key; unlike
+    a window, the join lets adaptive execution split an oversized chart across
+    tasks.
+    """
+    rows = with_amount(facts)
+    totals = rows.groupBy(*CHART_KEY).agg(F.sum("amount").alias("chart_total"))
+    share = F.when(F.col("chart_total") != 0, F.col("amount") / F.col("chart_total"))
+    return (rows.join(totals, CHART_KEY, "left")
             .select("market", "crawled_date", "id", "amount", share.cast("double").alias("share")))
 
 
