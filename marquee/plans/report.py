@@ -51,8 +51,8 @@ def build_report(revenue_lake: DataFrame, movies_lake: DataFrame, execution_date
                  lookback_days: int = 7, dedupe_dimension: bool = True) -> DataFrame:
     """The report rows for one run date.
 
-    ``dedupe_dimension=False`` keeps every version row of the movies lake, as the
-    original job did: a movie with *k* versions yields *k* rows, each carrying
+    ``dedupe_dimension=False`` keeps every version row of the movies lake (the
+    versioned report): a movie with *k* versions yields *k* rows, each carrying
     its own title and *k* times the window gross.
     """
     per_title = _per_title(revenue_lake, movies_lake, lookback_days)

@@ -16,7 +16,7 @@ TABLES = ["movie_revenue", "movies", "revenue_lake", "movies_lake", "web_pages",
 
 
 def sql_for(name: str) -> str:
-    """The reference SQL stored beside the code that computes ``name``."""
+    """The SQL stored beside the code that computes ``name``."""
     matches = list(Path(marquee.__file__).parent.rglob(f"{name}.sql"))
     assert len(matches) == 1, f"expected one {name}.sql, found {matches}"
     return matches[0].read_text()
