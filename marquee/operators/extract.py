@@ -62,6 +62,24 @@ def ok_pages(pages: DataFrame, url_prefix: str) -> DataFrame:
                               .select("page_id", "url", "html"))
 
 
+MAX_BROADCAST_URLS = 1_000_000
+
+
+def pages_for_urls(pages: DataFrame, urls: DataFrame, max_broadcast: int = MAX_BROADCAST_URLS) -> DataFrame:
+    """The stored pages of the urls in the one-column ``urls``, when there are at
+    most ``max_broadcast`` of them; otherwise ``pages`` unchanged.
+
+    The size is checked by counting at most ``max_broadcast + 1`` urls.  Only
+    then is the url set broadcast, so the pages are filtered where they are read
+    and page bodies never shuffle.  Beyond the bound every page under the prefix
+    is parsed and the links are matched after extraction.
+    """
+    wanted = urls.toDF("url").where(F.col("url").isNotNull()).distinct()
+    if wanted.limit(max_broadcast + 1).count() <= max_broadcast:
+        return pages.join(F.broadcast(wanted), "url", "left_semi")
+    return pages
+
+
 def latest_only(extracted: DataFrame, pages: DataFrame, url_prefix: str) -> DataFrame:
     """Keep the rows extracted from each url's chosen fetch."""
     chosen = latest_ok_fetch(pages.where(F.col("url").startswith(url_prefix))).select("page_id")

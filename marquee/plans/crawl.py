@@ -4,7 +4,9 @@ Daily chart pages give one raw fact per chart row.  Each row's release link is
 followed to its release page, which links to the title page; the title id is
 read from that link.  Title pages give the movie's title and director.  Links
 are followed with equi-joins on the url *after* extraction, so only short text
-columns meet in a join; the pages are parsed where they are read.
+columns meet in a join; the pages are parsed where they are read.  Only the
+release and title pages a date range links to are parsed, when that url set is
+small enough to broadcast (see :func:`marquee.operators.extract.pages_for_urls`).
 
 Rows that cannot be completed (a missing cell, a release page never fetched, a
 title page without a director...) are returned separately with a reason so the
@@ -22,6 +24,7 @@ from marquee.functions.columns import (CHART_DATE_PREFIX, chart_page_date, chart
                                        iso_date, resolve_link, strip_apostrophes, strip_currency_symbol,
                                        title_page_url)
 from marquee.operators import extract
+from marquee.plans.workspace import cut_lineage
 from marquee.sources.tables import FACT_COLUMNS
 
 RAW_FACT_COLUMNS = ["market", "crawled_date", "position", "rank", "revenue", "id"]
@@ -47,11 +50,12 @@ def flagged_chart_rows(pages: DataFrame, start: str | _dt.date, end: str | _dt.d
     """Every row of the chart pages dated ``start`` to ``end`` (both included),
     followed to its title id, with a ``reason`` that is NULL for a complete row."""
     rows = extract.chart_row_extract(chart_pages_in_range(pages, start, end), CHART_DATE_PREFIX)
-    rows = (rows.withColumn("crawled_date", chart_page_date("url"))
-            .withColumn("market", chart_page_market("url"))
-            .withColumn("link", resolve_link("url", "href")))
-    releases = extract.release_title_id(pages).select(F.col("url").alias("link"), F.col("id"),
-                                                       F.lit(True).alias("release_found"))
+    rows = cut_lineage(rows.withColumn("crawled_date", chart_page_date("url"))
+                       .withColumn("market", chart_page_market("url"))
+                       .withColumn("link", resolve_link("url", "href")))
+    release_pages = extract.pages_for_urls(pages, rows.select("link"))
+    releases = extract.release_title_id(release_pages).select(F.col("url").alias("link"), F.col("id"),
+                                                               F.lit(True).alias("release_found"))
     linked = rows.join(releases, "link", "left")
     reason = (F.when(F.col("rank").isNull(), "missing rank cell")
               .when(F.col("revenue_cell").isNull(), "missing money cell")
@@ -91,10 +95,12 @@ def flagged_title_pairs(raw_facts: DataFrame, pages: DataFrame) -> DataFrame:
     The facts are reduced to distinct (id, date) pairs before the join, so a
     title charting in every market meets its page once per date.
     """
-    pairs = raw_facts.select(F.col("id").alias("movie_id"), "crawled_date").distinct()
-    details = (extract.title_details_extract(pages, remove_apostrophes=False)
+    pairs = (raw_facts.select(F.col("id").alias("movie_id"), "crawled_date").distinct()
+             .withColumn("page_url", title_page_url("movie_id")))
+    title_pages = extract.pages_for_urls(pages, pairs.select("page_url"))
+    details = (extract.title_details_extract(title_pages, remove_apostrophes=False)
                .select(F.col("url").alias("page_url"), "title", "director", F.lit(True).alias("page_found")))
-    joined = pairs.withColumn("page_url", title_page_url("movie_id")).join(details, "page_url", "left")
+    joined = pairs.join(details, "page_url", "left")
     reason = (F.when(F.col("page_found").isNull(), "title page not stored")
               .when(F.col("title").isNull(), "no title on page")
               .when(F.col("director").isNull(), "no director link on page"))

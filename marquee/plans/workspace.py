@@ -41,7 +41,11 @@ def run_suffix(folder: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` into the shared checkpoint folder and return it with a
-    short plan; survives executor loss, unlike a local checkpoint."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialize ``df`` once as a Parquet table under the shared checkpoint
+    folder and return it read back: a short plan whose files survive executor
+    loss, unlike a local checkpoint.  (An RDD checkpoint of an unpersisted
+    DataFrame would compute it twice.)"""
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/marquee-materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -120,3 +120,4 @@ def test_pages_agree_with_stored_facts_mostly(spark, request, folder):
     diff = jobs.facts_vs_pages_diff(spark, path).count()
     stored = jobs.revenue_amount_parse(spark, path).count()
     assert diff < 0.02 * stored
+
