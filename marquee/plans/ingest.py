@@ -7,10 +7,11 @@ Ingestion is incremental: only rows strictly after the lake's high-water mark
 Restarts: a run records its intent (the mark it copies after) in a small log
 under the lake's ``_ingest_log`` folder before writing, and its completion
 afterwards.  A run that finds an unfinished intent resumes from that intent's
-mark, and it replaces the date partitions it writes rather than appending to
-them.  Partitions half-written by a stopped run are therefore rewritten whole,
-and no row is lost or copied twice.  Folders starting with ``_`` are invisible
-to Spark's readers, so the log never shows up as lake rows.
+mark and appends only the rows the lake does not hold yet (compared with the
+lake's rows after that mark).  Rows a stopped run already wrote are therefore
+kept, nothing is deleted, and no row is lost or copied twice.  Folders starting
+with ``_`` are invisible to Spark's readers, so the log never shows up as lake
+rows.
 """
 
 from __future__ import annotations
@@ -98,8 +99,9 @@ def write_partitions(rows: DataFrame, lake_path: str, file_format: str = "parque
     """Write ``rows`` under ``year/month/day`` partitions of the lake.
 
     Rows are shuffled so each date partition is written by ``files_per_date``
-    tasks (one file each).  ``replace=True`` replaces exactly the date
-    partitions present in ``rows`` and keeps every other partition.
+    tasks (one file each).  Files are only added.  ``replace=True`` is for
+    callers that own the lake and want the date partitions present in ``rows``
+    replaced (every other partition is kept).
     """
     keys = [F.col(c) for c in PARTITION_COLUMNS]
     if files_per_date > 1:
@@ -118,16 +120,19 @@ def ingest_to_lake(spark: SparkSession, source: DataFrame, lake_path: str, lake_
     """Copy the source rows newer than the lake's mark into the lake and return
     them (all of them when the lake is missing or empty).  Rows with a NULL date
     are never copied.  A rerun after success copies nothing; a rerun after a
-    stopped run completes that run's copy."""
+    stopped run completes that run's copy and returns the rows it added."""
     unfinished, resume_after = _unfinished_runs(spark, lake_path)
-    mark = resume_after if unfinished else collect_mark(read_lake(spark, lake_path, lake_schema, file_format),
-                                                        date_col)
+    lake = read_lake(spark, lake_path, lake_schema, file_format)
+    mark = resume_after if unfinished else collect_mark(lake, date_col)
     run_id = uuid.uuid4().hex
     rows = (incremental_select(source, mark, date_col).where(F.col(date_col).isNotNull())
             .withColumns(date_partition_columns(date_col)))
+    if unfinished and lake is not None:
+        written = incremental_select(lake, mark, date_col).select(*rows.columns)
+        rows = rows.join(written, [rows[c].eqNullSafe(written[c]) for c in rows.columns], "left_anti")
     rows = cut_lineage(rows)
     _log(spark, lake_path, run_id, "started", mark)
-    write_partitions(rows, lake_path, file_format, files_per_date, replace=True)
+    write_partitions(rows, lake_path, file_format, files_per_date)
     for finished in [*unfinished, run_id]:
         _log(spark, lake_path, finished, "finished", mark)
     return rows
