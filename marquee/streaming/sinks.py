@@ -1,10 +1,10 @@
 """Restart-safe sinks for streaming results.
 
-``foreachBatch`` hands every micro-batch with its id.  A batch that is replayed
-after a failure gets the same id, so writing each batch into its own
-``batch_id=N`` partition with partition overwrite makes the write idempotent.
-The current state of a keyed result is the row of each key from its latest
-batch.
+``foreachBatch`` hands every micro-batch with its id.  Each batch's rows are
+appended under its own ``batch_id=N`` partition.  A batch replayed after a
+failure carries the same id and the same rows, so a replay can only add
+identical copies.  The current state of a keyed result is the row of each key
+from its latest batch, which copies cannot change.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -16,10 +16,8 @@ from pyspark.sql import types as T
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch's rows into partition ``batch_id`` (replacing it on replay)."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+    """Append one micro-batch's rows under partition ``batch_id``."""
+    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id").parquet(path)
 
 
 def latest_per_key(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
