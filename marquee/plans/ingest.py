@@ -164,6 +164,16 @@ def compact_lake(spark: SparkSession, lake: DataFrame, new_path: str) -> DataFra
     return spark.read.schema(lake.schema).parquet(new_path)
 
 
+def register_lake_table(spark: SparkSession, table: str, path: str, schema: T.StructType) -> str:
+    """Register the ``year/month/day`` lake folder at ``path`` as catalog table
+    ``table`` (if missing) with its partitions; return the table name."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+              f"PARTITIONED BY (year, month, day) LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    return table
+
+
 def publish_lake_table(spark: SparkSession, table: str, path: str) -> None:
     """Point catalog table ``table`` at the lake folder ``path`` (one metadata
     change, so readers see the old or the new files, never a mix)."""
