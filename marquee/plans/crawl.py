@@ -27,9 +27,6 @@ from marquee.operators import extract
 from marquee.plans.workspace import cut_lineage
 from marquee.sources.tables import FACT_COLUMNS
 
-RAW_FACT_COLUMNS = ["market", "crawled_date", "position", "rank", "revenue", "id"]
-RAW_DIMENSION_COLUMNS = ["title", "movie_id", "url", "director", "crawled_date"]
-
 
 def chart_pages_in_range(pages: DataFrame, start: str | _dt.date, end: str | _dt.date) -> DataFrame:
     """Stored chart pages whose url date lies in ``[start, end]``.
