@@ -95,7 +95,7 @@ def _log(spark: SparkSession, lake_path: str, run_id: str, state: str, after: _d
 
 
 def write_partitions(rows: DataFrame, lake_path: str, file_format: str = "parquet",
-                     files_per_date: int = 1, replace: bool = False) -> None:
+                     files_per_date: int = 1, replace: bool = False, compression: str = "snappy") -> None:
     """Write ``rows`` under ``year/month/day`` partitions of the lake.
 
     Rows are shuffled so each date partition is written by ``files_per_date``
@@ -110,7 +110,8 @@ def write_partitions(rows: DataFrame, lake_path: str, file_format: str = "parque
               .option("partitionOverwriteMode", "dynamic")
               .mode("overwrite" if replace else "append"))
     if file_format == "csv":
-        writer = writer.options(**CSV_OPTIONS).option("compression", "gzip")
+        writer = writer.options(**CSV_OPTIONS)
+    writer = writer.option("compression", compression)
     writer.save(lake_path)
 
 
@@ -181,9 +182,10 @@ def publish_lake_table(spark: SparkSession, table: str, path: str) -> None:
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
-def csv_roundtrip(spark: SparkSession, lake: DataFrame, path: str, schema: T.StructType) -> DataFrame:
-    """Write a lake as headered, gzip-compressed CSV under ``year/month/day``
-    folders and read it back with ``schema``.  Commas, quotes, newlines,
-    surrounding spaces and Unicode survive; empty text reads back as NULL."""
-    write_partitions(lake, path, file_format="csv", replace=False)
+def csv_roundtrip(spark: SparkSession, lake: DataFrame, path: str, schema: T.StructType,
+                  compression: str = "snappy") -> DataFrame:
+    """Write a lake as headered, compressed CSV under ``year/month/day`` folders
+    and read it back with ``schema``.  Commas, quotes, newlines, surrounding
+    spaces and Unicode survive; empty text reads back as NULL."""
+    write_partitions(lake, path, file_format="csv", replace=False, compression=compression)
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
