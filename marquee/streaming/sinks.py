@@ -33,10 +33,26 @@ def latest_per_key(spark: SparkSession, path: str, schema: T.StructType, keys: l
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(*schema.names)
 
 
-def run_to_completion(writer, query_name: str | None = None):
+def start_query(writer, spark: SparkSession | None = None, state_partitions: int | None = None, **trigger):
+    """Start a stream writer.  ``state_partitions`` sets how many partitions its
+    shuffles and state use.  A streaming query fixes that number when it first
+    starts (later restarts keep it), so it is set on the session only for the
+    start and then put back."""
+    if state_partitions is None or spark is None:
+        return writer.trigger(**trigger).start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.trigger(**trigger).start()
+    finally:
+        spark.conf.set(key, previous)
+
+
+def run_to_completion(writer, spark: SparkSession | None = None, state_partitions: int | None = None):
     """Start a stream with an available-now trigger and wait until it has
     processed everything present at start; return the finished query."""
-    query = writer.trigger(availableNow=True).start()
+    query = start_query(writer, spark, state_partitions, availableNow=True)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
