@@ -42,3 +42,28 @@ def test_rank_change_and_weekly_gross_follow_dates_not_arrival(spark):
               for r in streams.weekly_revenue(spark, f"{work}/weekly").collect()}
     assert weekly == {("tt01", D(2023, 6, 12)): (2500, 2), ("tt01", D(2023, 6, 5)): (1000, 1),
                       ("tt02", D(2023, 6, 12)): (9, 2), ("tt02", D(2023, 5, 29)): (7, 1)}
+
+
+def test_payload_rejects_and_late_payloads_are_quarantined(spark):
+    from marquee.sources.tables import CRAWL_PAYLOADS_SCHEMA
+
+    work = tempfile.mkdtemp(prefix="payload-streams-")
+    inbox = os.path.join(work, "inbox")
+    pushed = dt.datetime(2023, 6, 12, 1, 0)
+    # Made-up hand-overs: one cut off part way, one with a record lacking its
+    # movie id, one pushed five days after its day.
+    rows = [
+        (1, "d", "crawl_dim_data", "M", D(2023, 6, 11), 1, pushed, "[{'title': 'A', 'movie_id': 'tt1'"),
+        (2, "d", "crawl_dim_data", "M", D(2023, 6, 11), 1, pushed,
+         "[{'title': 'B', 'movie_id': 'tt2', 'crawled_date': '2023-06-11'}, {'title': 'C', 'crawled_date': '2023-06-11'}]"),
+        (3, "d", "crawl_dim_data", "N", D(2023, 6, 5), 1, pushed, "[]"),
+    ]
+    spark.createDataFrame(rows, CRAWL_PAYLOADS_SCHEMA).coalesce(1).write.parquet(os.path.join(inbox, "f0"))
+    src = spark.readStream.schema(CRAWL_PAYLOADS_SCHEMA).parquet(f"{inbox}/*/*.parquet")
+    run_to_completion(streams.rejected_payload_stream(src, "crawl_dim_data", ["title", "movie_id", "url", "director",
+                                                                              "crawled_date"],
+                                                      f"{work}/rejects", f"{work}/ck_rejects"))
+    run_to_completion(streams.late_payload_stream(src, f"{work}/late", f"{work}/ck_late"))
+    rejects = sorted((r.payload_id, r.pos, r.reason) for r in spark.read.parquet(f"{work}/rejects").collect())
+    assert rejects == [(1, None, "undecodable payload"), (2, 2, "missing movie_id")]
+    assert [r.payload_id for r in spark.read.parquet(f"{work}/late").collect()] == [3]
