@@ -28,7 +28,7 @@ from marquee.functions.columns import date_partition_columns
 from marquee.operators.audits import late_fact_recovery
 from marquee.operators.loads import incremental_select
 from marquee.plans.workspace import cut_lineage
-from marquee.sources.tables import PARTITION_COLUMNS
+from marquee.sources.tables import PARTITION_COLUMNS, ensure_table
 
 LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -168,9 +168,7 @@ def compact_lake(spark: SparkSession, lake: DataFrame, new_path: str) -> DataFra
 def register_lake_table(spark: SparkSession, table: str, path: str, schema: T.StructType) -> str:
     """Register the ``year/month/day`` lake folder at ``path`` as catalog table
     ``table`` (if missing) with its partitions; return the table name."""
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
-              f"PARTITIONED BY (year, month, day) LOCATION '{path}'")
+    ensure_table(spark, table, schema, PARTITION_COLUMNS, location=path)
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     return table
 

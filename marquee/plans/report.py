@@ -26,7 +26,7 @@ from marquee.functions.columns import run_date_parts
 from marquee.operators.facts import (TITLE_KEY, anchor_date, daily_title_facts, distinct_facts,
                                      latest_dimension_rows, latest_rank_change_column,
                                      with_amount, with_previous_observation)
-from marquee.sources.tables import FACT_COLUMNS, REPORT_SCHEMA
+from marquee.sources.tables import FACT_COLUMNS, REPORT_SCHEMA, ensure_table
 
 REPORT_COLUMNS = [f.name for f in REPORT_SCHEMA.fields]
 REPORT_VALUE_COLUMNS = REPORT_COLUMNS[:6]
@@ -75,10 +75,8 @@ def ensure_report_table(spark: SparkSession, database: str, table: str,
     """Create the report database and table if missing; return the qualified name."""
     location = f" LOCATION '{database_location}'" if database_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{location}")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in REPORT_SCHEMA.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({columns}) "
-              f"USING {file_format} PARTITIONED BY (year, month, day)")
-    return f"`{database}`.`{table}`"
+    return ensure_table(spark, f"`{database}`.`{table}`", REPORT_SCHEMA, ["year", "month", "day"],
+                        file_format=file_format)
 
 
 def write_report(spark: SparkSession, report: DataFrame, execution_date: str | _dt.date,

@@ -97,3 +97,14 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
+
+
+def ensure_table(spark: SparkSession, name: str, schema: T.StructType, partition_by: list[str] | None = None,
+                 location: str | None = None, file_format: str = "parquet") -> str:
+    """Create catalog table ``name`` with ``schema`` if it does not exist yet
+    (optionally partitioned, optionally over an existing folder); return ``name``."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {file_format}{parts}{where}")
+    return name
