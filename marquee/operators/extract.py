@@ -45,12 +45,13 @@ TITLE_SCHEMA = T.StructType([
 
 
 def spread_for_parsing(pages: DataFrame) -> DataFrame:
-    """Parsing is CPU-bound Python work.  When the scan yields fewer partitions
-    than the cluster runs tasks at once (a few large files), spread the pages
-    round-robin first; a scan that is already split wider is left as it is, so
-    large inputs are never reshuffled."""
+    """Parsing is CPU-bound Python work.  When the pages come from fewer files
+    than the cluster runs tasks at once (a small or freshly compacted table),
+    spread them round-robin first.  A table stored as many files is scanned in
+    at least as many tasks and is left as it is, so large inputs are never
+    reshuffled.  The file listing is known on the driver; no job runs to decide."""
     parallelism = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < parallelism:
+    if len(pages.inputFiles()) < parallelism:
         return pages.repartition(parallelism)
     return pages
 
