@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.facts import FACT_KEY
+from marquee.operators.facts import FACT_KEY, date_range
 from marquee.sources.tables import DIMENSION_COLUMNS, FACT_COLUMNS
 
 
@@ -37,14 +37,22 @@ def key_violations(existing: DataFrame, incoming: DataFrame, keys: list[str] | N
     return flagged.where(F.col("exists") | (F.col("copies") > 1)).select(*keys, "exists", "copies")
 
 
-def stored_keys_among(existing: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
+def stored_keys_among(existing: DataFrame, incoming: DataFrame, keys: list[str],
+                      date: str = "crawled_date") -> DataFrame:
     """The distinct keys of ``incoming`` that ``existing`` already holds.
 
-    The stored table is only streamed through a semi-join against the batch's
-    keys (the small side), so the table itself is never shuffled as a whole.
+    A batch covers a few chart dates.  Their bounds are read first (one small
+    aggregate) and the stored table is read only between them: the literal
+    bounds reach the scan, where row-group statistics skip the rest of a table
+    that grows by daily appends.  What is read is only streamed through a
+    semi-join against the batch's keys, so the table is never shuffled whole.
     """
     batch_keys = incoming.select(*keys).where(_all_not_null(keys)).distinct()
-    return existing.select(*keys).join(batch_keys, keys, "left_semi").distinct()
+    stored = existing.select(*keys)
+    if date in keys:
+        first, last = batch_keys.agg(F.min(date), F.max(date)).first()
+        stored = date_range(stored, first, last, date)
+    return stored.join(batch_keys, keys, "left_semi").distinct()
 
 
 def _all_not_null(cols: list[str]) -> Column:

@@ -54,3 +54,12 @@ def test_trailing_window_bounds_reach_the_scan(spark, mid_dir):
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(crawled_date,", text), text
     text = plan_text(charts.week_over_week_change(t.movie_revenue), "formatted")
     assert re.search(r"PushedFilters: \[[^]]*LessThanOrEqual\(crawled_date,", text), text
+
+
+def test_key_checks_read_only_the_batch_dates(spark, mid_dir):
+    from marquee.plans import loads as load_plan
+
+    t = Tables(spark, mid_dir)
+    text = plan_text(load_plan.fact_key_violations(t.movie_revenue, t.crawl_payloads), "formatted")
+    scans = [block for block in text.split("Scan parquet")[1:] if "movie_revenue.parquet" in block.split("\n\n")[0]]
+    assert scans and all("GreaterThanOrEqual(crawled_date," in block.split("\n\n")[0] for block in scans), text
