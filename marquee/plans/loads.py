@@ -18,6 +18,7 @@ from marquee.functions.columns import iso_date
 from marquee.operators import loads, payloads
 from marquee.plans.workspace import cut_lineage
 from marquee.operators.facts import FACT_KEY as FACT_KEY_COLUMNS
+from marquee.operators.facts import date_range
 from marquee.sources.tables import DIMENSION_COLUMNS, DIMENSION_SCHEMA, FACT_COLUMNS, FACT_SCHEMA
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -124,7 +125,9 @@ def payload_replay_drift(existing: DataFrame, payload_table: DataFrame) -> DataF
     incoming, _ = incoming_fact_records(payload_table)
     incoming = incoming.select(*FACT_KEY_COLUMNS, F.col("rank").alias("payload_rank"),
                                F.col("revenue").alias("payload_revenue"))
-    stored = (existing.join(incoming.select(*FACT_KEY_COLUMNS).distinct(), FACT_KEY_COLUMNS, "left_semi")
+    keys = incoming.select(*FACT_KEY_COLUMNS).distinct()
+    first, last = keys.agg(F.min("crawled_date"), F.max("crawled_date")).first()
+    stored = (date_range(existing, first, last).join(keys, FACT_KEY_COLUMNS, "left_semi")
               .select(*FACT_KEY_COLUMNS, F.col("rank").alias("stored_rank"), F.col("revenue").alias("stored_revenue")))
     both = incoming.join(stored, FACT_KEY_COLUMNS, "inner")
     differs = (~F.col("stored_rank").eqNullSafe(F.col("payload_rank"))
