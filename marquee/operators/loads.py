@@ -119,7 +119,15 @@ def dimension_upsert(existing: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def incremental_select(source: DataFrame, mark, date: str = "crawled_date") -> DataFrame:
     """Source rows strictly after ``mark`` (a date or a scalar column); all rows
-    when ``mark`` is None.  Rows on or before the mark are never taken."""
+    when ``mark`` is None.  Rows on or before the mark are never taken.
+
+    A literal mark reaches the scan (and a database query); on rows carrying
+    ``year, month, day`` partition columns it also prunes whole date partitions.
+    """
     if mark is None:
         return source
-    return source.where(F.col(date) > (mark if isinstance(mark, Column) else F.lit(mark).cast("date")))
+    bound = mark if isinstance(mark, Column) else F.lit(mark).cast("date")
+    cond = F.col(date) > bound
+    if not isinstance(mark, Column) and {"year", "month", "day"} <= set(source.columns):
+        cond = cond & (F.make_date("year", "month", "day") > bound)
+    return source.where(cond)
