@@ -63,7 +63,7 @@ def ok_pages(pages: DataFrame, url_prefix: str) -> DataFrame:
                               .select("page_id", "url", "html"))
 
 
-MAX_BROADCAST_URLS = 1_000_000
+MAX_BROADCAST_URLS = 200_000  # about 15 MB of urls, near the default broadcast threshold
 
 
 def pages_for_urls(pages: DataFrame, urls: DataFrame, max_broadcast: int = MAX_BROADCAST_URLS) -> DataFrame:
