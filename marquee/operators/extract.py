@@ -22,6 +22,7 @@ from marquee.functions.shipping import ship_with_tasks
 from marquee.functions.columns import (CHART_DATE_PREFIX, CHART_RELEASE_PREFIX, TITLE_PAGE_PREFIX,
                                        strip_apostrophes, url_path_segment)
 from marquee.operators.audits import OK_STATUS, latest_ok_fetch
+from marquee.session import parallelism
 
 CHART_ROW_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
@@ -50,9 +51,9 @@ def spread_for_parsing(pages: DataFrame) -> DataFrame:
     spread them round-robin first.  A table stored as many files is scanned in
     at least as many tasks and is left as it is, so large inputs are never
     reshuffled.  The file listing is known on the driver; no job runs to decide."""
-    parallelism = pages.sparkSession.sparkContext.defaultParallelism
-    if len(pages.inputFiles()) < parallelism:
-        return pages.repartition(parallelism)
+    tasks = parallelism(pages.sparkSession)
+    if len(pages.inputFiles()) < tasks:
+        return pages.repartition(tasks)
     return pages
 
 

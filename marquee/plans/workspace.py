@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.session import spark_context
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session.
@@ -21,15 +23,17 @@ def shared_folder(spark: SparkSession) -> str:
     tables live) is used instead, and it also becomes the checkpoint folder so
     that :func:`cut_lineage` works.
     """
-    sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark_context(spark)
+    folder = (sc.getCheckpointDir() if sc else None) or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         folder = f"{warehouse.rstrip('/')}/_marquee_checkpoints"
-        sc.setCheckpointDir(folder)
+        if sc:
+            sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder for one run of job ``name``."""
     return f"{shared_folder(spark)}/marquee-runs/{name}-{uuid.uuid4().hex[:12]}"

@@ -33,3 +33,20 @@ def build_session(app_name: str = "marquee", master: str | None = None,
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def spark_context(spark: SparkSession):
+    """The session's SparkContext, or None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once (the shuffle partition count when
+    the session cannot tell)."""
+    sc = spark_context(spark)
+    if sc is not None:
+        return sc.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
