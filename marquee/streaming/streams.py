@@ -62,11 +62,23 @@ def lake_copy_stream(facts: DataFrame, lake_path: str, checkpoint: str):
             .option("path", lake_path).option("checkpointLocation", checkpoint))
 
 
-def weekly_revenue_stream(facts: DataFrame, changes_path: str, checkpoint: str):
-    """Stream writer keeping gross and rows per market, title and Monday-based week."""
-    weekly = (with_amount(facts).withColumn("week_start", week_start("crawled_date"))
-              .groupBy("market", "id", "week_start")
-              .agg(F.sum("amount").alias("week_gross"), F.count(F.lit(1)).alias("days")))
+def weekly_revenue_stream(facts: DataFrame, changes_path: str, checkpoint: str, late_after: str | None = None):
+    """Stream writer keeping gross and rows per market, title and Monday-based week.
+
+    By default no row is ever dropped, so the state keeps every week.  With
+    ``late_after`` (for example ``"14 days"``) the week start becomes the
+    event time with that watermark delay: weeks older than the watermark are
+    final, their state is evicted, and rows arriving for them are dropped.
+    """
+    rows = with_amount(facts).withColumn("week_start", week_start("crawled_date"))
+    if late_after is None:
+        keyed = rows.groupBy("market", "id", "week_start")
+    else:
+        rows = (rows.withColumn("week_time", F.col("week_start").cast("timestamp"))
+                .withWatermark("week_time", late_after))
+        keyed = rows.groupBy("market", "id", "week_time", "week_start")
+    weekly = (keyed.agg(F.sum("amount").alias("week_gross"), F.count(F.lit(1)).alias("days"))
+              .select("market", "id", "week_start", "week_gross", "days"))
     return (weekly.writeStream.outputMode("update")
             .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, changes_path))
             .option("checkpointLocation", checkpoint))
