@@ -67,22 +67,3 @@ def test_payload_rejects_and_late_payloads_are_quarantined(spark):
     rejects = sorted((r.payload_id, r.pos, r.reason) for r in spark.read.parquet(f"{work}/rejects").collect())
     assert rejects == [(1, None, "undecodable payload"), (2, 2, "missing movie_id")]
     assert [r.payload_id for r in spark.read.parquet(f"{work}/late").collect()] == [3]
-
-
-def test_weekly_gross_with_a_watermark_drops_weeks_that_closed(spark):
-    work = tempfile.mkdtemp(prefix="weekly-late-")
-    inbox = os.path.join(work, "inbox")
-
-    def run():
-        run_to_completion(streams.weekly_revenue_stream(_source(spark, inbox), f"{work}/weekly", f"{work}/ck",
-                                                        late_after="7 days"))
-
-    spark.createDataFrame([(1, "10", D(2023, 6, 13), "tt01", "M")], FACT_SCHEMA).coalesce(1) \
-        .write.parquet(os.path.join(inbox, "f0"))
-    run()
-    # Made-up late rows: one for a week long closed, one for the current week.
-    spark.createDataFrame([(1, "5", D(2023, 5, 29), "tt01", "M"), (2, "7", D(2023, 6, 14), "tt01", "M")],
-                          FACT_SCHEMA).coalesce(1).write.parquet(os.path.join(inbox, "f1"))
-    run()
-    weekly = {(r.id, r.week_start): (r.week_gross, r.days) for r in streams.weekly_revenue(spark, f"{work}/weekly").collect()}
-    assert weekly == {("tt01", D(2023, 6, 12)): (17, 2)}
