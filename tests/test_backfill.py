@@ -54,3 +54,24 @@ def test_repeating_an_upsert_changes_nothing(spark):
     assert _rows(once) == _rows(twice)
     assert [tuple(map(str, r)) for r in sorted(once.collect(), key=_key)] == [
         ("A", "tt02", "u2", "E", "2023-06-11"), ("Old", "tt01", "u1", "None", "2023-06-12")]
+
+
+UPSERT_CASES = [
+    # (stored rows, incoming rows, expected rows) as (title, movie_id, date)
+    ([("Old", "tt01", "2023-06-10")], [("New", "tt01", "2023-06-12")], [("Old", "tt01", "2023-06-12")]),
+    ([("Old", "tt01", "2023-06-12")], [("New", "tt01", "2023-06-10")], [("Old", "tt01", "2023-06-10")]),
+    ([(None, "tt01", "2023-06-10")], [("New", "tt01", "2023-06-12")], [(None, "tt01", "2023-06-12")]),
+    ([], [("A", "tt02", "2023-06-10"), ("B", "tt02", "2023-06-11")], [("A", "tt02", "2023-06-11")]),
+]
+
+
+def test_upsert_cases(spark):
+    schema = "title string, movie_id string, url string, director string, crawled_date string"
+
+    def frame(rows):
+        return spark.createDataFrame([(t, m, "u", "d", d) for t, m, d in rows], schema) \
+            .withColumn("crawled_date", F.to_date("crawled_date"))
+
+    for stored, incoming, expected in UPSERT_CASES:
+        got = [(r.title, r.movie_id, str(r.crawled_date)) for r in dimension_upsert(frame(stored), frame(incoming)).collect()]
+        assert got == expected, (stored, incoming)
