@@ -155,8 +155,8 @@ def late_payload_stream(payload_stream: DataFrame, quarantine_path: str, checkpo
 def rejected_payload_stream(payload_stream: DataFrame, task_id: str, fields: list[str],
                             quarantine_path: str, checkpoint: str):
     """Stream writer quarantining on-time payloads of ``task_id`` that are not a
-    list of records, and records without their key field or a valid date, with
-    a reason."""
+    list of records, and the records the loads reject, with the same reasons as
+    the batch loads."""
     on_time = payload_stream.where((F.col("task_id") == task_id) & ~is_late_payload())
     rows = payloads.decoded(on_time, fields)
     bad_payloads = (rows.where(F.col("records").isNull())
@@ -166,10 +166,8 @@ def rejected_payload_stream(payload_stream: DataFrame, task_id: str, fields: lis
                .select("payload_id", F.posexplode("records").alias("p", "r"))
                .select("payload_id", (F.col("p") + 1).cast("int").alias("pos"),
                        *[F.col(f"r.{c}").alias(c) for c in fields]))
-    key = "id" if "id" in fields else "movie_id"
-    bad_records = (records.withColumn("reason", F.when(F.col(key).isNull(), f"missing {key}")
-                                      .when(iso_date("crawled_date").isNull(), "invalid crawled_date"))
-                   .where(F.col("reason").isNotNull()).select("payload_id", "pos", "reason"))
+    typed = payloads.typed_fact_records if task_id == payloads.FACT_TASK else payloads.typed_dimension_records
+    _, bad_records = typed(records)
     return (bad_payloads.unionByName(bad_records).writeStream.format("parquet").outputMode("append")
             .option("path", quarantine_path).option("checkpointLocation", checkpoint))
 
