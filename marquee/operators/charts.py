@@ -242,3 +242,19 @@ def chart_urls_for_range(facts: DataFrame, start: str | _dt.date, end: str | _dt
     return (facts.select("market").where(F.col("market").isNotNull()).distinct()
             .select("market", days.alias("crawled_date"))
             .withColumn("chart_url", chart_page_url("crawled_date", "market")))
+
+
+def title_first_charts(facts: DataFrame) -> DataFrame:
+    """Release rollout: per title and market, the first chart day there and how
+    many days after the title's first chart day anywhere it came.
+
+    First days are combinable minima per ``(id, market)``; the earliest per title
+    is a second aggregate over those, joined back on the title.  A window over
+    the title is avoided: for a title charting everywhere it would put every
+    market's row into one task.
+    """
+    per_market = facts.groupBy("id", "market").agg(F.min("crawled_date").alias("first_date"))
+    per_title = per_market.groupBy("id").agg(F.min("first_date").alias("title_first_date"))
+    return (per_market.join(per_title, "id")
+            .select("id", "market", "first_date",
+                    F.datediff("first_date", "title_first_date").cast("int").alias("days_after_first_market")))

@@ -358,3 +358,8 @@ def payload_replay_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Replayed fact records whose key is stored with a different rank or revenue."""
     t = Tables(spark, folder)
     return load_plan.payload_replay_drift(t.movie_revenue, t.crawl_payloads)
+
+
+def title_first_charts(spark: SparkSession, folder: str) -> DataFrame:
+    """Release rollout: each title's first chart day per market and its lag behind its first market."""
+    return charts.title_first_charts(Tables(spark, folder).movie_revenue)

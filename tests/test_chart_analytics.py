@@ -9,7 +9,7 @@ CHART_QUERIES = [
     "revenue_amount_parse", "chart_rank_validation", "market_daily_totals", "title_run_summary",
     "chart_entries_exits", "weekly_top_titles", "week_over_week_change", "daily_revenue_share",
     "gross_milestone_dates", "director_market_totals", "chart_run_streaks", "title_market_spread",
-    "orphan_facts", "chart_urls_for_range",
+    "orphan_facts", "chart_urls_for_range", "title_first_charts",
 ]
 
 
