@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 
 from marquee.plans.workspace import cut_lineage
 
-#: Number of cells of a fingerprint, each written as two hexadecimal digits.  Two
-#: different samples look equal once in 256 times.  "--" marks an empty cell.
-CELLS = 128
-CODES = 256
+#: Number of cells of a fingerprint, and of codes for the sample in a cell.  Two
+#: different samples look equal once in ``CODES`` times.
+CELLS = 64
+CODES = 1024
+
+#: Heavier words are split into parts of at most this weight, each with a cell of its own,
+#: so that common words count in as many cells as their weight deserves.
+PART = 4
 
 
 def _uniform(word: Column, seed: int) -> Column:
@@ -31,43 +35,40 @@ def _uniform(word: Column, seed: int) -> Column:
 
 
 def fingerprint_rows(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys`` and ``fingerprint`` for each row of ``texts`` that has words.
+    """``keys`` and ``fingerprint``, the filled cells and their codes as an array of numbers
+    ``cell * CODES + code``, for each row of ``texts`` that has words.
 
     ``keys`` must identify the row; partition ``texts`` by one of them first.
     """
     words = (texts.select(*keys, F.explode(F.split(F.lower("text"), r"[\s\p{Punct}]+")).alias("word"))
              .where("word != ''").select(*keys, F.xxhash64("word").alias("word")))
-    counted = words.groupBy(*keys, "word").agg(F.count("*").alias("weight"))
+    counted = words.groupBy(*keys, "word").agg(F.count("*").cast("int").alias("weight"))
+    parts = (counted.select(*keys, "word", "weight", F.explode(F.sequence(F.lit(0), F.expr(f"(weight - 1) div {PART}"))).alias("part"))
+             .select(*keys, F.xxhash64("word", "part").alias("word"),
+                     F.least(F.col("weight") - F.col("part") * PART, F.lit(PART)).alias("weight")))
     word, level = F.col("word"), F.col("level")
-    drawn = (counted
+    drawn = (parts
              .select(*keys, "word", "weight", _uniform(word, 3).alias("shift"),
                      (-F.ln(_uniform(word, 1) * _uniform(word, 2))).alias("scale"))
              .select(*keys, "word", "shift", "scale",
                      F.floor(F.ln("weight") / F.col("scale") + F.col("shift")).alias("level"))
-             .select(*keys, F.pmod(F.xxhash64(word, F.lit(6)), F.lit(CELLS)).alias("cell"),
+             .select(*keys, F.pmod(word, F.lit(CELLS)).cast("int").alias("cell"),
                      (F.ln(-F.ln(_uniform(word, 4) * _uniform(word, 5)))
                       - F.col("scale") * (level - F.col("shift") + 1)).alias("draw"),
                      F.pmod(F.xxhash64(word, level), F.lit(CODES)).alias("code")))
     # One integer holds the draw and, below it, the sample's code: its minimum is the sample.
     packed = F.floor(F.col("draw") * (1 << 32)) * CODES + F.col("code")
     sampled = drawn.groupBy(*keys, "cell").agg(F.min(packed).alias("least"))
-    code = F.lower(F.lpad(F.hex(F.pmod("least", F.lit(CODES))), 2, "0"))
-    cells = F.map_from_entries(F.collect_list(F.struct("cell", code)))
-    listed = F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)),
-                         lambda cell: F.coalesce(F.col("cells")[cell.cast("long")], F.lit("--")))
-    return (sampled.groupBy(*keys).agg(cells.alias("cells"))
-            .select(*keys, F.array_join(listed, "").alias("fingerprint")))
+    number = F.col("cell") * CODES + F.pmod("least", F.lit(CODES)).cast("int")
+    return sampled.groupBy(*keys).agg(F.sort_array(F.collect_list(number)).alias("fingerprint"))
 
 
 def likeness(one: Column, two: Column) -> Column:
     """Estimated similarity (0 to 1) of two texts from their fingerprints: the share of
-    agreeing cells among those that are not empty in both.  Two texts without words are alike."""
-    pairs = F.transform(F.sequence(F.lit(1), F.lit(2 * CELLS - 1), F.lit(2)),
-                        lambda at: F.struct(F.substring(one, at, F.lit(2)).alias("a"),
-                                            F.substring(two, at, F.lit(2)).alias("b")))
-    used = F.filter(pairs, lambda p: (p["a"] != "--") | (p["b"] != "--"))
-    same = F.filter(pairs, lambda p: (p["a"] != "--") & (p["a"] == p["b"]))
-    return F.when(one == two, 1.0).otherwise(F.size(same) / F.size(used))
+    agreeing cells among those that are filled in either.  Two texts without words are alike."""
+    cells = [F.transform(side, lambda number: F.shiftright(number, CODES.bit_length() - 1)) for side in (one, two)]
+    used = F.size(F.array_union(*cells))
+    return F.when(used == 0, 1.0).otherwise(F.size(F.array_intersect(one, two)) / used)
 
 
 def following_rows(rows: DataFrame) -> DataFrame:
@@ -111,13 +112,13 @@ def fingerprint_edits(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
         F.struct(F.lit(0).alias("version"), "text"), F.struct(F.lit(1).alias("version"), F.col("edited").alias("text")))).alias("v"))
     marks = (fingerprint_rows(versions.select("row", "v.version", "v.text"), ["row", "version"]).groupBy("row")
              .agg(*[F.max(F.when(F.col("version") == v, F.col("fingerprint"))).alias(f"f{v}") for v in (0, 1)]))
-    empty = F.lit("--" * CELLS)
+    empty = F.array().cast("array<int>")
     marked = cut_lineage(both.select("row", "next_row", "id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
                          .join(marks.hint("merge"), "row", "left")
                          .withColumns({name: F.coalesce(name, empty) for name in ("f0", "f1")}))
     after = marked.select(F.col("row").alias("next_row"), F.col("f0").alias("next"))
     return (marked.join(after.hint("merge"), "next_row")
             .select(F.col("id").alias(id_col), F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256",
-                    F.col("f0").alias("fingerprint"), F.col("f1").alias("edited_fingerprint"),
+                    F.array_join("f0", " ").alias("fingerprint"), F.array_join("f1", " ").alias("edited_fingerprint"),
                     likeness(F.col("f0"), F.col("f1")).alias("near_edited"),
                     likeness(F.col("f0"), F.col("next")).alias("near_next")))

@@ -136,6 +136,7 @@ class ShapeField:
         own, before, after = np.split(weights, 3)
         self.own, self.before, self.after = features @ own, features @ before, features @ after
         self.moves = moves
+        self.marked = (features[:, 0] == 0) | (features[:, CLASSES[0]] == 0)  # a digit or an at sign
 
     @staticmethod
     def _labelled(line: str) -> tuple[np.ndarray, np.ndarray]:
@@ -166,30 +167,40 @@ class ShapeField:
             pairs += np.exp(ahead[on, t][:, :, None] + later[on] - total[on, None, None]).sum(axis=0)
         return np.exp(ahead + back - total[:, None, None]) * real[..., None], pairs
 
-    def labels(self, shapes: np.ndarray, lines: np.ndarray) -> np.ndarray:
-        """The best labels of all words; ``lines`` has the number of words of each line, at least one."""
-        begin = np.cumsum(lines) - lines
-        scores = self.own[shapes]
-        follows = np.ones(len(shapes), bool)
-        follows[begin] = False
-        scores[1:] += self.before[shapes[:-1]] * follows[1:, None]
-        scores[:-1] += self.after[shapes[1:]] * follows[1:, None]
-        # Long lines first: at word t, the lines that still go on are the first ones.
-        order = np.argsort(-lines, kind="stable")
-        begin, lines = begin[order], lines[order]
-        going = np.searchsorted(-lines, -np.arange(lines.max(initial=0)), side="left")
-        best = scores[begin]
-        source = np.zeros(scores.shape, np.int8)
+    def labels(self, shapes: np.ndarray, line: np.ndarray) -> np.ndarray:
+        """The best labels of all words; ``line`` is the number of each word's line.
+
+        Words without a digit or an at sign are never personal data.  With their labels
+        fixed, each stretch of other words can be decoded by itself.
+        """
+        result = np.zeros(len(shapes), np.int8)
+        words = np.flatnonzero(self.marked[shapes])
+        if not len(words):
+            return result
+        neighbours = np.append(line[1:] == line[:-1], False)  # the next word is in the same line
+        before, after = neighbours[words - 1] & (words > 0), neighbours[words]
+        scores = self.own[shapes[words]]
+        scores += self.before[shapes[words - 1]] * before[:, None]
+        scores += self.after[shapes[(words + 1) % len(shapes)]] * after[:, None]
+        begin = np.flatnonzero(~((np.diff(words, prepend=-2) == 1) & before))
+        sizes = np.diff(np.append(begin, len(words)))
+        end = begin + sizes - 1
+        scores[begin] += self.moves[0] * before[begin, None]
+        scores[end] += self.moves[:, 0] * after[end, None]
+        # Long stretches first: at word t, those that still go on are the first ones.
+        order = np.argsort(-sizes, kind="stable")
+        begin, sizes = begin[order], sizes[order]
+        going = np.searchsorted(-sizes, -np.arange(sizes.max()), side="left")
+        best, source = scores[begin], np.zeros(scores.shape, np.int8)
         for t in range(1, len(going)):
             n = going[t]
             paths = best[:n, :, None] + self.moves
             source[begin[:n] + t] = paths.argmax(axis=1)
             best[:n] = paths.max(axis=1) + scores[begin[:n] + t]
-        result = np.zeros(len(shapes), np.int8)
         last = best.argmax(axis=1)
         for t in range(len(going) - 1, -1, -1):
             n = going[t]
-            result[begin[:n] + t] = last[:n]
+            result[words[begin[:n] + t]] = last[:n]
             last[:n] = source[begin[:n] + t, last[:n]]
         return result
 
@@ -211,8 +222,7 @@ def labelled_spans(texts: list[str], field: ShapeField) -> list[list[tuple[int,
     if not len(start):
         return found
     line = np.searchsorted(np.flatnonzero(data == 10), start)
-    fresh = np.flatnonzero(np.diff(line, prepend=-1))
-    labels = field.labels(shapes, np.diff(np.append(fresh, len(line))))
+    labels = field.labels(shapes, line)
     marked = np.flatnonzero(labels)
     if not len(marked):
         return found

@@ -67,7 +67,7 @@ def holds(rule: Rule, within: str = "") -> Column:
     return F.when(condition, 1.0).otherwise(0.0)
 
 
-def fit_rules(labelled: DataFrame, names: list[str], *, trees: int = 20, depth: int = 3,
+def fit_rules(labelled: DataFrame, names: list[str], *, trees: int = 10, depth: int = 3,
               penalty: float = 0.002, seed: int = 7) -> tuple[float, dict[Rule, float]]:
     """Intercept and weights of the rules that matter for ``label`` (0.0 or 1.0).
 
@@ -82,7 +82,7 @@ def fit_rules(labelled: DataFrame, names: list[str], *, trees: int = 20, depth:
     if not rules:
         return 0.0, {}
     rows = labelled.select("label", array_to_vector(F.array(*map(holds, rules))).alias("features"))
-    model = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=100).fit(rows)
+    model = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=50).fit(rows)
     return model.intercept, {rule: float(w) for rule, w in zip(rules, model.coefficients.toArray()) if w}
 
 
