@@ -33,7 +33,8 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     ``keeper``, the document and place that has it first."""
     near = min_sites * SKETCH_MARGIN
     # Most lines occur too rarely to be on so many sites; they need no sketch.
-    often = lines.groupBy("h1", "h2").agg(F.count("*").alias("n")).where(F.col("n") >= min_sites).select("h1", "h2")
+    often = cut_lineage(lines.groupBy("h1", "h2").agg(F.count("*").alias("n")).where(F.col("n") >= min_sites)
+                        .select("h1", "h2"))
     spread = cut_lineage(
         lines.join(often, ["h1", "h2"], "left_semi").groupBy("h1", "h2")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LG))).alias("estimate"),

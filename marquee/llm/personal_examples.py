@@ -40,6 +40,9 @@ the ratio is 0.0314159265 or so
 token = 9f86d081884c7d659a2feaa0c55ad015
 build 20230614120000 passed all checks
 from 2020-01-01 to 2020-12-31 every day counts
+the work was due by 2018-11-30 and came late
+on 2021-07-15 we left the coast
+born 1962-03-09, she moved north before 1985-10-21.
 about 300 000 000 metres per second
 isbn 978-3-16-148410-0 is out of print
 La maison est grande, et le jardin aussi.
