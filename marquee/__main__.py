@@ -1,7 +1,8 @@
 """Command line: publish the report for a run date, or copy a table into its lake.
 
     python -m marquee report --tables DIR --execution-date 2023-06-14 [--database reports --table movies]
-    python -m marquee ingest --tables DIR --table movie_revenue --lake PATH
+    python -m marquee ingest --tables DIR --table movie_revenue --lake PATH [--format csv]
+    python -m marquee ingest --jdbc-url URL --table movie_revenue --lake PATH
 
 ``--tables`` is the folder holding ``<name>.parquet`` tables (for the report:
 ``revenue_lake`` and ``movies_lake``).  The session comes from the usual Spark
@@ -14,6 +15,7 @@ import argparse
 
 from marquee.plans import ingest, report
 from marquee.session import build_session
+from marquee.sources import jdbc
 from marquee.sources.tables import DIMENSION_LAKE_SCHEMA, FACT_LAKE_SCHEMA, Tables
 
 LAKE_SCHEMAS = {"movie_revenue": FACT_LAKE_SCHEMA, "movies": DIMENSION_LAKE_SCHEMA}
@@ -29,20 +31,24 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("--table", default="movies")
     rep.add_argument("--lookback-days", type=int, default=7)
     ing = sub.add_parser("ingest", help="copy a table's rows past the lake's mark into the lake")
-    ing.add_argument("--tables", required=True)
+    where = ing.add_mutually_exclusive_group(required=True)
+    where.add_argument("--tables")
+    where.add_argument("--jdbc-url", help="read the table from this database instead")
+    ing.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="file format of the lake")
     ing.add_argument("--table", required=True, choices=sorted(LAKE_SCHEMAS))
     ing.add_argument("--lake", required=True)
     args = parser.parse_args(argv)
 
     spark = build_session("marquee-" + args.command)
-    tables = Tables(spark, args.tables)
     if args.command == "report":
+        tables = Tables(spark, args.tables)
         rows = report.build_report(tables.revenue_lake, tables.movies_lake, args.execution_date, args.lookback_days)
         name = report.write_report(spark, rows, args.execution_date, database=args.database, table=args.table)
         print(f"wrote {report.read_report_partition(spark, name, args.execution_date).count()} rows to {name}")
     else:
-        source = getattr(tables, args.table)
-        copied = ingest.ingest_to_lake(spark, source, args.lake, LAKE_SCHEMAS[args.table])
+        source = (jdbc.read_table(spark, args.jdbc_url, args.table) if args.jdbc_url
+                  else getattr(Tables(spark, args.tables), args.table))
+        copied = ingest.ingest_to_lake(spark, source, args.lake, LAKE_SCHEMAS[args.table], file_format=args.format)
         print(f"copied {copied.count()} rows into {args.lake}")
 
 

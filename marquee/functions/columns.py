@@ -28,7 +28,7 @@ def parse_amount(revenue: _ColumnOrName) -> Column:
     NULL) the amount is NULL.  Values beyond 32 bits are kept whole.
     """
     digits = F.regexp_replace(_col(revenue), ",", "")
-    return F.when(digits.rlike("^[0-9]+$"), digits.try_cast("bigint"))
+    return F.when(digits.rlike(r"^[0-9]+\z"), digits.try_cast("bigint"))
 
 
 def strip_currency_symbol(money_text: _ColumnOrName) -> Column:
@@ -98,10 +98,10 @@ def week_start(date: _ColumnOrName) -> Column:
 def iso_date(text: _ColumnOrName) -> Column:
     """Strict ``yyyy-MM-dd`` text as a date; anything else gives NULL."""
     t = _col(text)
-    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def integer_text(text: _ColumnOrName) -> Column:
     """Text holding an optionally signed ASCII integer as INT; anything else gives NULL."""
     t = _col(text)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("int"))

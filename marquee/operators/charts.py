@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import chart_page_url, week_start
-from marquee.operators.facts import TITLE_KEY, date_range, with_amount
+from marquee.operators.facts import join_side, TITLE_KEY, date_range, with_amount
 
 CHART_KEY = ["market", "crawled_date"]
 
@@ -154,7 +154,7 @@ def daily_revenue_share(facts: DataFrame) -> DataFrame:
     rows = with_amount(facts)
     totals = rows.groupBy(*CHART_KEY).agg(F.sum("amount").alias("chart_total"))
     share = F.when(F.col("chart_total") != 0, F.col("amount") / F.col("chart_total"))
-    return (rows.join(totals, CHART_KEY, "left")
+    return (rows.join(join_side(totals), CHART_KEY, "left")
             .select("market", "crawled_date", "id", "amount", share.cast("double").alias("share")))
 
 
@@ -255,6 +255,6 @@ def title_first_charts(facts: DataFrame) -> DataFrame:
     """
     per_market = facts.groupBy("id", "market").agg(F.min("crawled_date").alias("first_date"))
     per_title = per_market.groupBy("id").agg(F.min("first_date").alias("title_first_date"))
-    return (per_market.join(per_title, "id")
+    return (per_market.join(join_side(per_title), "id")
             .select("id", "market", "first_date",
                     F.datediff("first_date", "title_first_date").cast("int").alias("days_after_first_market")))

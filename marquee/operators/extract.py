@@ -3,7 +3,7 @@
 Page bodies are parsed where they are read: each scan task hands Arrow batches
 of ``(page_id, url, html)`` to :mod:`marquee.functions.html` through
 ``mapInPandas`` and gets back a few small text columns.  The body never crosses
-a shuffle.  Choosing the fetch to use for each url (latest with status 200,
+a shuffle.  Pages stored in few large files can be repartitioned by the caller first.  Choosing the fetch to use for each url (latest with status 200,
 ties: largest page_id) runs on the narrow columns only and is applied to the
 extracted rows by ``page_id``.
 """
@@ -22,7 +22,6 @@ from marquee.functions.shipping import ship_with_tasks
 from marquee.functions.columns import (CHART_DATE_PREFIX, CHART_RELEASE_PREFIX, TITLE_PAGE_PREFIX,
                                        strip_apostrophes, url_path_segment)
 from marquee.operators.audits import OK_STATUS, latest_ok_fetch
-from marquee.session import parallelism
 
 CHART_ROW_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
@@ -45,41 +44,11 @@ TITLE_SCHEMA = T.StructType([
 ])
 
 
-def spread_for_parsing(pages: DataFrame) -> DataFrame:
-    """Parsing is CPU-bound Python work.  When the pages come from fewer files
-    than the cluster runs tasks at once (a small or freshly compacted table),
-    spread them round-robin first.  A table stored as many files is scanned in
-    at least as many tasks and is left as it is, so large inputs are never
-    reshuffled.  The file listing is known on the driver; no job runs to decide."""
-    tasks = parallelism(pages.sparkSession)
-    if len(pages.inputFiles()) < tasks:
-        return pages.repartition(tasks)
-    return pages
-
-
 def ok_pages(pages: DataFrame, url_prefix: str) -> DataFrame:
     """Successful fetches of urls under ``url_prefix`` (both filters reach the scan)."""
     ship_with_tasks()
-    return spread_for_parsing(pages.where((F.col("status") == OK_STATUS) & F.col("url").startswith(url_prefix))
-                              .select("page_id", "url", "html"))
-
-
-MAX_BROADCAST_URLS = 200_000  # about 15 MB of urls, near the default broadcast threshold
-
-
-def pages_for_urls(pages: DataFrame, urls: DataFrame, max_broadcast: int = MAX_BROADCAST_URLS) -> DataFrame:
-    """The stored pages of the urls in the one-column ``urls``, when there are at
-    most ``max_broadcast`` of them; otherwise ``pages`` unchanged.
-
-    The size is checked by counting at most ``max_broadcast + 1`` urls.  Only
-    then is the url set broadcast, so the pages are filtered where they are read
-    and page bodies never shuffle.  Beyond the bound every page under the prefix
-    is parsed and the links are matched after extraction.
-    """
-    wanted = urls.toDF("url").where(F.col("url").isNotNull()).distinct()
-    if wanted.limit(max_broadcast + 1).count() <= max_broadcast:
-        return pages.join(F.broadcast(wanted), "url", "left_semi")
-    return pages
+    return (pages.where((F.col("status") == OK_STATUS) & F.col("url").startswith(url_prefix))
+            .select("page_id", "url", "html"))
 
 
 def latest_only(extracted: DataFrame, pages: DataFrame, url_prefix: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import parse_amount
+from marquee.session import parallelism
 
 TITLE_KEY = ["market", "id"]
 FACT_KEY = ["crawled_date", "id", "market"]
@@ -63,9 +64,19 @@ def latest_dimension_rows(dimension_lake: DataFrame) -> DataFrame:
             .select("v.title", "movie_id", "v.url", "v.director", "v.crawled_date"))
 
 
+def join_side(reduced: DataFrame) -> DataFrame:
+    """An aggregated table as the small side of a join on a skewed key.
+
+    Adaptive execution splits a hot key only if both sides are shuffled for the
+    join itself.  An aggregate on the join key is already in place, so it is dealt
+    out once more; that moves one row for each key.
+    """
+    return reduced.repartition(parallelism(reduced.sparkSession))
+
+
 def titled_facts(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Facts whose id has a dimension row; a movie never multiplies facts."""
-    return facts.join(titled_ids(dimension), "id", "left_semi")
+    return facts.join(join_side(titled_ids(dimension)), "id", "left_semi")
 
 
 def anchor_date(facts: DataFrame, dimension: DataFrame) -> Column:

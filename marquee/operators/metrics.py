@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.facts import (TITLE_KEY, anchor_value, daily_title_facts, date_range, distinct_facts,
+from marquee.operators.facts import (TITLE_KEY, anchor_value, daily_title_facts, date_range, distinct_facts, join_side,
                                      latest_dimension_rows, latest_rank_change_column, titled_facts, titled_ids,
                                      with_amount, with_previous_observation)
 
@@ -89,7 +89,7 @@ def fact_dimension_join(revenue_lake: DataFrame, movies_lake: DataFrame) -> Data
     movies = latest_dimension_rows(movies_lake).select(
         F.col("movie_id").alias("id"), "title", "director")
     facts = revenue_lake.dropDuplicates()
-    return facts.join(movies, "id", "inner").select(
+    return facts.join(join_side(movies), "id", "inner").select(
         "market", "id", "crawled_date", "rank", "revenue", "title", "director")
 
 
@@ -98,7 +98,7 @@ def titled_totals(revenue_lake: DataFrame, movies_lake: DataFrame) -> DataFrame:
     movies = latest_dimension_rows(movies_lake).select(F.col("movie_id").alias("id"), "title")
     totals = with_amount(distinct_facts(revenue_lake)).groupBy(*TITLE_KEY).agg(
         F.sum("amount").alias("total_revenue"))
-    return totals.join(movies, "id", "left").select("market", "id", "title", "total_revenue")
+    return totals.join(join_side(movies), "id", "left").select("market", "id", "title", "total_revenue")
 
 
 def trailing_week_facts(revenue_lake: DataFrame, movies_lake: DataFrame,

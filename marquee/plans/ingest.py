@@ -28,7 +28,7 @@ from marquee.functions.columns import date_partition_columns
 from marquee.operators.audits import late_fact_recovery
 from marquee.operators.loads import incremental_select
 from marquee.plans.workspace import cut_lineage
-from marquee.sources.tables import PARTITION_COLUMNS, ensure_table
+from marquee.sources.tables import PARTITION_COLUMNS
 
 LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -128,15 +128,27 @@ def ingest_to_lake(spark: SparkSession, source: DataFrame, lake_path: str, lake_
     run_id = uuid.uuid4().hex
     rows = (incremental_select(source, mark, date_col).where(F.col(date_col).isNotNull())
             .withColumns(date_partition_columns(date_col)))
-    if unfinished and lake is not None:
+    resumed = bool(unfinished) and lake is not None
+    if resumed:
         written = incremental_select(lake, mark, date_col).select(*rows.columns)
-        rows = rows.join(written, [rows[c].eqNullSafe(written[c]) for c in rows.columns], "left_anti")
-    rows = cut_lineage(rows)
+        same = [_as_stored(rows, c, file_format).eqNullSafe(written[c]) for c in rows.columns]
+        rows = cut_lineage(rows.join(written, same, "left_anti"))
     _log(spark, lake_path, run_id, "started", mark)
     write_partitions(rows, lake_path, file_format, files_per_date)
     for finished in [*unfinished, run_id]:
         _log(spark, lake_path, finished, "finished", mark)
-    return rows
+    if resumed:
+        return rows
+    # Everything past the mark was written just now, so it is read back from the lake.
+    lake = read_lake(spark, lake_path, lake_schema, file_format)
+    return rows.limit(0) if lake is None else incremental_select(lake, mark, date_col).select(*rows.columns)
+
+
+def _as_stored(rows: DataFrame, column: str, file_format: str):
+    """The column as the lake gives it back: CSV files do not tell empty text from NULL."""
+    if file_format == "csv" and rows.schema[column].dataType == T.StringType():
+        return F.nullif(rows[column], F.lit(""))
+    return rows[column]
 
 
 def append_to_lake(spark: SparkSession, rows: DataFrame, lake_path: str, file_format: str = "parquet") -> None:
@@ -157,27 +169,21 @@ def recover_late_facts(spark: SparkSession, source: DataFrame, lake_path: str, l
 def compact_lake(spark: SparkSession, lake: DataFrame, new_path: str) -> DataFrame:
     """Write a compacted copy of the lake at ``new_path``: each distinct row once,
     one file per date partition.  The old files are left as they were, so
-    readers keep a consistent view until they are pointed at the new folder
-    (for a catalog table, one ``ALTER TABLE ... SET LOCATION``)."""
+    readers keep a consistent view until :func:`publish_lake` points them at the new folder."""
     distinct = lake.dropDuplicates()
     distinct.repartition(*PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS) \
         .mode("errorifexists").parquet(new_path)
     return spark.read.schema(lake.schema).parquet(new_path)
 
 
-def register_lake_table(spark: SparkSession, table: str, path: str, schema: T.StructType) -> str:
-    """Register the ``year/month/day`` lake folder at ``path`` as catalog table
-    ``table`` (if missing) with its partitions; return the table name."""
-    ensure_table(spark, table, schema, PARTITION_COLUMNS, location=path)
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    return table
-
+def publish_lake(spark: SparkSession, name: str, path: str) -> str:
+    """Make view ``name`` show the lake folder ``path``, and return the name.
 
-def publish_lake_table(spark: SparkSession, table: str, path: str) -> None:
-    """Point catalog table ``table`` at the lake folder ``path`` (one metadata
-    change, so readers see the old or the new files, never a mix)."""
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    Replacing the view is one change in the catalog, whatever the number of
+    partitions, so readers see the old files or the new ones, never a mix.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    return name
 
 
 def csv_roundtrip(spark: SparkSession, lake: DataFrame, path: str, schema: T.StructType,

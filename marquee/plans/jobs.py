@@ -288,26 +288,33 @@ CHART_LAST_DAY = "2023-06-13"
 STORED_FACTS_LAST_DAY = "2023-06-10"
 
 
-def chart_row_extract(spark: SparkSession, folder: str) -> DataFrame:
+def stored_pages(spark: SparkSession, folder: str, parse_tasks: int | None = None) -> DataFrame:
+    """The stored pages.  Parsing runs where pages are read; ``parse_tasks`` spreads pages kept in
+    fewer files over that many tasks first."""
+    pages = Tables(spark, folder).web_pages
+    return pages.repartition(parse_tasks) if parse_tasks else pages
+
+
+def chart_row_extract(spark: SparkSession, folder: str, parse_tasks: int | None = None) -> DataFrame:
     """Rank, day gross cell and release link of every row of every stored chart page."""
-    return extract.chart_row_extract(Tables(spark, folder).web_pages)
+    return extract.chart_row_extract(stored_pages(spark, folder, parse_tasks))
 
 
-def release_title_id(spark: SparkSession, folder: str) -> DataFrame:
+def release_title_id(spark: SparkSession, folder: str, parse_tasks: int | None = None) -> DataFrame:
     """The title id each stored release page links to."""
-    return extract.release_title_id(Tables(spark, folder).web_pages)
+    return extract.release_title_id(stored_pages(spark, folder, parse_tasks))
 
 
-def title_details_extract(spark: SparkSession, folder: str) -> DataFrame:
+def title_details_extract(spark: SparkSession, folder: str, parse_tasks: int | None = None) -> DataFrame:
     """Title and director of every stored title page, apostrophes removed."""
-    return extract.title_details_extract(Tables(spark, folder).web_pages)
+    return extract.title_details_extract(stored_pages(spark, folder, parse_tasks))
 
 
 def chart_facts_from_pages(spark: SparkSession, folder: str, start: str = CHART_FIRST_DAY,
-                           end: str = CHART_LAST_DAY) -> DataFrame:
+                           end: str = CHART_LAST_DAY, parse_tasks: int | None = None) -> DataFrame:
     """Raw facts from the stored chart pages of ``start`` to ``end``; rejected rows
     are written to a quarantine folder (url, position, reason) in a fresh run folder."""
-    pages = Tables(spark, folder).web_pages
+    pages = stored_pages(spark, folder, parse_tasks)
     flagged = cut_lineage(crawl.flagged_chart_rows(pages, start, end))
     run = new_run_folder(spark, "chart-facts-from-pages")
     crawl.rejected_chart_rows(flagged).write.parquet(f"{run}/quarantine")
@@ -315,10 +322,10 @@ def chart_facts_from_pages(spark: SparkSession, folder: str, start: str = CHART_
 
 
 def movie_dimension_from_pages(spark: SparkSession, folder: str, start: str = CHART_FIRST_DAY,
-                               end: str = CHART_LAST_DAY) -> DataFrame:
+                               end: str = CHART_LAST_DAY, parse_tasks: int | None = None) -> DataFrame:
     """Raw dimension records for every title charted on each date, read from the
     stored title pages; rejected titles go to a quarantine folder with a reason."""
-    pages = Tables(spark, folder).web_pages
+    pages = stored_pages(spark, folder, parse_tasks)
     facts = cut_lineage(crawl.chart_facts_from_pages(pages, start, end))
     flagged = cut_lineage(crawl.flagged_title_pairs(facts, pages))
     run = new_run_folder(spark, "movie-dimension-from-pages")
@@ -326,17 +333,17 @@ def movie_dimension_from_pages(spark: SparkSession, folder: str, start: str = CH
     return crawl.accepted_title_pairs(flagged)
 
 
-def dimension_title_drift(spark: SparkSession, folder: str) -> DataFrame:
+def dimension_title_drift(spark: SparkSession, folder: str, parse_tasks: int | None = None) -> DataFrame:
     """Movies whose stored title or director no longer matches the current title page."""
     t = Tables(spark, folder)
-    return crawl.dimension_title_drift(t.movies, t.web_pages)
+    return crawl.dimension_title_drift(t.movies, stored_pages(spark, folder, parse_tasks))
 
 
 def facts_vs_pages_diff(spark: SparkSession, folder: str, start: str = CHART_FIRST_DAY,
-                        end: str = STORED_FACTS_LAST_DAY) -> DataFrame:
+                        end: str = STORED_FACTS_LAST_DAY, parse_tasks: int | None = None) -> DataFrame:
     """Stored facts against facts re-extracted from the stored chart pages, for the dates both cover."""
     t = Tables(spark, folder)
-    return crawl.facts_vs_pages_diff(t.movie_revenue, t.web_pages, start, end)
+    return crawl.facts_vs_pages_diff(t.movie_revenue, stored_pages(spark, folder, parse_tasks), start, end)
 
 
 def lake_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

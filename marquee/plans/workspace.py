@@ -19,13 +19,15 @@ from marquee.session import spark_context
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session.
 
-    When the session names none, the catalog's warehouse folder (where shared
-    tables live) is used instead, and it also becomes the checkpoint folder so
-    that :func:`cut_lineage` works.
+    A session on one machine may name none; a folder under the catalog's
+    warehouse is used then.  On a cluster that is an error, since executors
+    would not see each other's files.
     """
     sc = spark_context(spark)
     folder = (sc.getCheckpointDir() if sc else None) or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if sc and not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         folder = f"{warehouse.rstrip('/')}/_marquee_checkpoints"
         if sc:

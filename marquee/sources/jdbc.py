@@ -65,7 +65,7 @@ def write_snapshot(df: DataFrame, url: str, table: str, properties: dict[str, st
                    column_types: str | None = None, batch_size: int = 10_000) -> str:
     """Bulk-write ``df`` to a new snapshot table ``<table>__snapshot`` (replacing
     any earlier unfinished one) and return its name; publish it with
-    :func:`publish_snapshot` once the write has succeeded."""
+    :func:`publish_snapshot_statements` once the write has succeeded."""
     snapshot = f"{checked_table_name(table)}__snapshot"
     writer = (df.write.format("jdbc").option("url", url).option("dbtable", snapshot)
               .option("batchsize", str(batch_size)).mode("overwrite"))
@@ -78,9 +78,11 @@ def write_snapshot(df: DataFrame, url: str, table: str, properties: dict[str, st
 
 
 def publish_snapshot_statements(table: str) -> list[str]:
-    """SQL that swaps a finished snapshot in for the live table (run in one
-    transaction by the database's own client)."""
+    """SQL that swaps a finished snapshot in for the live table, if there is one (run in
+    one transaction by the database's own client).  A new name has no schema: a renamed
+    table stays in its own."""
     live = checked_table_name(table)
+    name = live.rpartition(".")[2]
     return [f"DROP TABLE IF EXISTS {live}__previous",
-            f"ALTER TABLE {live} RENAME TO {live}__previous",
-            f"ALTER TABLE {live}__snapshot RENAME TO {live}"]
+            f"ALTER TABLE IF EXISTS {live} RENAME TO {name}__previous",
+            f"ALTER TABLE {live}__snapshot RENAME TO {name}"]

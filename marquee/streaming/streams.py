@@ -5,11 +5,8 @@
 * :func:`weekly_revenue_stream` and :func:`rank_change_stream` keep per-title
   results current while facts arrive in any order; results go to a
   per-batch upsert sink (:mod:`marquee.streaming.sinks`).
-* :func:`fact_payload_stream` loads fact payloads into the keyed fact table.
-  Per hand-over group a stateful operator keeps the best try seen (highest try,
-  then latest push, then largest id).  It loads the group once the event-time
-  watermark (pushed time) passes the group's late deadline: no later try can
-  count after that point.
+* :func:`fact_payload_stream` stores fact payloads as they arrive, and
+  :func:`arrived_facts` reads the facts they add to the keyed fact table.
 * :func:`dimension_payload_stream` upserts dimension payloads in arrival order
   with a streaming ``min_by``/``max_by`` aggregate per movie.
 
@@ -30,10 +27,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from marquee.functions.columns import date_partition_columns, iso_date, week_start
 from marquee.functions.shipping import ship_with_tasks
 from marquee.operators import loads, payloads
-from marquee.operators.audits import is_late_payload, late_deadline
+from marquee.operators.audits import is_late_payload
 from marquee.operators.facts import TITLE_KEY, with_amount
-from marquee.plans.loads import append_facts, read_or_create
-from marquee.sources.tables import DIMENSION_COLUMNS, FACT_COLUMNS, FACT_SCHEMA, PARTITION_COLUMNS
+from marquee.sources.tables import DIMENSION_COLUMNS, FACT_COLUMNS, PARTITION_COLUMNS
 from marquee.streaming.sinks import latest_per_key, write_batch
 
 WEEKLY_SCHEMA = T.StructType([
@@ -137,13 +133,6 @@ def rank_changes(spark: SparkSession, changes_path: str) -> DataFrame:
 
 # ---- payloads -----------------------------------------------------------------------------
 
-def with_event_time(payload_stream: DataFrame) -> DataFrame:
-    """Push time as the event-time column, with a zero-delay watermark: payloads
-    arrive in push order, so nothing earlier than the watermark is still due."""
-    return (payload_stream.withColumn("event_time", F.col("pushed_at").cast("timestamp"))
-            .withWatermark("event_time", "0 seconds"))
-
-
 def late_payload_stream(payload_stream: DataFrame, quarantine_path: str, checkpoint: str):
     """Stream writer quarantining late payloads."""
     late = payload_stream.where(is_late_payload()).select("payload_id", "task_id", "market", "logical_date",
@@ -172,70 +161,26 @@ def rejected_payload_stream(payload_stream: DataFrame, task_id: str, fields: lis
             .option("path", quarantine_path).option("checkpointLocation", checkpoint))
 
 
-_BEST_TRY_STATE = T.StructType([
-    T.StructField("payload_id", T.LongType()), T.StructField("try_number", T.IntegerType()),
-    T.StructField("pushed_us", T.LongType()), T.StructField("payload", T.StringType()),
-    T.StructField("deadline_ms", T.LongType()),
-])
-_BEST_TRY_OUT = T.StructType([
-    T.StructField("dag_id", T.StringType()), T.StructField("task_id", T.StringType()),
-    T.StructField("market", T.StringType()), T.StructField("logical_date", T.DateType()),
-    T.StructField("payload_id", T.LongType()), T.StructField("try_number", T.IntegerType()),
-    T.StructField("payload", T.StringType()),
-])
-
+def fact_payload_stream(payload_stream: DataFrame, arrivals_path: str, checkpoint: str):
+    """Stream writer storing every on-time fact payload, decoded, as it arrives.
 
-def _best_try(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep a hand-over group's best try; emit it once the group's deadline passes."""
-    if state.hasTimedOut:
-        payload_id, try_number, _, payload, _ = state.get
-        state.remove()
-        yield pd.DataFrame({"dag_id": [key[0]], "task_id": [key[1]], "market": [key[2]],
-                            "logical_date": [key[3]], "payload_id": [payload_id],
-                            "try_number": [try_number], "payload": [payload]})
-        return
-    best = tuple(state.get) if state.exists else None
-    for pdf in batches:
-        for pid, tn, pu, body, dl in zip(pdf["payload_id"], pdf["try_number"], pdf["pushed_us"],
-                                         pdf["payload"], pdf["deadline_ms"]):
-            cand = (int(pid), int(tn), int(pu), body, int(dl))
-            if best is None or (cand[1], cand[2], cand[0]) > (best[1], best[2], best[0]):
-                best = cand
-    state.update(best)
-    state.setTimeoutTimestamp(max(best[4], state.getCurrentWatermarkMs() + 1))
-
-
-def final_fact_payloads(payload_stream: DataFrame) -> DataFrame:
-    """Streaming DataFrame of each fact hand-over group's payload that counts,
-    emitted once when the group can no longer change."""
-    ship_with_tasks()
-    timed = with_event_time(payload_stream)
-    on_time = timed.where((F.col("task_id") == payloads.FACT_TASK) & ~is_late_payload())
-    keyed = on_time.select(*payloads.PAYLOAD_GROUP, "event_time", "payload_id", "try_number",
-                           F.unix_micros("event_time").alias("pushed_us"), "payload",
-                           F.unix_millis(late_deadline().cast("timestamp")).alias("deadline_ms"))
-    return keyed.groupBy(*payloads.PAYLOAD_GROUP).applyInPandasWithState(
-        _best_try, _BEST_TRY_OUT, _BEST_TRY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def _load_fact_batch(spark: SparkSession, fact_table_path: str, quarantine_path: str | None):
-    def load(batch: DataFrame, batch_id: int) -> None:
-        records, bad_payloads = payloads.decode_with_rejects(batch, payloads.FACT_RECORD_FIELDS)
-        good, bad_records = payloads.typed_fact_records(records)
-        if quarantine_path:
-            write_batch(bad_payloads.unionByName(bad_records), batch_id, quarantine_path)
-        existing = read_or_create(spark, fact_table_path, FACT_SCHEMA)
-        append_facts(loads.fact_append_unique(existing, good.select(*FACT_COLUMNS)), fact_table_path)
-    return load
-
-
-def fact_payload_stream(spark: SparkSession, payload_stream: DataFrame, fact_table_path: str,
-                        checkpoint: str, quarantine_path: str | None = None):
-    """Stream writer loading finalized fact payloads into the keyed fact table:
-    keys already stored are skipped, and within a batch the lowest rank wins."""
-    return (final_fact_payloads(payload_stream).writeStream.outputMode("append")
-            .foreachBatch(_load_fact_batch(spark, fact_table_path, quarantine_path))
-            .option("checkpointLocation", checkpoint))
+    Nothing waits for later tries, and nothing is dropped for arriving out of
+    order: :func:`arrived_facts` decides which try counts when facts are read.
+    """
+    on_time = payload_stream.where((F.col("task_id") == payloads.FACT_TASK) & ~is_late_payload())
+    rows = payloads.decoded(on_time, payloads.FACT_RECORD_FIELDS).select(
+        *payloads.PAYLOAD_GROUP, "payload_id", "try_number", "pushed_at", "records")
+    return (rows.writeStream.format("parquet").outputMode("append")
+            .option("path", arrivals_path).option("checkpointLocation", checkpoint))
+
+
+def arrived_facts(spark: SparkSession, facts: DataFrame, arrivals_path: str) -> DataFrame:
+    """The rows that the payloads stored so far add to ``facts``, as one batch load of them
+    would: of each hand-over group the best try counts, of each key the lowest rank,
+    and keys already in ``facts`` are skipped."""
+    best = payloads.final_tries(spark.read.parquet(arrivals_path), payloads.FACT_TASK)
+    good, _ = payloads.typed_fact_records(payloads.listed_records(best, payloads.FACT_RECORD_FIELDS))
+    return loads.fact_append_unique(facts, good.select(*FACT_COLUMNS))
 
 
 def dimension_payload_stream(payload_stream: DataFrame, changes_path: str, checkpoint: str):

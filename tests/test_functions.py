@@ -49,3 +49,11 @@ def test_date_parts_and_weeks(spark):
 
 def test_strip_apostrophes(spark):
     assert _one(spark, C.strip_apostrophes, ["Pat O'Hara", "Say \"Hi\" ’", None]) == ["Pat OHara", "Say \"Hi\" ’", None]
+
+
+def test_amounts_dates_and_ranks_end_with_the_text(spark):
+    from marquee.functions.columns import integer_text, iso_date, parse_amount
+
+    row = spark.createDataFrame([("4,000\n", "2023-06-01\n", "1\n")], "a string, d string, r string").select(
+        parse_amount("a"), iso_date("d"), integer_text("r")).first()
+    assert tuple(row) == (None, None, None)

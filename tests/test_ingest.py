@@ -76,19 +76,18 @@ def test_csv_lake_keeps_awkward_text(spark):
                     (None, None, dt.date(2023, 6, 2), "tt02", "M", 2023, 6, 2)]
 
 
-def test_compaction_is_published_by_switching_the_table_location(spark, small_dir):
+def test_compaction_is_published_by_replacing_one_view(spark, small_dir):
     from marquee.sources.tables import read_table
     from marquee.plans.workspace import run_suffix
 
     work = tempfile.mkdtemp(prefix="compact-")
     lake = read_table(spark, small_dir, "revenue_lake")
     lake.write.partitionBy("year", "month", "day").parquet(os.path.join(work, "lake"))
-    table = ingest.register_lake_table(spark, f"lake_{run_suffix(work)}", os.path.join(work, "lake"),
-                                       FACT_LAKE_SCHEMA)
+    table = ingest.publish_lake(spark, f"lake_{run_suffix(work)}", os.path.join(work, "lake"))
     before = spark.table(table).count()
     ingest.compact_lake(spark, spark.table(table), os.path.join(work, "lake_compacted"))
     assert spark.table(table).count() == before
-    ingest.publish_lake_table(spark, table, os.path.join(work, "lake_compacted"))
+    ingest.publish_lake(spark, table, os.path.join(work, "lake_compacted"))
     assert spark.table(table).count() == lake.distinct().count() < before
     assert len(glob.glob(os.path.join(work, "lake_compacted", "year=*", "month=*", "day=*", "*.parquet"))) == \
         lake.select("year", "month", "day").distinct().count()

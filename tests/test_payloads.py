@@ -111,3 +111,18 @@ def test_payload_replay_drift(spark, folder):
                 want.add((*key, stored[key][0], rank, stored[key][1], rec.get("revenue")))
     got = {tuple(r) for r in jobs.payload_replay_drift(spark, folder).collect()}
     assert got == want
+
+
+def test_only_lists_of_quoted_records_are_decoded(spark):
+    """Payloads made up for the test, each with the records it should give."""
+    from marquee.operators.payloads import decoded
+
+    cases = [("[{'id': 'a', 'market': 'M'}]", [("a", "M")]), ("[]", []), ("{'id': 'a', 'market': 'M'}", None),
+             ("[{'id': 'a', 'market': 'M'}] junk", None), ("[{'id': 1, 'market': 'M'}]", None), ("[{'id': 'a'", None),
+             ("[{'id': 'a\tb', 'market': 'x\\xa0y'}]", [("a\tb", "x\xa0y")]), ("[{'id': 'say \"x\"', 'market': 'a: b'}]", [('say "x"', "a: b")]),
+             (None, None)]
+    rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "payload_id long, payload string")
+    got = {r.payload_id: r.records and [tuple(x) for x in r.records] for r in decoded(rows, ["id", "market"]).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(cases)}
+    assert {r.payload_id for r in decoded(rows, []).where("records IS NULL").collect()} == \
+        {i for i, (_, want) in enumerate(cases) if want is None}

@@ -35,4 +35,5 @@ def test_jdbc_table_names_are_checked():
     for bad in ["movies; DROP TABLE x", "(SELECT 1)", "a.b.c", ""]:
         with pytest.raises(ValueError):
             jdbc.checked_table_name(bad)
-    assert jdbc.publish_snapshot_statements("movies")[-1] == "ALTER TABLE movies__snapshot RENAME TO movies"
+    assert jdbc.publish_snapshot_statements("films.movies")[1:] == [
+        "ALTER TABLE IF EXISTS films.movies RENAME TO movies__previous", "ALTER TABLE films.movies__snapshot RENAME TO movies"]

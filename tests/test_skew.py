@@ -39,3 +39,27 @@ def test_hot_copies_count_once(spark):
             for r in report.build_report(facts, movies, "2023-04-11").collect()}
     assert rows[("M0", "tthot")] == (5000, 5000, 0)
     assert all(v == (100_000, 8000, 0) for k, v in rows.items() if k[1] != "tthot") and len(rows) == 351
+
+
+def test_a_hot_title_is_split_in_dimension_joins(spark):
+    """With broadcasts off, adaptive execution must split the hot title's facts."""
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+           "spark.sql.adaptive.coalescePartitions.enabled": "false"}  # a partition written by one task cannot be split
+    before = {key: spark.conf.get(key, None) for key in low}
+    i = F.col("id")
+    facts = spark.range(0, 60_000, 1, 8).select(
+        F.lit(1).alias("rank"), i.cast("string").alias("revenue"), F.lit("2023-04-09").cast("date").alias("crawled_date"),
+        F.when(i % 2 == 0, "tthot").otherwise(F.concat(F.lit("tt"), (i % 500).cast("string"))).alias("id"), F.lit("M").alias("market"))
+    _, movies = _lakes(spark)
+    try:
+        for key, value in low.items():
+            spark.conf.set(key, value)
+        joined = metrics.fact_dimension_join(facts, movies)
+        assert joined.count() >= 30_000
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

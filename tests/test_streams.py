@@ -67,3 +67,30 @@ def test_payload_rejects_and_late_payloads_are_quarantined(spark):
     rejects = sorted((r.payload_id, r.pos, r.reason) for r in spark.read.parquet(f"{work}/rejects").collect())
     assert rejects == [(1, None, "undecodable payload"), (2, 2, "missing movie_id")]
     assert [r.payload_id for r in spark.read.parquet(f"{work}/late").collect()] == [3]
+
+
+def test_fact_payloads_count_whatever_order_they_arrive_in(spark):
+    """Made-up hand-overs: equal push times, a revised retry that arrives before the first
+    try, and a key that two groups share."""
+    from marquee.plans.loads import plan_fact_load
+    from marquee.sources.tables import CRAWL_PAYLOADS_SCHEMA
+
+    def facts(*records):
+        return "[" + ", ".join(f"{{'rank': '{rank}', 'revenue': '{revenue}', 'crawled_date': '2023-06-11', 'id': '{title}', "
+                               f"'market': '{market}'}}" for rank, revenue, title, market in records) + "]"
+
+    day, noon, later = D(2023, 6, 11), dt.datetime(2023, 6, 12, 12), dt.datetime(2023, 6, 12, 13)
+    pushed = [[(1, "d", "crawl_fact_data", "A", day, 2, later, facts((1, "900", "tt1", "A")))],
+              [(2, "d", "crawl_fact_data", "A", day, 1, noon, facts((1, "800", "tt1", "A"))),
+               (3, "d", "crawl_fact_data", "B", day, 1, noon, facts((3, "5", "tt2", "C")))],
+              [(4, "d", "crawl_fact_data", "C", day, 1, noon, facts((2, "6", "tt2", "C")))]]
+    work = tempfile.mkdtemp(prefix="fact-payloads-")
+    stored = spark.createDataFrame([], FACT_SCHEMA)
+    for i, rows in enumerate(pushed):
+        spark.createDataFrame(rows, CRAWL_PAYLOADS_SCHEMA).coalesce(1).write.parquet(f"{work}/inbox/f{i}")
+        source = spark.readStream.schema(CRAWL_PAYLOADS_SCHEMA).parquet(f"{work}/inbox/*/*.parquet")
+        run_to_completion(streams.fact_payload_stream(source, f"{work}/arrivals", f"{work}/checkpoint"))
+        got = {tuple(r) for r in streams.arrived_facts(spark, stored, f"{work}/arrivals").collect()}
+        batch, _ = plan_fact_load(stored, spark.read.parquet(f"{work}/inbox/*"))
+        assert got == {tuple(r) for r in batch.collect()}
+    assert got == {(1, "900", day, "tt1", "A"), (2, "6", day, "tt2", "C")}
