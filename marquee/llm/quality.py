@@ -106,11 +106,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
     labelled = cut_lineage(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(marks, "id")
                            .select("label", *[column.alias(name) for name, column in text_statistics(F.col("text")).items()]))
     intercept, weights = fit_rules(labelled, names)
-    # Statistics are computed once for each document, in a struct that no column of docs can clash with.
+    # Statistics are in a struct that no column of docs can clash with.  As the rows of a generator,
+    # they are computed once, not again for every rule or filter that uses them.
     score = F.lit(float(intercept))
     measured = "__statistics"
     for rule, weight in weights.items():
         score += holds(rule, measured) * weight
     others = [docs[name] for name in docs.columns if name != "score"]
-    return (docs.select(*others, F.struct(*[column.alias(name) for name, column in statistics.items()]).alias(measured))
+    return (docs.select(*others, F.explode(F.array(F.struct(*[column.alias(name) for name, column in statistics.items()]))).alias(measured))
             .withColumn("score", 1 / (1 + F.exp(-score))).drop(measured))
