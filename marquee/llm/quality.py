@@ -30,16 +30,26 @@ CHARACTERS = {
 }
 
 
-def text_statistics(text: Column) -> dict[str, Column]:
-    """Statistics of a whole text, each a number for any text.  Shares are per character or word."""
+def text_statistics(text: Column) -> Column:
+    """Statistics of a whole text: an array of one struct of numbers.  Shares are per character or word.
+
+    The passes over the text (its words, and the few characters that are counted) are the elements of an
+    array, so each is made once however many statistics use it.
+    """
     text = F.coalesce(text, F.lit(""))
-    length = F.length(text)
-    words = F.split(text, r"\s+")
-    shares = {name: (length - F.length(F.translate(text, characters, ""))) / F.greatest(length, F.lit(1))
-              for name, characters in CHARACTERS.items()}
-    return shares | {"length": F.log2(length + F.lit(1.0)),
-                     "word_length": length / F.size(words),
-                     "distinct_words": F.size(F.array_distinct(words)) / F.size(words)}
+    others = "[^" + re.escape("".join(CHARACTERS.values())) + "]+"
+    passes = F.struct(F.length(text).alias("length"), F.split(text, r"\s+").alias("words"),
+                      F.regexp_replace(text, others, "").alias("counted"))
+
+    def statistics(seen: Column) -> Column:
+        length, words, counted = seen["length"], seen["words"], seen["counted"]
+        shares = [((F.length(counted) - F.length(F.translate(counted, characters, "")))
+                   / F.greatest(length, F.lit(1))).alias(name) for name, characters in CHARACTERS.items()]
+        return F.struct(*shares, F.log2(length + F.lit(1.0)).alias("length"),
+                        (length / F.size(words)).alias("word_length"),
+                        (F.size(F.array_distinct(words)) / F.size(words)).alias("distinct_words"))
+
+    return F.transform(F.array(passes), statistics)
 
 
 def tree_rules(description: str, names: list[str]) -> list[Rule]:
@@ -96,16 +106,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
     scores cover the whole text of every document.  A null text counts as empty and is
     scored like any other.  Labels that are null or have no document are ignored.
     """
-    statistics = text_statistics(F.col(text_col))
-    names = list(statistics)
     marks = labels.where(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
     share = max_labelled / max(marks.count(), 1)
     if share < 1:
         marks = marks.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     labelled = cut_lineage(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(marks, "id")
-                           .select("label", *[column.alias(name) for name, column in text_statistics(F.col("text")).items()]))
-    intercept, weights = fit_rules(labelled, names)
+                           .select("label", F.inline(text_statistics(F.col("text")))))
+    intercept, weights = fit_rules(labelled, labelled.columns[1:])
     # Statistics are in a struct that no column of docs can clash with.  As the rows of a generator,
     # they are computed once, not again for every rule or filter that uses them.
     score = F.lit(float(intercept))
@@ -113,5 +121,5 @@ def score_quality(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
     for rule, weight in weights.items():
         score += holds(rule, measured) * weight
     others = [docs[name] for name in docs.columns if name != "score"]
-    return (docs.select(*others, F.explode(F.array(F.struct(*[column.alias(name) for name, column in statistics.items()]))).alias(measured))
+    return (docs.select(*others, F.explode(text_statistics(docs[text_col])).alias(measured))
             .withColumn("score", 1 / (1 + F.exp(-score))).drop(measured))
