@@ -54,6 +54,23 @@ def backfill_from_pages(spark: SparkSession, pages: DataFrame, fact_table_path:
     return appended, spark.read.schema(DIMENSION_SCHEMA).parquet(movies_snapshot_path)
 
 
+def backfill_missing_movies(spark: SparkSession, facts: DataFrame, movies_path: str, pages: DataFrame,
+                            quarantine_path: str | None = None) -> DataFrame:
+    """Add to the movies table at ``movies_path`` the charted titles that it lacks,
+    read from their stored title pages, and return the added rows.
+
+    Stored movies never change.  Titles without a page, or whose page lacks the title or the
+    director, go to the quarantine with a reason.  A rerun adds nothing.
+    """
+    movies = spark.read.schema(DIMENSION_SCHEMA).parquet(movies_path)
+    flagged = cut_lineage(crawl.flagged_missing_movies(facts, movies, pages))
+    if quarantine_path:
+        crawl.rejected_title_pairs(flagged).write.mode("append").parquet(quarantine_path)
+    added = crawl.accepted_title_pairs(flagged)
+    added.write.mode("append").parquet(movies_path)
+    return added
+
+
 def pages_to_report(spark: SparkSession, pages: DataFrame, fact_table_path: str, movies: DataFrame,
                     workspace: str, revenue_lake_path: str, movies_lake_path: str,
                     start: str | _dt.date, end: str | _dt.date, execution_date: str | _dt.date,

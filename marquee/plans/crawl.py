@@ -22,6 +22,8 @@ from marquee.functions.columns import (CHART_DATE_PREFIX, chart_page_date, chart
                                        iso_date, resolve_link, strip_apostrophes, strip_currency_symbol,
                                        title_page_url)
 from marquee.operators import extract
+from marquee.operators.audits import OK_STATUS
+from marquee.operators.charts import chart_urls_for_range
 from marquee.plans.workspace import cut_lineage
 from marquee.sources.tables import FACT_COLUMNS
 
@@ -119,6 +121,39 @@ def movie_dimension_with_rejects(raw_facts: DataFrame, pages: DataFrame) -> tupl
     return accepted_title_pairs(flagged), rejected_title_pairs(flagged)
 
 
+def flagged_missing_movies(facts: DataFrame, movies: DataFrame, pages: DataFrame) -> DataFrame:
+    """Charted titles without a dimension row, dated by their last chart day, with
+    their title page's details and a ``reason`` (see :func:`flagged_title_pairs`)."""
+    charted = facts.groupBy("id").agg(F.max("crawled_date").alias("crawled_date"))
+    missing = charted.join(movies.select(F.col("movie_id").alias("id")), "id", "left_anti")
+    return flagged_title_pairs(missing, pages)
+
+
+def recrawl_queue(facts: DataFrame, pages: DataFrame, start: str | _dt.date, end: str | _dt.date) -> DataFrame:
+    """Pages the crawl needs but never fetched successfully, with the chart rows that wait for them.
+
+    Needed are the chart page of every market and day of ``[start, end]``, every release page that a
+    stored chart links to, and every title page that such a release page links to.
+    """
+    charts = (chart_urls_for_range(facts, start, end)
+              .select(F.lit("chart").alias("kind"), F.col("chart_url").alias("url"),
+                      F.lit(None).cast("bigint").alias("waiting_rows")))
+    releases = cut_lineage(extract.chart_row_extract(pages).where(F.col("href").isNotNull())
+                           .select(resolve_link("url", "href").alias("url"))
+                           .groupBy("url").agg(F.count(F.lit(1)).alias("waiting_rows")))
+    titles = (extract.release_title_id(pages).where(F.col("id").isNotNull()).join(releases, "url")
+              .groupBy("id").agg(F.sum("waiting_rows").alias("waiting_rows"))
+              .select(F.lit("title").alias("kind"), title_page_url("id").alias("url"), "waiting_rows"))
+    needed = charts.unionByName(releases.withColumn("kind", F.lit("release"))).unionByName(titles)
+    fetches = pages.groupBy("url").agg(
+        F.count(F.lit(1)).alias("attempts"), F.max(F.col("status") == OK_STATUS).alias("fetched"),
+        F.max_by("status", F.struct("fetched_at", "page_id")).alias("last_status"))
+    return (needed.join(fetches, "url", "left")
+            .where(~F.coalesce("fetched", F.lit(False)))
+            .select("kind", "url", F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
+                    "last_status", "waiting_rows"))
+
+
 def typed_page_facts(raw_facts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Raw facts cast for loading (rank to integer, date to date); rows whose
     rank is not an integer are rejected."""

@@ -166,6 +166,20 @@ def recover_late_facts(spark: SparkSession, source: DataFrame, lake_path: str, l
     return rows
 
 
+def partition_inventory(lake: DataFrame) -> DataFrame:
+    """Files, rows and repeated rows of every date partition of a stored lake.
+
+    Many files for few rows ask for compaction; repeated rows show a day that was appended
+    twice.  A repeated row equals another one in every column.  Files without rows do not count.
+    """
+    files = (lake.groupBy(*PARTITION_COLUMNS, F.col("_metadata.file_path").alias("file"))
+             .agg(F.count(F.lit(1)).alias("rows"))
+             .groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows")))
+    different = lake.distinct().groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("different"))
+    return (files.join(different, PARTITION_COLUMNS)
+            .select(*PARTITION_COLUMNS, "files", "rows", (F.col("rows") - F.col("different")).alias("repeated")))
+
+
 def compact_lake(spark: SparkSession, lake: DataFrame, new_path: str) -> DataFrame:
     """Write a compacted copy of the lake at ``new_path``: each distinct row once,
     one file per date partition.  The old files are left as they were, so

@@ -9,6 +9,8 @@ back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import audits, charts, extract, metrics, payloads, sketches
@@ -61,6 +63,30 @@ def report_preview(spark: SparkSession, folder: str, execution_date: str = REPOR
     return report_plan.report_preview(report_plan.build_report(t.revenue_lake, t.movies_lake, execution_date))
 
 
+def _report_history(spark: SparkSession, folder: str, run_dates: list[dt.date]) -> str:
+    t = Tables(spark, folder)
+    run = new_run_folder(spark, "report-history")
+    return report_plan.publish_history(spark, t.revenue_lake, t.movies_lake, run_dates,
+                                       f"reports_{run_suffix(run)}", database_location=f"{run}/reports.db")
+
+
+def report_history_backfill(spark: SparkSession, folder: str, first: str = "2023-02-18",
+                            last: str = "2023-06-03") -> DataFrame:
+    """Publish the weekly reports from ``first`` to ``last`` as the lakes stood on
+    each run date, into a new report table; return the whole table."""
+    start = dt.date.fromisoformat(first)
+    weeks = (dt.date.fromisoformat(last) - start).days // 7
+    return spark.table(_report_history(spark, folder, [start + dt.timedelta(weeks=n) for n in range(weeks + 1)]))
+
+
+def report_history_diff(spark: SparkSession, folder: str, earlier: str = "2023-05-27",
+                        later: str = "2023-06-03") -> DataFrame:
+    """Publish the reports of two run dates and return how each title's values moved between them."""
+    name = _report_history(spark, folder, [dt.date.fromisoformat(date) for date in (earlier, later)])
+    return report_plan.report_changes(report_plan.read_report_partition(spark, name, earlier),
+                                      report_plan.read_report_partition(spark, name, later))
+
+
 # ---- lake metrics -------------------------------------------------------------------------
 
 def total_revenue_per_title(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,6 +372,12 @@ def facts_vs_pages_diff(spark: SparkSession, folder: str, start: str = CHART_FIR
     return crawl.facts_vs_pages_diff(t.movie_revenue, stored_pages(spark, folder, parse_tasks), start, end)
 
 
+def recrawl_queue(spark: SparkSession, folder: str, start: str = CHART_FIRST_DAY, end: str = CHART_LAST_DAY,
+                  parse_tasks: int | None = None) -> DataFrame:
+    """Needed pages that no fetch has brought in yet, with the chart rows waiting for each."""
+    return crawl.recrawl_queue(Tables(spark, folder).movie_revenue, stored_pages(spark, folder, parse_tasks), start, end)
+
+
 def lake_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the movies lake as headered, compressed, date-partitioned CSV in a
     fresh run folder and read it back with the declared schema."""

@@ -106,6 +106,43 @@ def read_report_partition(spark: SparkSession, table_name: str, execution_date:
         (F.col("year") == parts["year"]) & (F.col("month") == parts["month"]) & (F.col("day") == parts["day"]))
 
 
+def publish_history(spark: SparkSession, revenue_lake: DataFrame, movies_lake: DataFrame,
+                    run_dates: list[_dt.date], database: str = "reports", table: str = "movies",
+                    database_location: str | None = None) -> str:
+    """Publish the report of every run date as the lakes stood then; return the table's name.
+
+    Rows dated after a run date never influence its report.  Each date has a partition of its own,
+    so dates may be published in any order, or again.
+    """
+    name = ensure_report_table(spark, database, table, database_location)
+    for date in run_dates:
+        stored = F.col("crawled_date") <= F.lit(date)
+        rows = build_report(revenue_lake.where(stored), movies_lake.where(stored), date)
+        write_report(spark, rows, date, database, table, database_location)
+    return name
+
+
+def report_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """How the values of every market and title moved between two report partitions.
+
+    A pair that only one partition lists has NULL for the other's values and for the moves.
+    """
+    def side(report: DataFrame, when: str) -> DataFrame:
+        return report.select(*TITLE_KEY, F.lit(True).alias(f"in_{when}"), F.col("title").alias(f"title_{when}"),
+                             F.col("total_revenue").alias(f"total_{when}"),
+                             F.col("week_revenue").alias(f"week_{when}"),
+                             F.col("rank_change").alias(f"rank_change_{when}"))
+
+    moves = [column for name in ("total", "week", "rank_change")
+             for column in (F.col(f"{name}_earlier"), F.col(f"{name}_later"),
+                            (F.col(f"{name}_later") - F.col(f"{name}_earlier")).alias(f"{name}_moved"))]
+    return (side(earlier, "earlier").join(side(later, "later"), TITLE_KEY, "full_outer")
+            .select(*TITLE_KEY,
+                    F.when(F.col("in_later"), F.col("title_later")).otherwise(F.col("title_earlier")).alias("title"),
+                    F.coalesce("in_earlier", F.lit(False)).alias("in_earlier"),
+                    F.coalesce("in_later", F.lit(False)).alias("in_later"), *moves))
+
+
 def report_preview(report: DataFrame, rows: int = 20) -> DataFrame:
     """The first ``rows`` report rows ordered by market, then id (code point order)."""
     return report.orderBy("market", "id").limit(rows)
