@@ -49,12 +49,12 @@ def _nulls_last(c: str) -> list[Column]:
 
 def latest_dimension_rows(dimension_lake: DataFrame) -> DataFrame:
     """Each movie's latest version: greatest ``crawled_date``; among distinct rows
-    of that date the lowest title, then url, then director (NULL sorts last).
+    of that date the lowest title, then url, then director (NULL sorts last, dates too).
 
     One hash aggregate keyed by ``movie_id``; partial aggregation collapses the
     repeated versions before the shuffle.
     """
-    order = F.struct((-F.unix_date("crawled_date")).alias("d"),
+    order = F.struct(F.col("crawled_date").isNull(), (-F.unix_date("crawled_date")).alias("d"),
                      *_nulls_last("title"), *_nulls_last("url"), *_nulls_last("director"))
     value = F.struct("title", "url", "director", "crawled_date")
     return (dimension_lake

@@ -17,12 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.functions.columns import iso_date
 from marquee.operators.loads import dimension_upsert, fact_append_unique
 from marquee.plans import crawl
-from marquee.plans.ingest import ingest_to_lake, read_lake
+from marquee.plans.daily import copy_and_report
 from marquee.plans.loads import append_facts, read_or_create
-from marquee.plans.report import build_report, read_report_partition, write_report
+from marquee.plans.report import read_report_partition
 from marquee.plans.workspace import cut_lineage
-from marquee.sources.tables import (DIMENSION_LAKE_SCHEMA, DIMENSION_SCHEMA, FACT_LAKE_SCHEMA,
-                                    FACT_SCHEMA)
+from marquee.sources.tables import DIMENSION_SCHEMA, FACT_SCHEMA
 
 
 def backfill_from_pages(spark: SparkSession, pages: DataFrame, fact_table_path: str, movies: DataFrame,
@@ -80,11 +79,6 @@ def pages_to_report(spark: SparkSession, pages: DataFrame, fact_table_path: str,
     _, snapshot = backfill_from_pages(spark, pages, fact_table_path, movies, f"{workspace}/movies",
                                       start, end, quarantine_path=f"{workspace}/quarantine")
     facts = spark.read.schema(FACT_SCHEMA).parquet(fact_table_path)
-    ingest_to_lake(spark, facts, revenue_lake_path, FACT_LAKE_SCHEMA)
-    ingest_to_lake(spark, snapshot, movies_lake_path, DIMENSION_LAKE_SCHEMA)
-    revenue_lake = read_lake(spark, revenue_lake_path, FACT_LAKE_SCHEMA)
-    movies_lake = read_lake(spark, movies_lake_path, DIMENSION_LAKE_SCHEMA)
-    report = build_report(revenue_lake, movies_lake, execution_date)
-    name = write_report(spark, report, execution_date, database=report_database, table=report_table,
-                        database_location=f"{workspace}/reports.db")
+    name = copy_and_report(spark, facts, snapshot, revenue_lake_path, movies_lake_path, execution_date,
+                           report_database, report_table, f"{workspace}/reports.db")
     return read_report_partition(spark, name, execution_date)

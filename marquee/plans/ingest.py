@@ -7,8 +7,8 @@ Ingestion is incremental: only rows strictly after the lake's high-water mark
 Restarts: a run records its intent (the mark it copies after) in a small log
 under the lake's ``_ingest_log`` folder before writing, and its completion
 afterwards.  A run that finds an unfinished intent resumes from that intent's
-mark and appends only the rows the lake does not hold yet (compared with the
-lake's rows after that mark).  Rows a stopped run already wrote are therefore
+mark and appends only the rows the lake does not hold yet (the source's rows after
+that mark less the lake's, each copy counted).  Rows a stopped run already wrote are therefore
 kept, nothing is deleted, and no row is lost or copied twice.  Folders starting
 with ``_`` are invisible to Spark's readers, so the log never shows up as lake
 rows.
@@ -117,22 +117,23 @@ def write_partitions(rows: DataFrame, lake_path: str, file_format: str = "parque
 
 def ingest_to_lake(spark: SparkSession, source: DataFrame, lake_path: str, lake_schema: T.StructType,
                    date_col: str = "crawled_date", file_format: str = "parquet",
-                   files_per_date: int = 1) -> DataFrame:
+                   files_per_date: int = 1, undated: bool = False) -> DataFrame:
     """Copy the source rows newer than the lake's mark into the lake and return
     them (all of them when the lake is missing or empty).  Rows with a NULL date
-    are never copied.  A rerun after success copies nothing; a rerun after a
-    stopped run completes that run's copy and returns the rows it added."""
+    are only copied with ``undated``, and only into a lake that has no dated rows yet.  A rerun
+    after success copies nothing; a rerun after a stopped run completes that run's copy and
+    returns the rows it added.  Repeated source rows are copied as often as they occur."""
     unfinished, resume_after = _unfinished_runs(spark, lake_path)
     lake = read_lake(spark, lake_path, lake_schema, file_format)
     mark = resume_after if unfinished else collect_mark(lake, date_col)
     run_id = uuid.uuid4().hex
-    rows = (incremental_select(source, mark, date_col).where(F.col(date_col).isNotNull())
-            .withColumns(date_partition_columns(date_col)))
-    resumed = bool(unfinished) and lake is not None
+    rows = incremental_select(source, mark, date_col).withColumns(date_partition_columns(date_col))
+    if not undated:
+        rows = rows.where(F.col(date_col).isNotNull())
+    resumed = lake is not None and (bool(unfinished) or mark is None)
     if resumed:
         written = incremental_select(lake, mark, date_col).select(*rows.columns)
-        same = [_as_stored(rows, c, file_format).eqNullSafe(written[c]) for c in rows.columns]
-        rows = cut_lineage(rows.join(written, same, "left_anti"))
+        rows = cut_lineage(_as_stored(rows, file_format).exceptAll(written))
     _log(spark, lake_path, run_id, "started", mark)
     write_partitions(rows, lake_path, file_format, files_per_date)
     for finished in [*unfinished, run_id]:
@@ -144,11 +145,12 @@ def ingest_to_lake(spark: SparkSession, source: DataFrame, lake_path: str, lake_
     return rows.limit(0) if lake is None else incremental_select(lake, mark, date_col).select(*rows.columns)
 
 
-def _as_stored(rows: DataFrame, column: str, file_format: str):
-    """The column as the lake gives it back: CSV files do not tell empty text from NULL."""
-    if file_format == "csv" and rows.schema[column].dataType == T.StringType():
-        return F.nullif(rows[column], F.lit(""))
-    return rows[column]
+def _as_stored(rows: DataFrame, file_format: str) -> DataFrame:
+    """Rows as the lake gives them back: CSV files do not tell empty text from NULL."""
+    if file_format != "csv":
+        return rows
+    return rows.withColumns({field.name: F.nullif(F.col(field.name), F.lit(""))
+                             for field in rows.schema if field.dataType == T.StringType()})
 
 
 def append_to_lake(spark: SparkSession, rows: DataFrame, lake_path: str, file_format: str = "parquet") -> None:
