@@ -6,8 +6,8 @@ import pytest
 
 from marquee.functions import html as H
 from marquee.operators import extract
-from marquee.plans import crawl
-from marquee.sources.tables import WEB_PAGES_SCHEMA
+from marquee.plans import backfill, crawl
+from marquee.sources.tables import DIMENSION_SCHEMA, FACT_SCHEMA, WEB_PAGES_SCHEMA
 
 CHART = "https://charts.example/date/2023-06-13/?area=BR-000001"
 CHART_HEADER_ONLY = "https://charts.example/date/2023-06-13/?area=SE-000002"
@@ -121,3 +121,41 @@ def test_pages_agree_with_stored_facts_mostly(spark, request, folder):
     stored = jobs.revenue_amount_parse(spark, path).count()
     assert diff < 0.02 * stored
 
+
+def test_drift_lists_movies_that_differ_from_their_page(spark):
+    day = dt.date(2023, 6, 10)
+    movies = spark.createDataFrame([("Ambers Road & Back", "tt01", TITLE1, "pat ohara", day),
+                                    ('Say "Hi" 東京', "tt02", TITLE2, None, day),
+                                    ("No Page", "tt03", "https://titles.example/title/tt03/", None, day)], DIMENSION_SCHEMA)
+    same = movies.replace("pat ohara", "Pat OHara")
+    assert [tuple(r) for r in crawl.dimension_title_drift(movies, _pages(spark)).collect()] == [
+        ("tt01", "Ambers Road & Back", "Ambers Road & Back", "pat ohara", "Pat OHara")]
+    assert crawl.dimension_title_drift(same, _pages(spark)).count() == 0
+
+
+def test_differences_between_stored_facts_and_pages(spark):
+    day, market = dt.date(2023, 6, 13), "BR-000001"
+    other = (2, "5", day, "tt02", market)
+    outside = (1, "7", dt.date(2023, 6, 14), "tt01", market)
+
+    def diff(*facts):
+        found = crawl.facts_vs_pages_diff(spark.createDataFrame(facts, FACT_SCHEMA), _pages(spark), "2023-06-01", "2023-06-13")
+        columns = ["id", "in_table", "in_pages", "table_rank", "page_rank", "table_revenue", "page_revenue"]
+        return sorted(tuple(r) for r in found.select(*columns).collect())
+
+    assert diff((1, "$4,000", day, "tt01", market), outside) == []
+    assert diff((1, "4,000", day, "tt01", market), other) == [
+        ("tt01", True, True, 1, 1, "4,000", "$4,000"), ("tt02", True, False, 2, None, "5", None)]
+    assert diff(outside) == [("tt01", False, True, None, 1, None, "$4,000")]
+
+
+def test_from_pages_to_the_report(spark, tmp_path):
+    """One charted title: stored once before at rank 3, found on the pages at rank 1."""
+    before = (3, "1,000", dt.date(2023, 6, 10), "tt01", "BR-000001")
+    spark.createDataFrame([before], FACT_SCHEMA).write.parquet(f"{tmp_path}/facts")
+    report = backfill.pages_to_report(
+        spark, _pages(spark), f"{tmp_path}/facts", spark.createDataFrame([], DIMENSION_SCHEMA), f"{tmp_path}/work",
+        f"{tmp_path}/revenue_lake", f"{tmp_path}/movies_lake", "2023-06-11", "2023-06-13", "2023-06-14", "from_pages")
+    # The leftover currency sign makes the new amount unreadable, so only the stored one counts.
+    assert [tuple(r) for r in report.collect()] == [
+        ("BR-000001", "tt01", "Ambers Road & Back", 1000, 1000, 2, "2023", "06", "14")]

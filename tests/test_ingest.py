@@ -66,6 +66,25 @@ def test_restart_after_a_stopped_run_completes_it(spark):
     assert ingest.ingest_to_lake(spark, source, lake, FACT_LAKE_SCHEMA).count() == 0
 
 
+def test_restarted_csv_copy_keeps_undated_and_repeated_rows(spark):
+    lake = os.path.join(tempfile.mkdtemp(), "lake")
+    undated, repeated = (1, "", None, "tt01", "M"), (2, " a\r\nb ", dt.date(2023, 6, 1), "tt02", "M")
+    source = spark.createDataFrame([undated, repeated, repeated], FACT_SCHEMA)
+    ingest._log(spark, lake, "stopped-run", "started", None)
+    written = spark.createDataFrame([repeated], FACT_SCHEMA).withColumns(date_partition_columns("crawled_date"))
+    ingest.write_partitions(written, lake, "csv")
+    for _ in range(2):  # the second run finds nothing to copy
+        ingest.ingest_to_lake(spark, source, lake, FACT_LAKE_SCHEMA, file_format="csv", undated=True)
+        stored = ingest.read_lake(spark, lake, FACT_LAKE_SCHEMA, "csv").select(*FACT_SCHEMA.names).collect()
+        assert sorted((tuple(r) for r in stored), key=_key) == [(1, None, None, "tt01", "M"), repeated, repeated]
+
+
+def test_undated_rows_alone_are_copied_once(spark):
+    lake = os.path.join(tempfile.mkdtemp(), "lake")
+    source = spark.createDataFrame([(1, "5", None, "tt01", "M")], FACT_SCHEMA)
+    assert [ingest.ingest_to_lake(spark, source, lake, FACT_LAKE_SCHEMA, undated=True).count() for _ in range(2)] == [1, 0]
+
+
 def test_csv_lake_keeps_awkward_text(spark):
     path = os.path.join(tempfile.mkdtemp(), "csv")
     rows = [(5, ' a, "quoted"\nline ', dt.date(2023, 6, 1), "tt01", "Ünï"), (None, "", dt.date(2023, 6, 2), "tt02", "M")]
