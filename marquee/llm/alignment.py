@@ -1,4 +1,4 @@
-"""Banded edit distance between many pairs of word sequences at once."""
+"""Banded alignment of many pairs of word sequences at once."""
 
 from __future__ import annotations
 
@@ -81,3 +81,55 @@ def edit_distances(pairs: list[tuple[np.ndarray, np.ndarray]], limits: np.ndarra
                     left.append(i)
         todo, width = left, 2 * width
     return result
+
+
+def extend(pairs: list[tuple[np.ndarray, np.ndarray]], width: int, drop: float) -> list[np.ndarray]:
+    """Where an alignment that starts at the beginning of both sequences can end.
+
+    For each pair, one row for each end, beginning with (0, 0, 0): the words it takes of the
+    first and of the second sequence, and its edits.  An end is better than all before it,
+    where a word gains half a point and an edit costs one; so it is an equal word, and no tail
+    of the alignment is less than half equal.  The search stops ``drop`` points below the best end.
+    """
+    found = []
+    order = sorted(range(len(pairs)), key=lambda i: len(pairs[i][0]))
+    lanes = max(1, CELLS // (2 * width + 1))
+    for begin in range(0, len(order), lanes):
+        found += _extended([pairs[i] for i in order[begin:begin + lanes]], width, drop)
+    return [rows for _, rows in sorted(zip(order, found), key=lambda both: both[0])]
+
+
+def _extended(pairs: list[tuple[np.ndarray, np.ndarray]], width: int, drop: float) -> list[np.ndarray]:
+    rows = np.array([len(a) for a, _ in pairs])
+    height, band = int(rows.max()), 2 * width + 1
+    left = np.full((len(pairs), height), 1 << 33, np.uint64)  # no word has the numbers that fill up
+    right = np.full((len(pairs), height + band), 1 << 34, np.uint64)
+    for at, (a, b) in enumerate(pairs):
+        left[at, :len(a)] = a
+        right[at, width:width + len(b)] = b[:height + band - width]
+    shift = np.arange(band, dtype=np.int32)
+    outside = np.int32(1 << 29)
+    current = np.where(shift >= width, shift - width, outside)[None, :].repeat(len(pairs), 0).astype(np.int32)
+    lane, best = np.arange(len(pairs)), np.zeros(len(pairs))
+    ends = [np.stack([lane, *np.zeros((3, len(pairs)), np.int64)])]
+    for row in range(height):
+        step = current + (right[lane, row:row + band] != left[lane, row:row + 1])
+        np.minimum(step[:, :-1], current[:, 1:] + 1, out=step[:, :-1])
+        if row < width:
+            step[:, :width - row - 1] = outside
+            step[:, width - row - 1] = row + 1
+        current = np.minimum.accumulate(step - shift, axis=1) + shift
+        at = current.argmin(axis=1)
+        edits = current[np.arange(len(lane)), at]
+        points = (row + 1) / 2 - edits
+        better = points > best
+        ends.append(np.stack([lane[better], np.full(better.sum(), row + 1), row + 1 + at[better] - width, edits[better]]))
+        best = np.maximum(best, points)
+        going = (points > best - drop) & (rows[lane] > row + 1)
+        if not going.all():
+            lane, best, current = lane[going], best[going], current[going]
+            if not len(lane):
+                break
+    own, *numbers = np.concatenate(ends, axis=1)
+    order = np.argsort(own, kind="stable")
+    return np.split(np.stack(numbers, axis=1)[order], np.cumsum(np.bincount(own, minlength=len(pairs)))[:-1])
