@@ -19,18 +19,18 @@ SKETCH_MARGIN = 0.1
 
 
 def site_lines(docs: DataFrame, id_col: str, text_col: str, site_col: str) -> DataFrame:
-    """Every non-blank line with its document ``doc``, ``site``, ``place`` in the
-    text (from 0) and a 128-bit hash ``h1``, ``h2`` of its trimmed text."""
-    lines = docs.select(F.col(id_col).alias("doc"), F.col(site_col).cast("string").alias("site"),
+    """Every non-blank line with its document ``doc``, a hash ``version`` of the whole text,
+    ``site``, ``place`` in the text (from 0) and a 128-bit hash ``h1``, ``h2`` of its trimmed text."""
+    lines = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("version"), F.col(site_col).cast("string").alias("site"),
                         F.posexplode(F.split(F.col(text_col), "\n")).alias("place", "text"))
     text = F.trim("text")
     return (lines.where(text != "")
-            .select("doc", "site", "place", F.xxhash64(text).alias("h1"), F.xxhash64(text, F.lit(1)).alias("h2")))
+            .select("doc", "version", "site", "place", F.xxhash64(text).alias("h1"), F.xxhash64(text, F.lit(1)).alias("h2")))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     """Lines (``h1``, ``h2``) on at least ``min_sites`` distinct sites, each with
-    ``keeper``, the document and place that has it first."""
+    ``keeper``, the document, place and version that has it first."""
     near = min_sites * SKETCH_MARGIN
     # Most lines occur too rarely to be on so many sites; they need no sketch.
     often = cut_lineage(lines.groupBy("h1", "h2").agg(F.count("*").alias("n")).where(F.col("n") >= min_sites)
@@ -38,7 +38,7 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     spread = cut_lineage(
         lines.join(often, ["h1", "h2"], "left_semi").groupBy("h1", "h2")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LG))).alias("estimate"),
-             F.min(F.struct("doc", "place")).alias("keeper"))
+             F.min(F.struct("doc", "place", "version")).alias("keeper"))
         .where(F.col("estimate") >= min_sites - near))
     unsure = spread.where(F.col("estimate") <= min_sites + near).select("h1", "h2")
     exact = (lines.join(unsure, ["h1", "h2"], "left_semi").select("h1", "h2", "site").distinct()
@@ -57,16 +57,17 @@ def remove_site_boilerplate(docs: DataFrame, *, id_col: str = "doc_id", text_col
     spaces; blank lines stay.  No document is dropped; one made of boilerplate
     alone ends up with an empty text.  A null text stays null; a null site does
     not count as a site, and its lines are cleaned like others.  Rows that repeat
-    an id lose the same lines.  Rows without an id are returned unchanged.
+    an id and its text lose the same lines; with different texts, each loses its own.
+    Rows without an id are returned unchanged.
     """
     lines = cut_lineage(site_lines(docs.where(F.col(id_col).isNotNull()), id_col, text_col, site_col))
     boilerplate = cut_lineage(widespread_lines(lines, min_sites))
     # The documents to clean grow with the corpus, so they are never broadcast.
-    cleaned = (lines.join(boilerplate, ["h1", "h2"]).where(F.struct("doc", "place") != F.col("keeper"))
-               .groupBy("doc").agg(F.collect_set("place").alias("places"))).hint("merge")
+    cleaned = (lines.join(boilerplate, ["h1", "h2"]).where(F.struct("doc", "place", "version") != F.col("keeper"))
+               .groupBy("doc", "version").agg(F.collect_set("place").alias("places"))).hint("merge")
     text, places = docs[text_col], cleaned["places"]
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, place: ~F.array_contains(places, place)), "\n")
     columns = [F.when(places.isNull(), text).otherwise(kept).alias(text_col) if name == text_col else docs[name]
                for name in docs.columns if name != "removed_lines"]
     removed = F.when(places.isNull(), 0).otherwise(F.size(places)).alias("removed_lines")
-    return docs.join(cleaned, docs[id_col] == cleaned["doc"], "left").select(*columns, removed)
+    return docs.join(cleaned, (docs[id_col] == cleaned["doc"]) & (F.xxhash64(text) == cleaned["version"]), "left").select(*columns, removed)
