@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.bpe import check_round_trip
+from marquee.llm.collocations import top_collocations
 from marquee.llm.fingerprints import fingerprint_edits
 from marquee.llm.line_dedup import remove_site_boilerplate
 from marquee.llm.near_duplicates import near_duplicate_groups
@@ -22,7 +23,9 @@ from marquee.llm.personal_data import find_personal_data
 from marquee.llm.quality import score_quality
 from marquee.llm.secret_scan import KINDS as SECRET_KINDS
 from marquee.llm.secret_scan import scan_secrets
+from marquee.llm.token_files import read_token_documents, write_token_files
 from marquee.llm.vector_search import top_inner_products
+from marquee.plans.workspace import new_run_folder
 
 #: A document counts as good from this quality score on.
 GOOD_SCORE = 0.3
@@ -108,3 +111,15 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that documents share with an earlier document."""
     return repeated_passages(read(spark, folder, "documents"))
+
+
+def stored_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place and checksum, read back from files of token sequences."""
+    files = new_run_folder(spark, "token-files")
+    write_token_files(read(spark, folder, "documents"), tokenizer_file(), files)
+    return read_token_documents(spark, files)
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return top_collocations(read(spark, folder, "documents"))

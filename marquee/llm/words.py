@@ -61,6 +61,18 @@ def _power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
+def hash_runs(data: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Hashes of the byte runs that begin at ``start`` and reach to the next one; none is empty.
+
+    A run's hash is a polynomial in its bytes.  Terms are weighted by their place in
+    ``data``, summed per run, and divided by the weight of the run's start.  Zeros add nothing.
+    """
+    if not len(start):
+        return np.zeros(0, np.uint64)
+    powers, inverses = _power_tables(len(data))
+    return mix(np.add.reduceat(data * powers[:len(data)], start) * inverses[start])
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``slice_bytes`` of text each; a longer text has a range of its own."""
     ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64))
@@ -73,11 +85,7 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tup
 
 
 def hash_words(texts: pa.Array) -> Words:
-    """Hash every word of ``texts``; a null text has no words.
-
-    A word's hash is a polynomial in its bytes.  Terms are weighted by their place
-    in the whole buffer, summed per word, and divided by the weight of the word's start.
-    """
+    """Hash every word of ``texts``; a null text has no words."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
@@ -97,11 +105,9 @@ def hash_words(texts: pa.Array) -> Words:
     start, end = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     if not len(start):
         return Words(np.zeros(0, np.uint64), np.zeros(len(texts), np.int64), start, end)
-    powers, inverses = _power_tables(len(folded))
-    hashes = np.add.reduceat(folded * powers[:len(folded)], start) * inverses[start]
     counts = np.diff(np.searchsorted(start, offsets))
     own = np.repeat(offsets[:-1], counts)
-    return Words(mix(hashes), counts, start - own, end - own)
+    return Words(hash_runs(folded, start), counts, start - own, end - own)
 
 
 def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
