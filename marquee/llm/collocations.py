@@ -15,7 +15,7 @@ vain, never the other way round.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,10 @@ from marquee.llm.words import hash_runs, mix, ranges
 from marquee.plans.workspace import cut_lineage
 
 #: Text bytes counted at a time.  Longer texts are cut between pieces.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
+
+#: Counters handed to Spark in one batch.
+BATCH_ROWS = 1 << 16
 
 #: Size of the table of common pairs: 2 to this power bits (8 MB).
 TABLE_BITS = 26
@@ -104,7 +107,7 @@ def count_stripes(data: bytes, table: np.ndarray | None) -> Iterator[list[pa.Arr
     yield _count(_Phrases(at[longer], phrases.number[longer], phrases.text), word, vocabulary, at[longer] + 3)[0]
 
 
-def _chunks(texts: list[str]) -> Iterator[bytes]:
+def _chunks(texts: Iterable[str]) -> Iterator[bytes]:
     """Texts joined to chunks of about ``CHUNK_BYTES``; longer texts are cut where a piece ends."""
     held, size = [], 0
     for text in texts:
@@ -130,11 +133,13 @@ def _stripes(table: np.ndarray | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in batch.column(0).unique():
-                texts = batch.column(1).filter(pc.equal(batch.column(0), lang)).to_pylist()
-                for data in _chunks(texts):
+                texts = batch.column(1).filter(pc.equal(batch.column(0), lang))
+                for data in _chunks(text.as_py() for text in texts):
                     for cells in count_stripes(data, table):
-                        yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(cells[0])), *cells],
-                                                         ["lang", "prefix", "next", "n"])
+                        rows = pa.RecordBatch.from_arrays([pa.repeat(lang, len(cells[0])), *cells],
+                                                          ["lang", "prefix", "next", "n"])
+                        for at in range(0, len(rows), BATCH_ROWS):
+                            yield rows.slice(at, BATCH_ROWS)
     return run
 
 
