@@ -1,10 +1,10 @@
 """Token ids as Arrow files that training jobs read without copying.
 
 Every file holds sequences of equal length: ``ids`` and ``mask`` are fixed-size lists,
-so sequence ``i`` of a record batch is a slice of the mapped file.  ``documents`` lists
+so sequence ``i`` of a record batch is a slice of the mapped file (masks take a bit a token).  ``documents`` lists
 the documents that begin in a sequence and where.  Documents follow each other
 in ascending order of their ids, within a file and from file to file; only the last
-sequence of a file is filled up, with mask 0.
+sequence of a file is filled up, with a false mask.
 
 Tasks write the files.  A file counts once its task has ended well and is listed in the
 manifest, so files left over from lost executors are never read.
@@ -53,13 +53,13 @@ class TokenFile:
         last = self.reader.num_record_batches - 1
         return last * self.each + self.reader.get_batch(last).num_rows if self.each else 0
 
-    def __getitem__(self, at: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and mask of sequence ``at``, as views of the file."""
+    def __getitem__(self, at: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """Ids and mask of sequence ``at``, both views of the file."""
         if not 0 <= at < len(self):
             raise IndexError(at)
         batch, row = self.reader.get_batch(at // self.each), at % self.each
-        return tuple(batch.column(name).values.to_numpy()[row * self.length:(row + 1) * self.length]
-                     for name in ("ids", "mask"))
+        ids, mask = (batch.column(name).values.slice(row * self.length, self.length) for name in ("ids", "mask"))
+        return ids.to_numpy(), mask
 
 
 class _Writer:
@@ -67,7 +67,7 @@ class _Writer:
 
     def __init__(self, sink, length: int, id_type: pa.DataType, token_type: pa.DataType):
         begins = pa.list_(pa.struct([("id", id_type), ("offset", pa.int32())]))
-        self.schema = pa.schema([("ids", pa.list_(token_type, length)), ("mask", pa.list_(pa.uint8(), length)),
+        self.schema = pa.schema([("ids", pa.list_(token_type, length)), ("mask", pa.list_(pa.bool_(), length)),
                                  ("documents", begins)])
         self.file = pa.ipc.new_file(sink, self.schema)
         self.length, self.sequences = length, max(1, BATCH_TOKENS // length)
@@ -89,7 +89,7 @@ class _Writer:
         filled = min(size, len(ids))
         data = np.zeros(size, ids.dtype)
         data[:filled] = ids[:filled]
-        mask = (np.arange(size) < filled).astype(np.uint8)
+        mask = np.arange(size) < filled
         now = [(name, place) for name, place in self.begins if place < size]
         place = np.array([place for _, place in now], np.int64)
         ends = np.searchsorted(place, np.arange(sequences + 1) * self.length).astype(np.int32)
@@ -171,7 +171,7 @@ def _read_documents(folder: str, id_type: pa.DataType | None = None):
         for number in range(reader.num_record_batches):
             batch = reader.get_batch(number)
             length = batch.schema.field("ids").type.list_size
-            used = int(np.count_nonzero(batch.column("mask").values.to_numpy()))
+            used = batch.column("mask").values.true_count
             ids = batch.column("ids").values.to_numpy()[:used].astype("<u4")
             begins = batch.column("documents")
             sequence = np.repeat(np.arange(len(begins)), np.diff(begins.offsets.to_numpy()))

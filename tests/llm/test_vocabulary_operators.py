@@ -129,7 +129,7 @@ def test_token_files_hold_every_document_in_order(spark, tokenizer_path, tmp_pat
         for at in range(len(sequences)):
             tokens, mask = sequences[at]
             assert len(tokens) == len(mask) == 16 and not tokens.flags.owndata
-            stream += tokens[mask == 1].tolist()
+            stream += tokens[np.asarray(mask)].tolist()
     assert all(zlib.crc32(np.array(stream[r.start:r.start + r.n_tokens], "<u4")) == r.ids_crc32 for r in got)
 
 
