@@ -2,7 +2,8 @@
 
     python -m marquee report --tables DIR --execution-date 2023-06-14 [--database reports --table movies]
     python -m marquee ingest --tables DIR --table movie_revenue --lake PATH [--format csv]
-    python -m marquee ingest --jdbc-url URL --table movie_revenue --lake PATH
+    python -m marquee ingest --jdbc-url URL --table movie_revenue --lake PATH --tasks 32 \\
+        --jdbc-option user=reader --jdbc-option driver=org.postgresql.Driver
 
 ``--tables`` is the folder holding ``<name>.parquet`` tables (for the report:
 ``revenue_lake`` and ``movies_lake``).  The session comes from the usual Spark
@@ -34,6 +35,9 @@ def main(argv: list[str] | None = None) -> None:
     where = ing.add_mutually_exclusive_group(required=True)
     where.add_argument("--tables")
     where.add_argument("--jdbc-url", help="read the table from this database instead")
+    ing.add_argument("--jdbc-option", action="append", default=[], metavar="NAME=VALUE",
+                     help="an option of Spark's database reader, such as user, password or driver; may be repeated")
+    ing.add_argument("--tasks", type=int, default=1, help="date ranges of the database table to read at once")
     ing.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="file format of the lake")
     ing.add_argument("--table", required=True, choices=sorted(LAKE_SCHEMAS))
     ing.add_argument("--lake", required=True)
@@ -46,8 +50,12 @@ def main(argv: list[str] | None = None) -> None:
         name = report.write_report(spark, rows, args.execution_date, database=args.database, table=args.table)
         print(f"wrote {report.read_report_partition(spark, name, args.execution_date).count()} rows to {name}")
     else:
-        source = (jdbc.read_table(spark, args.jdbc_url, args.table) if args.jdbc_url
-                  else getattr(Tables(spark, args.tables), args.table))
+        if args.jdbc_url:
+            mark = ingest.next_mark(spark, args.lake, LAKE_SCHEMAS[args.table], file_format=args.format)
+            source = jdbc.read_after(spark, args.jdbc_url, args.table, "crawled_date", mark,
+                                     dict(option.split("=", 1) for option in args.jdbc_option), num_partitions=args.tasks)
+        else:
+            source = getattr(Tables(spark, args.tables), args.table)
         copied = ingest.ingest_to_lake(spark, source, args.lake, LAKE_SCHEMAS[args.table], file_format=args.format)
         print(f"copied {copied.count()} rows into {args.lake}")
 

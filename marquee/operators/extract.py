@@ -6,14 +6,18 @@ of ``(page_id, url, html)`` to :mod:`marquee.functions.html` through
 a shuffle.  Pages stored in few large files can be repartitioned by the caller first.  Choosing the fetch to use for each url (latest with status 200,
 ties: largest page_id) runs on the narrow columns only and is applied to the
 extracted rows by ``page_id``.
+
+Every extraction also takes :class:`PageExtracts`, rows that were extracted when their
+pages arrived (:mod:`marquee.plans.page_store`), and then parses nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +48,28 @@ TITLE_SCHEMA = T.StructType([
 ])
 
 
+@dataclass(frozen=True)
+class PageExtracts:
+    """What was extracted from stored pages: ``fetches`` has the narrow columns of every page (page_id,
+    url, fetched_at, status), the others the rows of every successful chart, release and title page."""
+
+    fetches: DataFrame
+    charts: DataFrame
+    releases: DataFrame
+    titles: DataFrame
+
+    def where(self, condition: Column) -> PageExtracts:
+        """Only pages that meet a condition on their url."""
+        return PageExtracts(*(rows.where(condition) for rows in (self.fetches, self.charts, self.releases, self.titles)))
+
+
+Pages = DataFrame | PageExtracts
+
+
+def fetches(pages: Pages) -> DataFrame:
+    return pages.fetches if isinstance(pages, PageExtracts) else pages
+
+
 def ok_pages(pages: DataFrame, url_prefix: str) -> DataFrame:
     """Successful fetches of urls under ``url_prefix`` (both filters reach the scan)."""
     ship_with_tasks()
@@ -51,9 +77,9 @@ def ok_pages(pages: DataFrame, url_prefix: str) -> DataFrame:
             .select("page_id", "url", "html"))
 
 
-def latest_only(extracted: DataFrame, pages: DataFrame, url_prefix: str) -> DataFrame:
+def latest_only(extracted: DataFrame, pages: Pages, url_prefix: str) -> DataFrame:
     """Keep the rows extracted from each url's chosen fetch."""
-    chosen = latest_ok_fetch(pages.where(F.col("url").startswith(url_prefix))).select("page_id")
+    chosen = latest_ok_fetch(fetches(pages).where(F.col("url").startswith(url_prefix))).select("page_id")
     return extracted.join(chosen, "page_id", "left_semi")
 
 
@@ -77,26 +103,41 @@ def _title_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "title": [d[0] for d in details], "director": [d[1] for d in details]})
 
 
-def chart_row_extract(pages: DataFrame, url_prefix: str = CHART_DATE_PREFIX) -> DataFrame:
+def _parsed(pages: Pages, kind: str, url_prefix: str, parse, schema: T.StructType) -> DataFrame:
+    """The rows of all successful pages under ``url_prefix``: kept ones, or parsed now."""
+    if isinstance(pages, PageExtracts):
+        return getattr(pages, kind).where(F.col("url").startswith(url_prefix))
+    return ok_pages(pages, url_prefix).mapInPandas(parse, schema)
+
+
+def page_extracts(pages: DataFrame) -> PageExtracts:
+    """The rows of all successful pages, to be parsed when they are read."""
+    return PageExtracts(pages.select("page_id", "url", "fetched_at", "status"),
+                        _parsed(pages, "charts", CHART_DATE_PREFIX, _chart_batches, CHART_ROW_SCHEMA),
+                        _parsed(pages, "releases", CHART_RELEASE_PREFIX, _release_batches, RELEASE_SCHEMA),
+                        _parsed(pages, "titles", TITLE_PAGE_PREFIX, _title_batches, TITLE_SCHEMA))
+
+
+def chart_row_extract(pages: Pages, url_prefix: str = CHART_DATE_PREFIX) -> DataFrame:
     """Rank text, first money cell text and release link of every row of every
     chart page (its chosen fetch); a missing element gives NULL."""
-    rows = ok_pages(pages, url_prefix).mapInPandas(_chart_batches, CHART_ROW_SCHEMA)
+    rows = _parsed(pages, "charts", url_prefix, _chart_batches, CHART_ROW_SCHEMA)
     return latest_only(rows, pages, url_prefix).select("url", "position", "rank", "revenue_cell", "href")
 
 
-def release_title_id(pages: DataFrame, url_prefix: str = CHART_RELEASE_PREFIX) -> DataFrame:
+def release_title_id(pages: Pages, url_prefix: str = CHART_RELEASE_PREFIX) -> DataFrame:
     """The title link of every release page (its chosen fetch) and the title id
     in it: element 4 of the link split on ``/``."""
-    links = ok_pages(pages, url_prefix).mapInPandas(_release_batches, RELEASE_SCHEMA)
+    links = _parsed(pages, "releases", url_prefix, _release_batches, RELEASE_SCHEMA)
     return (latest_only(links, pages, url_prefix)
             .select("url", "link", url_path_segment("link", 4).alias("id")))
 
 
-def title_details_extract(pages: DataFrame, url_prefix: str = TITLE_PAGE_PREFIX,
+def title_details_extract(pages: Pages, url_prefix: str = TITLE_PAGE_PREFIX,
                           remove_apostrophes: bool = True) -> DataFrame:
     """Title and director of every title page (its chosen fetch), with ASCII
     apostrophes removed by default."""
-    details = ok_pages(pages, url_prefix).mapInPandas(_title_batches, TITLE_SCHEMA)
+    details = _parsed(pages, "titles", url_prefix, _title_batches, TITLE_SCHEMA)
     details = latest_only(details, pages, url_prefix)
     if remove_apostrophes:
         details = details.withColumns({"title": strip_apostrophes("title"),

@@ -15,6 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.functions.columns import iso_date
+from marquee.operators.extract import Pages
 from marquee.operators.loads import dimension_upsert, fact_append_unique
 from marquee.plans import crawl
 from marquee.plans.daily import copy_and_report
@@ -24,7 +25,7 @@ from marquee.plans.workspace import cut_lineage
 from marquee.sources.tables import DIMENSION_SCHEMA, FACT_SCHEMA
 
 
-def backfill_from_pages(spark: SparkSession, pages: DataFrame, fact_table_path: str, movies: DataFrame,
+def backfill_from_pages(spark: SparkSession, pages: Pages, fact_table_path: str, movies: DataFrame,
                         movies_snapshot_path: str, start: str | _dt.date, end: str | _dt.date,
                         quarantine_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Extract the chart days ``start`` to ``end`` from stored pages, append new
@@ -53,7 +54,7 @@ def backfill_from_pages(spark: SparkSession, pages: DataFrame, fact_table_path:
     return appended, spark.read.schema(DIMENSION_SCHEMA).parquet(movies_snapshot_path)
 
 
-def backfill_missing_movies(spark: SparkSession, facts: DataFrame, movies_path: str, pages: DataFrame,
+def backfill_missing_movies(spark: SparkSession, facts: DataFrame, movies_path: str, pages: Pages,
                             quarantine_path: str | None = None) -> DataFrame:
     """Add to the movies table at ``movies_path`` the charted titles that it lacks,
     read from their stored title pages, and return the added rows.
@@ -70,7 +71,7 @@ def backfill_missing_movies(spark: SparkSession, facts: DataFrame, movies_path:
     return added
 
 
-def pages_to_report(spark: SparkSession, pages: DataFrame, fact_table_path: str, movies: DataFrame,
+def pages_to_report(spark: SparkSession, pages: Pages, fact_table_path: str, movies: DataFrame,
                     workspace: str, revenue_lake_path: str, movies_lake_path: str,
                     start: str | _dt.date, end: str | _dt.date, execution_date: str | _dt.date,
                     report_database: str, report_table: str = "movies") -> DataFrame:

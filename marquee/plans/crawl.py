@@ -9,6 +9,9 @@ columns meet in a join; the pages are parsed where they are read.
 Rows that cannot be completed (a missing cell, a release page never fetched, a
 title page without a director...) are returned separately with a reason so the
 caller can quarantine them; they never fail the whole day.
+
+``pages`` are stored pages, parsed by the job, or the rows that a page store has already
+extracted from them (:mod:`marquee.plans.page_store`).
 """
 
 from __future__ import annotations
@@ -24,11 +27,12 @@ from marquee.functions.columns import (CHART_DATE_PREFIX, chart_page_date, chart
 from marquee.operators import extract
 from marquee.operators.audits import OK_STATUS
 from marquee.operators.charts import chart_urls_for_range
+from marquee.operators.extract import Pages
 from marquee.plans.workspace import cut_lineage
 from marquee.sources.tables import FACT_COLUMNS
 
 
-def chart_pages_in_range(pages: DataFrame, start: str | _dt.date, end: str | _dt.date) -> DataFrame:
+def chart_pages_in_range(pages: Pages, start: str | _dt.date, end: str | _dt.date) -> Pages:
     """Stored chart pages whose url date lies in ``[start, end]``.
 
     A url range on the ISO date (which sorts like the date) is added so that
@@ -43,7 +47,7 @@ def chart_pages_in_range(pages: DataFrame, start: str | _dt.date, end: str | _dt
                        & (day >= F.lit(first)) & (day <= F.lit(after - _dt.timedelta(days=1))))
 
 
-def flagged_chart_rows(pages: DataFrame, start: str | _dt.date, end: str | _dt.date) -> DataFrame:
+def flagged_chart_rows(pages: Pages, start: str | _dt.date, end: str | _dt.date) -> DataFrame:
     """Every row of the chart pages dated ``start`` to ``end`` (both included),
     followed to its title id, with a ``reason`` that is NULL for a complete row."""
     rows = extract.chart_row_extract(chart_pages_in_range(pages, start, end), CHART_DATE_PREFIX)
@@ -71,7 +75,7 @@ def rejected_chart_rows(flagged: DataFrame) -> DataFrame:
     return flagged.where(F.col("reason").isNotNull()).select("url", "position", "reason")
 
 
-def chart_facts_with_rejects(pages: DataFrame, start: str | _dt.date, end: str | _dt.date
+def chart_facts_with_rejects(pages: Pages, start: str | _dt.date, end: str | _dt.date
                              ) -> tuple[DataFrame, DataFrame]:
     """Raw facts of the chart pages dated ``start`` to ``end`` (both included),
     and the rejected chart rows ``(url, position, reason)``."""
@@ -79,12 +83,12 @@ def chart_facts_with_rejects(pages: DataFrame, start: str | _dt.date, end: str |
     return accepted_chart_rows(flagged), rejected_chart_rows(flagged)
 
 
-def chart_facts_from_pages(pages: DataFrame, start: str | _dt.date, end: str | _dt.date) -> DataFrame:
+def chart_facts_from_pages(pages: Pages, start: str | _dt.date, end: str | _dt.date) -> DataFrame:
     """Raw facts of the chart pages dated ``start`` to ``end``; see :func:`chart_facts_with_rejects`."""
     return chart_facts_with_rejects(pages, start, end)[0]
 
 
-def flagged_title_pairs(raw_facts: DataFrame, pages: DataFrame) -> DataFrame:
+def flagged_title_pairs(raw_facts: DataFrame, pages: Pages) -> DataFrame:
     """Distinct (id, chart date) pairs of ``raw_facts`` with their title page's
     title and director and a ``reason`` that is NULL for a complete pair.
 
@@ -114,14 +118,14 @@ def rejected_title_pairs(flagged: DataFrame) -> DataFrame:
     return flagged.where(F.col("reason").isNotNull()).select("movie_id", "crawled_date", "reason")
 
 
-def movie_dimension_with_rejects(raw_facts: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def movie_dimension_with_rejects(raw_facts: DataFrame, pages: Pages) -> tuple[DataFrame, DataFrame]:
     """Raw dimension records, one per distinct (id, chart date) of ``raw_facts``,
     read from each title's stored page; and the rejected pairs with a reason."""
     flagged = flagged_title_pairs(raw_facts, pages)
     return accepted_title_pairs(flagged), rejected_title_pairs(flagged)
 
 
-def flagged_missing_movies(facts: DataFrame, movies: DataFrame, pages: DataFrame) -> DataFrame:
+def flagged_missing_movies(facts: DataFrame, movies: DataFrame, pages: Pages) -> DataFrame:
     """Charted titles without a dimension row, dated by their last chart day, with
     their title page's details and a ``reason`` (see :func:`flagged_title_pairs`)."""
     charted = facts.groupBy("id").agg(F.max("crawled_date").alias("crawled_date"))
@@ -129,7 +133,7 @@ def flagged_missing_movies(facts: DataFrame, movies: DataFrame, pages: DataFrame
     return flagged_title_pairs(missing, pages)
 
 
-def recrawl_queue(facts: DataFrame, pages: DataFrame, start: str | _dt.date, end: str | _dt.date) -> DataFrame:
+def recrawl_queue(facts: DataFrame, pages: Pages, start: str | _dt.date, end: str | _dt.date) -> DataFrame:
     """Pages the crawl needs but never fetched successfully, with the chart rows that wait for them.
 
     Needed are the chart page of every market and day of ``[start, end]``, every release page that a
@@ -145,7 +149,7 @@ def recrawl_queue(facts: DataFrame, pages: DataFrame, start: str | _dt.date, end
               .groupBy("id").agg(F.sum("waiting_rows").alias("waiting_rows"))
               .select(F.lit("title").alias("kind"), title_page_url("id").alias("url"), "waiting_rows"))
     needed = charts.unionByName(releases.withColumn("kind", F.lit("release"))).unionByName(titles)
-    fetches = pages.groupBy("url").agg(
+    fetches = extract.fetches(pages).groupBy("url").agg(
         F.count(F.lit(1)).alias("attempts"), F.max(F.col("status") == OK_STATUS).alias("fetched"),
         F.max_by("status", F.struct("fetched_at", "page_id")).alias("last_status"))
     return (needed.join(fetches, "url", "left")
@@ -166,7 +170,7 @@ def typed_page_facts(raw_facts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def dimension_title_drift(movies: DataFrame, pages: DataFrame) -> DataFrame:
+def dimension_title_drift(movies: DataFrame, pages: Pages) -> DataFrame:
     """Movies whose stored title or director differs from their current title
     page (NULL on exactly one side counts as different)."""
     page = extract.title_details_extract(pages).select(F.col("url").alias("page_url"),
@@ -181,7 +185,7 @@ def dimension_title_drift(movies: DataFrame, pages: DataFrame) -> DataFrame:
     return both.where(differs).select("movie_id", "stored_title", "page_title", "stored_director", "page_director")
 
 
-def facts_vs_pages_diff(facts: DataFrame, pages: DataFrame, start: str | _dt.date,
+def facts_vs_pages_diff(facts: DataFrame, pages: Pages, start: str | _dt.date,
                         end: str | _dt.date) -> DataFrame:
     """Keys where the stored facts and the facts re-extracted from the stored
     chart pages disagree, for chart dates ``start`` to ``end``."""

@@ -8,9 +8,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans.ingest import ingest_to_lake, read_lake
+from marquee.plans.ingest import ingest_to_lake, read_lake, recover_late_facts
 from marquee.plans.loads import load_fact_payloads, upsert_dimension_payloads
-from marquee.plans.report import build_report, write_report
+from marquee.plans.report import build_report, restate_history, write_report
 from marquee.sources.tables import DIMENSION_LAKE_SCHEMA, FACT_LAKE_SCHEMA, FACT_SCHEMA
 
 
@@ -32,6 +32,22 @@ def copy_and_report(spark: SparkSession, facts: DataFrame, movies: DataFrame, re
     return write_report(spark, report, execution_date, report_database, report_table, database_location)
 
 
+def report_late_facts(spark: SparkSession, facts: DataFrame, revenue_lake_path: str, movies_lake: DataFrame,
+                      run_dates: list[_dt.date], report_database: str, report_table: str = "movies",
+                      database_location: str | None = None) -> DataFrame:
+    """Append to the lake the facts that its copies missed, republish the past reports they change, and
+    return every restated figure (see :func:`marquee.plans.report.restate_history`).
+
+    A fact never changes reports of run dates before its own, so those are not looked at.  A second
+    run finds no late facts and restates nothing.
+    """
+    late = recover_late_facts(spark, facts, revenue_lake_path, FACT_LAKE_SCHEMA)
+    first = late.agg(F.min("crawled_date")).first()[0]
+    later = [date for date in run_dates if first and date >= first]
+    lake = read_lake(spark, revenue_lake_path, FACT_LAKE_SCHEMA)
+    return restate_history(spark, lake, movies_lake, later, report_database, report_table, database_location)
+
+
 def run_day(spark: SparkSession, payload_table: DataFrame, day: _dt.date, fact_table_path: str,
             movies: DataFrame, movies_snapshot_path: str, revenue_lake_path: str, movies_lake_path: str,
             report_database: str, report_table: str = "movies", database_location: str | None = None,

@@ -17,6 +17,7 @@ rows.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -37,6 +38,8 @@ LOG_SCHEMA = T.StructType([
     T.StructField("at", T.TimestampNTZType()),
 ])
 
+_DATE_FOLDER = re.compile(r"/year=(\d+)/month=(\d+)/day=(\d+)/[^/]*$")
+
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "emptyValue": "", "nullValue": ""}
@@ -61,10 +64,19 @@ def read_lake(spark: SparkSession, path: str, schema: T.StructType, file_format:
 def collect_mark(lake: DataFrame | None, date_col: str = "crawled_date") -> _dt.date | None:
     """The lake's greatest date as a Python value (None for a missing or empty
     lake).  One value crosses to the driver, so the source filter can be a
-    literal that reaches the source scan (or a database query)."""
+    literal that reaches the source scan (or a database query).
+
+    Rows lie in the folder of their date, so the file listing names the newest one and only
+    its files are opened."""
     if lake is None:
         return None
-    return lake.agg(F.max(date_col)).first()[0]
+    folders = {tuple(map(int, found.groups())) for found in map(_DATE_FOLDER.search, lake.inputFiles()) if found}
+    for folder in sorted(folders, reverse=True):
+        on_date = [F.col(name) == value for name, value in zip(PARTITION_COLUMNS, folder)]
+        mark = lake.where(on_date[0] & on_date[1] & on_date[2]).agg(F.max(date_col)).first()[0]
+        if mark is not None:
+            return mark
+    return None if folders else lake.agg(F.max(date_col)).first()[0]
 
 
 def _log_path(lake_path: str) -> str:
@@ -89,6 +101,13 @@ def _unfinished_runs(spark: SparkSession, lake_path: str) -> tuple[list[str], _d
     return [r["run_id"] for r in runs], earliest
 
 
+def next_mark(spark: SparkSession, lake_path: str, lake_schema: T.StructType, date_col: str = "crawled_date",
+              file_format: str = "parquet") -> _dt.date | None:
+    """The date after which the next ingestion copies: the lake's mark, or that of a run that was stopped."""
+    unfinished, resume_after = _unfinished_runs(spark, lake_path)
+    return resume_after if unfinished else collect_mark(read_lake(spark, lake_path, lake_schema, file_format), date_col)
+
+
 def _log(spark: SparkSession, lake_path: str, run_id: str, state: str, after: _dt.date | None) -> None:
     spark.createDataFrame([(run_id, state, after, _dt.datetime.now(_dt.UTC).replace(tzinfo=None))], LOG_SCHEMA) \
         .coalesce(1).write.mode("append").parquet(_log_path(lake_path))

@@ -12,9 +12,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import audits, charts, extract, metrics, payloads, sketches
-from marquee.plans import crawl, ingest
+from marquee.plans import crawl, ingest, page_store
 from marquee.plans import loads as load_plan
 from marquee.plans import report as report_plan
 from marquee.plans.workspace import cut_lineage, new_run_folder, run_suffix
@@ -70,13 +71,17 @@ def _report_history(spark: SparkSession, folder: str, run_dates: list[dt.date])
                                        f"reports_{run_suffix(run)}", database_location=f"{run}/reports.db")
 
 
+def weekly_dates(first: str = "2023-02-18", last: str = "2023-06-03") -> list[dt.date]:
+    """Every seventh day from ``first`` to ``last``."""
+    start = dt.date.fromisoformat(first)
+    return [start + dt.timedelta(weeks=n) for n in range((dt.date.fromisoformat(last) - start).days // 7 + 1)]
+
+
 def report_history_backfill(spark: SparkSession, folder: str, first: str = "2023-02-18",
                             last: str = "2023-06-03") -> DataFrame:
     """Publish the weekly reports from ``first`` to ``last`` as the lakes stood on
     each run date, into a new report table; return the whole table."""
-    start = dt.date.fromisoformat(first)
-    weeks = (dt.date.fromisoformat(last) - start).days // 7
-    return spark.table(_report_history(spark, folder, [start + dt.timedelta(weeks=n) for n in range(weeks + 1)]))
+    return spark.table(_report_history(spark, folder, weekly_dates(first, last)))
 
 
 def report_history_diff(spark: SparkSession, folder: str, earlier: str = "2023-05-27",
@@ -372,6 +377,18 @@ def facts_vs_pages_diff(spark: SparkSession, folder: str, start: str = CHART_FIR
     return crawl.facts_vs_pages_diff(t.movie_revenue, stored_pages(spark, folder, parse_tasks), start, end)
 
 
+def incremental_page_facts(spark: SparkSession, folder: str, start: str = CHART_FIRST_DAY,
+                           end: str = CHART_LAST_DAY) -> DataFrame:
+    """What every daily run of the crawl added to the chart facts or changed.  The runs are added to a new page
+    store month by month; each page is parsed once, by the month that brought it."""
+    pages = Tables(spark, folder).web_pages
+    store = new_run_folder(spark, "page-store")
+    month = F.date_trunc("month", "fetched_at")
+    for (first,) in pages.select(month.alias("month")).distinct().orderBy("month").collect():
+        page_store.ingest_page_runs(spark, store, pages.where(month == F.lit(first)), start, end)
+    return spark.read.schema(page_store.CHANGES).parquet(f"{store}/changes")
+
+
 def recrawl_queue(spark: SparkSession, folder: str, start: str = CHART_FIRST_DAY, end: str = CHART_LAST_DAY,
                   parse_tasks: int | None = None) -> DataFrame:
     """Needed pages that no fetch has brought in yet, with the chart rows waiting for each."""

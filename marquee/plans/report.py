@@ -19,13 +19,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import run_date_parts
 from marquee.operators.facts import (TITLE_KEY, anchor_date, daily_title_facts, distinct_facts,
-                                     latest_dimension_rows, latest_rank_change_column,
+                                     join_side, latest_dimension_rows, latest_rank_change_column,
                                      with_amount, with_previous_observation)
+from marquee.plans.workspace import cut_lineage
 from marquee.sources.tables import FACT_COLUMNS, REPORT_SCHEMA, ensure_table
 
 REPORT_COLUMNS = [f.name for f in REPORT_SCHEMA.fields]
@@ -99,11 +100,71 @@ def write_report(spark: SparkSession, report: DataFrame, execution_date: str | _
     return name
 
 
+def on_run_date(execution_date: str | _dt.date) -> Column:
+    """Whether a report row is in the partition of one run date."""
+    parts = run_date_parts(execution_date)
+    return (F.col("year") == parts["year"]) & (F.col("month") == parts["month"]) & (F.col("day") == parts["day"])
+
+
 def read_report_partition(spark: SparkSession, table_name: str, execution_date: str | _dt.date) -> DataFrame:
     """The rows of one run date, read back from the report table."""
-    parts = run_date_parts(execution_date)
-    return spark.table(table_name).where(
-        (F.col("year") == parts["year"]) & (F.col("month") == parts["month"]) & (F.col("day") == parts["day"]))
+    return spark.table(table_name).where(on_run_date(execution_date))
+
+
+def _anchors(facts: DataFrame, movies_lake: DataFrame, run_dates: list[_dt.date]) -> list[tuple[_dt.date, _dt.date]]:
+    """Each run date with its anchor: the latest chart date up to it of a title that had a dimension row by then."""
+    titled = (movies_lake.where(F.col("movie_id").isNotNull()).groupBy(F.col("movie_id").alias("id"))
+              .agg(F.min("crawled_date").alias("titled_from")))
+    dates = facts.select("id", "crawled_date").distinct().join(titled, "id")
+    known = (dates.groupBy(F.greatest("crawled_date", "titled_from").alias("known_from"))
+             .agg(F.max("crawled_date").alias("latest")).where("known_from IS NOT NULL").collect())  # a row a day
+    found = [(date, max((row["latest"] for row in known if row["known_from"] <= date), default=None)) for date in run_dates]
+    return [(date, anchor) for date, anchor in found if anchor]
+
+
+def build_history(revenue_lake: DataFrame, movies_lake: DataFrame, run_dates: list[_dt.date],
+                  lookback_days: int = 7) -> DataFrame:
+    """The report rows of many run dates, each as the lakes stood on its date, in one pass over the lakes.
+
+    A title's total on a run date is its running total at its last chart day before, so totals are read
+    off where they change; the same day gives the window's gross and the rank change.  Nothing is
+    computed once for each run date but the rows of its report.
+    """
+    latest = max(run_dates, default=None)
+    facts = revenue_lake.select(*FACT_COLUMNS).where(F.col("crawled_date") <= F.lit(latest))
+    versions = movies_lake.where(F.col("crawled_date") <= F.lit(latest))
+    anchors = _anchors(facts, versions, run_dates)
+    runs = F.array(*[F.struct(F.lit(date).alias("date"), F.lit(anchor).alias("anchor")) for date, anchor in anchors])
+    if not anchors:
+        runs = runs.cast("array<struct<date:date,anchor:date>>")
+
+    def during(first: str, after: str, also=lambda run: F.lit(True)):
+        """The run dates from ``first`` on and before ``after``."""
+        return F.explode(F.filter(runs, lambda run: (run["date"] >= F.col(first)) & also(run)
+                                  & (F.col(after).isNull() | (run["date"] < F.col(after)))))
+
+    title = Window.partitionBy(*TITLE_KEY).orderBy("crawled_date")
+    recent = Window.partitionBy(*TITLE_KEY).orderBy(F.unix_date("crawled_date")).rangeBetween(-lookback_days, 0)
+    daily = (with_previous_observation(daily_title_facts(with_amount(distinct_facts(facts))))
+             .withColumn("total_revenue", F.sum("amount").over(title))
+             .withColumn("recent", F.collect_list(F.when(F.col("amount").isNotNull(), F.struct("crawled_date", "amount"))).over(recent))
+             .withColumn("next_date", F.lead("crawled_date").over(title)))
+    in_window = lambda date, run: date >= F.date_sub(run["anchor"], lookback_days)
+    reported = daily.select("*", during("crawled_date", "next_date", lambda run: in_window(F.col("crawled_date"), run)).alias("run"))
+    week = F.aggregate(F.filter("recent", lambda day: in_window(day["crawled_date"], F.col("run"))), F.lit(None).cast("long"),
+                       lambda total, day: F.coalesce(total, F.lit(0).cast("long")) + day["amount"])
+    change = F.coalesce(F.col("previous_rank") - F.col("rank"), F.lit(0)).cast("int")
+    rows = reported.select(*TITLE_KEY, "total_revenue", week.alias("week_revenue"), change.alias("rank_change"),
+                           F.col("run.date").alias("run_date"))
+
+    version = Window.partitionBy("id").orderBy("crawled_date")
+    named = (versions.where(F.col("movie_id").isNotNull()).groupBy(F.col("movie_id").alias("id"), "crawled_date")
+             .agg(F.min(F.struct(F.col("title").isNull(), "title")).alias("first"))
+             .select("id", "crawled_date", "first.title", F.lead("crawled_date").over(version).alias("next_date")))
+    titles = named.select("id", "title", during("crawled_date", "next_date").alias("run")).select(
+        "id", F.col("run.date").alias("run_date"), "title")
+    parts = {name: F.date_format("run_date", form) for name, form in (("year", "yyyy"), ("month", "MM"), ("day", "dd"))}
+    return rows.join(join_side(titles), ["id", "run_date"]).withColumns(parts).select(*REPORT_COLUMNS)
 
 
 def publish_history(spark: SparkSession, revenue_lake: DataFrame, movies_lake: DataFrame,
@@ -114,12 +175,42 @@ def publish_history(spark: SparkSession, revenue_lake: DataFrame, movies_lake: D
     Rows dated after a run date never influence its report.  Each date has a partition of its own,
     so dates may be published in any order, or again.
     """
+    rows = cut_lineage(build_history(revenue_lake, movies_lake, run_dates), partition_by=["year", "month", "day"])
+    for date in run_dates:
+        write_report(spark, rows.where(on_run_date(date)), date, database, table, database_location)
+    return ensure_report_table(spark, database, table, database_location)
+
+
+def restate_history(spark: SparkSession, revenue_lake: DataFrame, movies_lake: DataFrame, run_dates: list[_dt.date],
+                    database: str, table: str = "movies", database_location: str | None = None) -> DataFrame:
+    """Bring published reports up to date with a lake that has got late rows; return every restated figure.
+
+    Only the partitions of run dates whose figures differ are written.  The rows returned have ``change``:
+    whether the new report alone lists a market and title ('added'), the old one alone ('removed'), or both.
+    """
     name = ensure_report_table(spark, database, table, database_location)
+    place = ["year", "month", "day", *TITLE_KEY]
+    values = {"total": "total_revenue", "week": "week_revenue", "rank_change": "rank_change"}
+
+    def side(report: DataFrame, when: str) -> DataFrame:
+        return report.select(*place, F.lit(True).alias(when), *[F.col(c).alias(f"{v}_{when}") for v, c in values.items()])
+
+    new = cut_lineage(build_history(revenue_lake, movies_lake, run_dates), partition_by=["year", "month", "day"])
+    dates = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
+    old = spark.table(name).where(dates.isin(run_dates))
+    same = F.lit(True)
+    for value in values:
+        same = same & F.col(f"{value}_before").eqNullSafe(F.col(f"{value}_after"))
+    change = (F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed")
+              .when(~same, "changed").alias("change"))
+    moved = [F.col(f"{value}_{when}") for value in values for when in ("before", "after")]
+    changes = cut_lineage(side(old, "before").join(side(new, "after"), place, "full_outer")
+                          .select(*place, change, *moved).where(F.col("change").isNotNull()))
+    restated = {tuple(row) for row in changes.select("year", "month", "day").distinct().collect()}
     for date in run_dates:
-        stored = F.col("crawled_date") <= F.lit(date)
-        rows = build_report(revenue_lake.where(stored), movies_lake.where(stored), date)
-        write_report(spark, rows, date, database, table, database_location)
-    return name
+        if (f"{date:%Y}", f"{date:%m}", f"{date:%d}") in restated:
+            write_report(spark, new.where(on_run_date(date)), date, database, table, database_location)
+    return changes
 
 
 def report_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:

@@ -46,12 +46,13 @@ def run_suffix(folder: str) -> str:
     return re.sub(r"[^0-9A-Za-z_]", "_", folder.rsplit("/", 1)[-1])
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
     """Materialize ``df`` once as a Parquet table under the shared checkpoint
     folder and return it read back: a short plan whose files survive executor
-    loss, unlike a local checkpoint.  (An RDD checkpoint of an unpersisted
+    loss, unlike a local checkpoint.  ``partition_by`` gives rows with equal values there a folder
+    of their own.  (An RDD checkpoint of an unpersisted
     DataFrame would compute it twice.)"""
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/marquee-materialized/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(path)

@@ -53,10 +53,29 @@ def read_table(spark: SparkSession, url: str, table: str, properties: dict[str,
     return reader.load()
 
 
+def date_bounds(spark: SparkSession, url: str, table: str, date_column: str, mark: _dt.date | None = None,
+                properties: dict[str, str] | None = None) -> tuple[_dt.date, _dt.date] | None:
+    """The first and last date after ``mark``, answered by the database; None when there are no such rows."""
+    reader = spark.read.format("jdbc").option("url", url).option("query", bounds_query(table, date_column, mark))
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    first, last = reader.load().first()
+    return None if first is None else (first, last)
+
+
+def bounds_query(table: str, date_column: str, mark: _dt.date | None = None) -> str:
+    column = checked_table_name(date_column)
+    after = f" WHERE {column} > DATE '{mark.isoformat()}'" if mark else ""
+    return f"SELECT MIN({column}) AS first_date, MAX({column}) AS last_date FROM {checked_table_name(table)}{after}"
+
+
 def read_after(spark: SparkSession, url: str, table: str, date_column: str, mark: _dt.date | None,
                properties: dict[str, str] | None = None, bounds: tuple[_dt.date, _dt.date] | None = None,
                num_partitions: int = 1) -> DataFrame:
-    """Rows strictly after ``mark`` (all rows when None), filtered in the database."""
+    """Rows strictly after ``mark`` (all rows when None), filtered in the database.  To read them in several
+    ranges without ``bounds``, the database is asked for the dates that are new."""
+    if num_partitions > 1 and bounds is None:
+        bounds = date_bounds(spark, url, table, date_column, mark, properties)
     df = read_table(spark, url, table, properties, date_column, bounds, num_partitions)
     return df if mark is None else df.where(F.col(date_column) > F.lit(mark))
 

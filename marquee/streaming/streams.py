@@ -5,8 +5,8 @@
 * :func:`weekly_revenue_stream` and :func:`rank_change_stream` keep per-title
   results current while facts arrive in any order; results go to a
   per-batch upsert sink (:mod:`marquee.streaming.sinks`).
-* :func:`fact_payload_stream` stores fact payloads as they arrive, and
-  :func:`arrived_facts` reads the facts they add to the keyed fact table.
+* :func:`fact_payload_stream` loads fact payloads into the keyed fact table as they arrive;
+  :func:`publish_fact_table` shows the table with everything loaded so far.
 * :func:`dimension_payload_stream` upserts dimension payloads in arrival order
   with a streaming ``min_by``/``max_by`` aggregate per movie.
 
@@ -28,10 +28,12 @@ from marquee.functions.columns import date_partition_columns, iso_date, week_sta
 from marquee.functions.shipping import ship_with_tasks
 from marquee.operators import loads, payloads
 from marquee.operators.audits import is_late_payload
-from marquee.operators.facts import TITLE_KEY, with_amount
-from marquee.sources.tables import DIMENSION_COLUMNS, FACT_COLUMNS, PARTITION_COLUMNS
-from marquee.streaming.sinks import latest_per_key, write_batch
+from marquee.operators.facts import FACT_KEY, TITLE_KEY, with_amount
+from marquee.plans.workspace import cut_lineage
+from marquee.sources.tables import DIMENSION_COLUMNS, FACT_COLUMNS, FACT_SCHEMA, PARTITION_COLUMNS
+from marquee.streaming.sinks import keyed_batches, latest_per_key, write_batch
 
+WEEKLY_KEY = ["market", "id", "week_start"]
 WEEKLY_SCHEMA = T.StructType([
     T.StructField("market", T.StringType()), T.StructField("id", T.StringType()),
     T.StructField("week_start", T.DateType()), T.StructField("week_gross", T.LongType()),
@@ -41,6 +43,7 @@ RANK_CHANGE_SCHEMA = T.StructType([
     T.StructField("market", T.StringType()), T.StructField("id", T.StringType()),
     T.StructField("last_date", T.DateType()), T.StructField("rank_change", T.IntegerType()),
 ])
+ADDITION_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField("logical_date", T.DateType())])
 DIMENSION_CHANGE_SCHEMA = T.StructType([
     T.StructField("movie_id", T.StringType()), T.StructField("title", T.StringType()),
     T.StructField("url", T.StringType()), T.StructField("director", T.StringType()),
@@ -64,12 +67,12 @@ def weekly_revenue_stream(facts: DataFrame, changes_path: str, checkpoint: str):
               .groupBy("market", "id", "week_start")
               .agg(F.sum("amount").alias("week_gross"), F.count(F.lit(1)).alias("days")))
     return (weekly.writeStream.outputMode("update")
-            .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, changes_path))
+            .foreachBatch(keyed_batches(changes_path, WEEKLY_SCHEMA, WEEKLY_KEY))
             .option("checkpointLocation", checkpoint))
 
 
 def weekly_revenue(spark: SparkSession, changes_path: str) -> DataFrame:
-    return latest_per_key(spark, changes_path, WEEKLY_SCHEMA, ["market", "id", "week_start"])
+    return latest_per_key(spark, changes_path, WEEKLY_SCHEMA, WEEKLY_KEY)
 
 
 _TOP_TWO_STATE = T.StructType([
@@ -123,7 +126,7 @@ def rank_change_stream(facts: DataFrame, changes_path: str, checkpoint: str):
         _top_two_dates, _TOP_TWO_OUT, _TOP_TWO_STATE, "update", GroupStateTimeout.NoTimeout)
     out = changes.select(*TITLE_KEY, F.date_from_unix_date("last_day").alias("last_date"), "rank_change")
     return (out.writeStream.outputMode("update")
-            .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, changes_path))
+            .foreachBatch(keyed_batches(changes_path, RANK_CHANGE_SCHEMA, TITLE_KEY))
             .option("checkpointLocation", checkpoint))
 
 
@@ -161,26 +164,59 @@ def rejected_payload_stream(payload_stream: DataFrame, task_id: str, fields: lis
             .option("path", quarantine_path).option("checkpointLocation", checkpoint))
 
 
-def fact_payload_stream(payload_stream: DataFrame, arrivals_path: str, checkpoint: str):
-    """Stream writer storing every on-time fact payload, decoded, as it arrives.
+def fact_payload_stream(payload_stream: DataFrame, facts_path: str, work_path: str, checkpoint: str):
+    """Stream writer loading every on-time fact payload into the table at ``facts_path`` as it arrives.
 
-    Nothing waits for later tries, and nothing is dropped for arriving out of
-    order: :func:`arrived_facts` decides which try counts when facts are read.
+    A later try replaces an earlier one, and all tries of a hand-over share its ``logical_date``.
+    So each micro-batch stores its payloads and works out anew what the days it touches add to
+    the table: of each hand-over the best try counts, and keys stored before are skipped.  The result is a
+    new version of those days.  A replayed batch writes its version again, which adds only copies.
+    :func:`loaded_facts` reads the latest version of each day.
     """
-    on_time = payload_stream.where((F.col("task_id") == payloads.FACT_TASK) & ~is_late_payload())
-    rows = payloads.decoded(on_time, payloads.FACT_RECORD_FIELDS).select(
-        *payloads.PAYLOAD_GROUP, "payload_id", "try_number", "pushed_at", "records")
-    return (rows.writeStream.format("parquet").outputMode("append")
-            .option("path", arrivals_path).option("checkpointLocation", checkpoint))
-
-
-def arrived_facts(spark: SparkSession, facts: DataFrame, arrivals_path: str) -> DataFrame:
-    """The rows that the payloads stored so far add to ``facts``, as one batch load of them
-    would: of each hand-over group the best try counts, of each key the lowest rank,
-    and keys already in ``facts`` are skipped."""
-    best = payloads.final_tries(spark.read.parquet(arrivals_path), payloads.FACT_TASK)
-    good, _ = payloads.typed_fact_records(payloads.listed_records(best, payloads.FACT_RECORD_FIELDS))
-    return loads.fact_append_unique(facts, good.select(*FACT_COLUMNS))
+    rows = payloads.decoded(payload_stream.where((F.col("task_id") == payloads.FACT_TASK) & ~is_late_payload()),
+                            payloads.FACT_RECORD_FIELDS)
+    rows = rows.select(*payloads.PAYLOAD_GROUP, "payload_id", "try_number", "pushed_at", "records")
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = cut_lineage(batch)
+        days = [row[0] for row in batch.select("logical_date").distinct().collect()]
+        if not days:
+            return
+        batch.write.mode("append").partitionBy("logical_date").parquet(f"{work_path}/arrivals")
+        arrived = spark.read.schema(batch.schema).parquet(f"{work_path}/arrivals").where(F.col("logical_date").isin(days))
+        best = payloads.final_tries(arrived.dropDuplicates(["payload_id"]), payloads.FACT_TASK)
+        good, _ = payloads.typed_fact_records(payloads.listed_records(best, payloads.FACT_RECORD_FIELDS))
+        known = loads.stored_keys_among(spark.read.schema(FACT_SCHEMA).parquet(facts_path), good, FACT_KEY)
+        added = good.join(known, FACT_KEY, "left_anti").join(best.select("payload_id", "logical_date"), "payload_id")
+        # A row without a fact marks the version of a day that adds none.
+        marks = spark.createDataFrame([(None, None, None, None, None, day) for day in days], ADDITION_SCHEMA)
+        write_batch(added.select(*ADDITION_SCHEMA.names).unionByName(marks), batch_id, f"{work_path}/additions")
+
+    return rows.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+
+
+_LOADED = """
+SELECT v.rank, v.revenue, crawled_date, id, market FROM (
+  SELECT crawled_date, id, market,
+         min_by(struct(rank, revenue), struct(rank IS NULL, rank, revenue IS NULL, revenue)) AS v
+  FROM parquet.`{work}/additions`
+  JOIN (SELECT logical_date, max(batch_id) AS batch_id FROM parquet.`{work}/additions` GROUP BY logical_date)
+    USING (logical_date, batch_id)
+  WHERE id IS NOT NULL GROUP BY crawled_date, id, market)"""
+
+
+def loaded_facts(spark: SparkSession, work_path: str) -> DataFrame:
+    """The rows that the payloads so far add to the fact table, as one batch load of them would."""
+    return spark.sql(_LOADED.format(work=work_path))
+
+
+def publish_fact_table(spark: SparkSession, name: str, facts_path: str, work_path: str) -> str:
+    """Make view ``name`` show the fact table with everything the stream has loaded, and return the name.
+    Every query of the view sees the batches finished by then."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(FACT_COLUMNS)} FROM parquet.`{facts_path}` "
+              f"UNION ALL {_LOADED.format(work=work_path)}")
+    return name
 
 
 def dimension_payload_stream(payload_stream: DataFrame, changes_path: str, checkpoint: str):
@@ -199,7 +235,7 @@ def dimension_payload_stream(payload_stream: DataFrame, changes_path: str, check
         F.max_by("crawled_date", order).alias("last_date"))
     out = agg.select("movie_id", "first.title", "first.url", "first.director", "last_date")
     return (out.writeStream.outputMode("update")
-            .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, changes_path))
+            .foreachBatch(keyed_batches(changes_path, DIMENSION_CHANGE_SCHEMA, ["movie_id"]))
             .option("checkpointLocation", checkpoint))
 
 

@@ -2,13 +2,18 @@
 
 import datetime as dt
 import os
+import uuid
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import functions as F
 
 import marquee
 from marquee.plans import jobs
-from marquee.plans.report import report_changes
+from marquee.plans.daily import report_late_facts
+from marquee.plans.ingest import read_lake, write_partitions
+from marquee.plans.report import publish_history, read_report_partition, report_changes
+from marquee.sources.tables import FACT_LAKE_SCHEMA, Tables
 
 VALUES = ["market", "id", "title", "total_revenue", "week_revenue", "rank_change"]
 
@@ -51,3 +56,33 @@ def test_a_title_listed_once_has_no_moves(spark):
     rows = {row["id"]: tuple(row)[2:] for row in report_changes(earlier, later).collect()}
     assert rows == {"1": (None, True, True, 5, 9, 4, 2, 4, 2, 0, -2, -2),
                     "2": ("Gone", True, False, 7, None, None, None, None, None, 1, None, None)}
+
+
+def test_late_facts_restate_only_the_reports_they_change(spark, small_dir, tmp_path):
+    tables = Tables(spark, small_dir)
+    dates = [dt.date(2023, 5, 13) + dt.timedelta(weeks=n) for n in range(4)]
+    late_day = dt.date(2023, 5, 22)
+    lake = tables.revenue_lake.where((F.col("crawled_date") != F.lit(late_day)) & (F.col("id") != "tt09000001"))
+    write_partitions(lake, f"{tmp_path}/lake")
+    late = tables.revenue_lake.where((F.col("crawled_date") == F.lit(late_day)) & (F.col("id") != "tt09000001"))
+    source = late.select("rank", "revenue", "crawled_date", "id", "market").distinct()
+    stored = read_lake(spark, f"{tmp_path}/lake", FACT_LAKE_SCHEMA)
+    place = {"database": f"late_{uuid.uuid4().hex}", "database_location": f"{tmp_path}/reports.db"}
+    name = publish_history(spark, stored, tables.movies_lake, dates, **place)
+    before = {tuple(row)[6:] + tuple(row)[:2]: tuple(row)[3:6] for row in spark.table(name).collect()}
+    files = {date: set(read_report_partition(spark, name, date).inputFiles()) for date in dates}
+
+    def restate():
+        return report_late_facts(spark, source, f"{tmp_path}/lake", tables.movies_lake, dates, place["database"],
+                                 database_location=place["database_location"]).collect()
+
+    changes = restate()
+    after = {tuple(row)[6:] + tuple(row)[:2]: tuple(row)[3:6] for row in spark.table(name).collect()}
+    assert changes and {tuple(row)[:5] for row in changes} == {key for key in before.keys() | after.keys()
+                                                              if before.get(key) != after.get(key)}
+    for row in changes:
+        old, new = before.get(tuple(row)[:5]), after.get(tuple(row)[:5])
+        assert row.change == ("added" if old is None else "removed" if new is None else "changed")
+        assert tuple(row)[6:] == tuple(x for pair in zip(old or (None,) * 3, new or (None,) * 3) for x in pair)
+    assert all(files[date] == set(read_report_partition(spark, name, date).inputFiles()) for date in dates if date < late_day)
+    assert restate() == []

@@ -5,9 +5,11 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import types as T
+
 from marquee.sources.tables import FACT_SCHEMA
 from marquee.streaming import streams
-from marquee.streaming.sinks import run_to_completion
+from marquee.streaming.sinks import keyed_batches, latest_per_key, run_to_completion
 
 D = dt.date
 FILES = [
@@ -86,11 +88,54 @@ def test_fact_payloads_count_whatever_order_they_arrive_in(spark):
               [(4, "d", "crawl_fact_data", "C", day, 1, noon, facts((2, "6", "tt2", "C")))]]
     work = tempfile.mkdtemp(prefix="fact-payloads-")
     stored = spark.createDataFrame([], FACT_SCHEMA)
+    stored.write.parquet(f"{work}/facts")
     for i, rows in enumerate(pushed):
         spark.createDataFrame(rows, CRAWL_PAYLOADS_SCHEMA).coalesce(1).write.parquet(f"{work}/inbox/f{i}")
         source = spark.readStream.schema(CRAWL_PAYLOADS_SCHEMA).parquet(f"{work}/inbox/*/*.parquet")
-        run_to_completion(streams.fact_payload_stream(source, f"{work}/arrivals", f"{work}/checkpoint"))
-        got = {tuple(r) for r in streams.arrived_facts(spark, stored, f"{work}/arrivals").collect()}
+        run_to_completion(streams.fact_payload_stream(source, f"{work}/facts", f"{work}/loaded", f"{work}/checkpoint"))
+        got = {tuple(r) for r in streams.loaded_facts(spark, f"{work}/loaded").collect()}
         batch, _ = plan_fact_load(stored, spark.read.parquet(f"{work}/inbox/*"))
         assert got == {tuple(r) for r in batch.collect()}
     assert got == {(1, "900", day, "tt1", "A"), (2, "6", day, "tt2", "C")}
+
+
+def test_facts_are_in_the_table_after_each_batch(spark, tmp_path):
+    """Made-up hand-overs: a second try replaces the first, a stored key is skipped, a day may end up adding nothing."""
+    from marquee.sources.tables import CRAWL_PAYLOADS_SCHEMA
+
+    def push(number, market, day, attempt, *records):
+        listed = [{"rank": str(rank), "revenue": gross, "crawled_date": f"2023-06-{day}", "id": title, "market": market}
+                  for rank, gross, title in records]
+        row = (number, "d", "crawl_fact_data", market, D(2023, 6, day), attempt, dt.datetime(2023, 6, day + 1, number), str(listed))
+        spark.createDataFrame([row], CRAWL_PAYLOADS_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/inbox/{number}")
+
+    def run():
+        source = spark.readStream.schema(CRAWL_PAYLOADS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/inbox/*/*.parquet")
+        run_to_completion(streams.fact_payload_stream(source, f"{tmp_path}/facts", f"{tmp_path}/work", f"{tmp_path}/checkpoint"))
+        name = streams.publish_fact_table(spark, "streamed_facts", f"{tmp_path}/facts", f"{tmp_path}/work")
+        found = sorted((r.crawled_date.day, r.market, r.id, r.rank, r.revenue) for r in spark.table(name).collect())
+        spark.sql("DROP VIEW streamed_facts")
+        return found
+
+    spark.createDataFrame([(1, "9", D(2023, 6, 11), "tt1", "A")], FACT_SCHEMA).write.parquet(f"{tmp_path}/facts")
+    push(1, "A", 11, 1, (1, "8", "tt1"), (2, "7", "tt2"))
+    push(2, "B", 11, 1, (1, "5", "tt1"))
+    stored = (11, "A", "tt1", 1, "9")
+    assert run() == [stored, (11, "A", "tt2", 2, "7"), (11, "B", "tt1", 1, "5")]
+    push(3, "B", 11, 2)
+    push(4, "A", 12, 1, (3, "4", "tt3"), (2, "3", "tt3"))
+    push(5, "A", 11, 2, (2, "6", "tt2"))
+    assert run() == [stored, (11, "A", "tt2", 2, "6"), (12, "A", "tt3", 2, "3")]
+
+
+def test_merged_batches_are_not_read_again(spark, tmp_path):
+    path, schema = str(tmp_path), T.StructType.fromDDL("id string, n int")
+    write = keyed_batches(path, schema, ["id"], merge_every=2)
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4), ("c", None)], [("a", 5)]]):
+        write(spark.createDataFrame(rows, schema), batch_id)
+    write(spark.createDataFrame([("a", 5)], schema), 4)  # replayed after a failure
+    state = latest_per_key(spark, path, schema, ["id"])
+    assert sorted(map(tuple, state.collect())) == [("a", 5), ("b", 4), ("c", None)]
+    read = {part for file in state.inputFiles() for part in file.split("/") if part.startswith(("batch_id=", "_merged"))}
+    assert "_merged" in read
+    assert state.where("id = 'b'").count() == 1 and spark.read.parquet(f"{path}/_snapshots").count() == 2
