@@ -8,6 +8,27 @@ from pyspark.sql import functions as F
 from marquee.plans.workspace import cut_lineage
 
 
+def follow_parents(parents: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the root above each node, of a forest given as each node's parent (``component``).
+    Every step doubles the distance looked ahead."""
+    found = cut_lineage(parents)
+    while True:
+        above = found.select(F.col("node").alias("component"), F.col("component").alias("next"))
+        moved = cut_lineage(found.join(above, "component", "left"))
+        if moved.where("next IS NOT NULL").isEmpty():
+            return found
+        found = moved.select("node", F.coalesce("next", "component").alias("component"))
+
+
+def merge_components(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, component) after joining the components that ``links`` (a, b) connect."""
+    links = cut_lineage(links.distinct())
+    if links.isEmpty():
+        return groups
+    joined = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("to"))
+    return cut_lineage(groups.join(joined, "component", "left").select("node", F.coalesce("to", "component").alias("component")))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node of ``edges`` (long columns ``a``, ``b``).
 
