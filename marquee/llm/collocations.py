@@ -172,7 +172,10 @@ def merged_stripes(docs: DataFrame, *, lang_col: str = "lang", text_col: str = "
                          F.coalesce(text_col, F.lit("")).alias("text"))
 
     def merge(table: np.ndarray | None) -> DataFrame:
-        return cut_lineage(source.mapInArrow(_stripes(table), _STRIPES).groupBy("lang", "prefix", "next")
+        # Tasks have counted their chunks already.  Most counters are rare, so combining them once more
+        # before the shuffle would only fill memory.
+        counter = ["lang", "prefix", "next"]
+        return cut_lineage(source.mapInArrow(_stripes(table), _STRIPES).repartition(*counter).groupBy(*counter)
                            .agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
 
     short = merge(None)
