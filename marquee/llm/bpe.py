@@ -4,11 +4,15 @@ The distinct words of many texts are encoded together.  Their symbols lie in one
 array.  Each round looks up all neighbouring pairs by binary search in the sorted
 merge table, and merges each word's lowest-ranked pair wherever the word has it.
 Words without a pair to merge leave the array.
+
+A very long word would need thousands of such rounds.  Its pairs are filed by rank instead, and
+each round looks up only the pairs that the last merge changed.
 """
 
 from __future__ import annotations
 
 import hashlib
+import heapq
 import json
 from collections.abc import Iterator
 from itertools import chain
@@ -27,6 +31,9 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 #: Words a worker remembers; beyond it, it starts anew.
 REMEMBERED_WORDS = 400_000
 
+#: Bytes from which on a word is encoded by itself.
+LONG_WORD = 2_000
+
 _NO_RANK = np.int64(1 << 40)
 
 
@@ -61,9 +68,55 @@ class BytePairCodec:
         self.split = regex.compile(SPLIT_PATTERN)
         self.known: dict[str, tuple[int, ...]] = {}
 
+    def encode_long_word(self, word: bytes) -> tuple[int, ...]:
+        """The ids of one word, in time that hardly grows with the number of rounds."""
+        symbols = self.byte_ids[np.frombuffer(word, np.uint8)]
+        size = len(symbols)
+        after, before = np.arange(1, size + 1), np.arange(-1, size - 1)
+        kept = np.ones(size, bool)
+        filed: dict[int, list[np.ndarray]] = {}
+        ranks: list[tuple[int, int]] = []
+
+        def file(places: np.ndarray) -> None:
+            places = places[after[places] < size]
+            pairs = (symbols[places] << 32) + symbols[after[places]]
+            at = np.minimum(np.searchsorted(self.keys, pairs), len(self.keys) - 1)
+            hit = self.keys[at] == pairs
+            places, at = places[hit], at[hit]
+            order = np.argsort(at, kind="stable")
+            places, at = places[order], at[order]
+            begin = np.flatnonzero(np.diff(at, prepend=-1))
+            for merge, start, end in zip(at[begin].tolist(), begin.tolist(), [*begin[1:].tolist(), len(at)]):
+                if merge not in filed:
+                    filed[merge] = []
+                    heapq.heappush(ranks, (int(self.ranks[merge]), merge))
+                filed[merge].append(places[start:end])
+
+        file(np.arange(size))
+        while ranks:
+            _, merge = heapq.heappop(ranks)
+            places = np.unique(np.concatenate(filed.pop(merge)))
+            places = places[kept[places] & (after[places] < size)]  # earlier merges may have taken a symbol
+            places = places[(symbols[places] << 32) + symbols[after[places]] == self.keys[merge]]
+            if not len(places):
+                continue
+            # Of pairs that overlap, as in "aaa", every other one from the left is merged.
+            fresh = np.flatnonzero(np.append(True, after[places[:-1]] != places[1:]))
+            places = places[ranges(np.diff(np.append(fresh, len(places)))) % 2 == 0]
+            taken = after[places]
+            symbols[places], kept[taken], after[places] = self.merged[merge], False, after[taken]
+            inner = places[after[places] < size]
+            before[after[inner]] = inner
+            file(np.unique(np.concatenate([places, before[places][before[places] >= 0]])))
+        return tuple(symbols[kept].tolist())
+
     def encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
         """The ids of each (not empty) word."""
         encoded = [word.encode() for word in words]
+        long = {at: self.encode_long_word(word) for at, word in enumerate(encoded) if len(word) >= LONG_WORD}
+        if long:
+            short = iter(self.encode_words([word for at, word in enumerate(words) if at not in long]))
+            return [long[at] if at in long else next(short) for at in range(len(words))]
         counts = np.array([len(word) for word in encoded], np.int64)
         symbols = self.byte_ids[np.frombuffer(b"".join(encoded), np.uint8)]
         number = np.arange(len(words))
