@@ -19,8 +19,9 @@ Everything is a built-in column function, and texts are never shuffled.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.plans.workspace import cut_lineage
@@ -42,21 +43,15 @@ WORD_REPEAT = 0.065
 WORD_CHANGE = 0.15
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """All non-overlapping matches as an array of (start, end, value); positions count
-    code points.  The pieces between matches give the positions."""
+def matches(text: Column, pattern: str, kind: int, surprise: Callable[[Column], Column]) -> Column:
+    """All non-overlapping matches in text order as an array of (at, kind, gap, length, surprise).
+    ``gap`` counts the code points since the match before, so running sums give positions.
+    ``surprise`` gets the matched text; matches for which it is null do not count."""
     found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    span = "array<struct<start:int,end:int,value:string>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(span).alias("spans"))
-
-    def step(state, pair):
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["value"])
-        spans = F.concat(state["spans"], F.array(F.struct(begin.alias("start"), end.alias("end"), pair["value"])))
-        return F.struct(end.alias("at"), spans.cast(span).alias("spans"))
-
-    pairs = F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-    return F.aggregate(pairs, start, step, lambda state: state["spans"])
+    pairs = F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)), lambda v, g: F.struct(v.alias("value"), F.length(g).alias("gap")))
+    return F.transform(pairs, lambda pair, at: F.struct(
+        at.alias("at"), F.lit(kind).alias("kind"), pair["gap"].alias("gap"), F.length(pair["value"]).alias("length"),
+        surprise(pair["value"]).cast("int").alias("surprise")))
 
 
 def _tail(z: Column) -> Column:
@@ -117,24 +112,30 @@ def scan_secrets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     other kind is.  A null or empty text has no spans.  Rows are not combined, whatever their ids.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    none = F.array().cast("array<struct<at:int,kind:int,gap:int,length:int,surprise:int>>")
     has_run = text.rlike(LONG_RUN)
-    raw = {"assign": F.when(text.rlike(ASSIGN), matches(text, ASSIGN)).otherwise(none),
-           "access": F.when(text.contains("AKIA"), matches(text, ACCESS)).otherwise(none),
-           "hex": F.when(has_run, matches(text, HEX)).otherwise(none),
-           "random": F.when(has_run, matches(text, TOKEN)).otherwise(none)}
-    assigned = lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 1)) >= MIN_ASSIGNED
-    found = docs.select(F.col(id_col), *[column.alias(kind) for kind, column in raw.items()])
-    known = F.concat(*[F.transform(F.filter("assign", assigned) if kind == "assign" else F.col(kind),
-                                   lambda s: F.struct(s["start"], F.lit(at).alias("kind"), s["end"]))
-                       for at, kind in enumerate(KINDS[:3])])
-    tested = F.transform("random", lambda s: F.struct(
-        s["start"], s["end"], F.floor(F.log2(s["end"] - s["start"])).cast("int").alias("size"),
-        F.least(F.floor(randomness(s["value"]) * 10), F.lit(400)).cast("int").alias("surprise")))
-    found = cut_lineage(found.select(id_col, known.alias("known"), tested.alias("tested")))
-    least = discovery_thresholds(found.select(F.inline("tested")), false_share)
+    assigned = lambda value: F.when(F.length(F.regexp_extract(value, ASSIGN, 1)) >= MIN_ASSIGNED, 0)
+    always = lambda value: F.lit(0)
+    tested = lambda value: F.least(F.floor(randomness(value) * 10), F.lit(400))
+    hits = F.concat(F.when(text.rlike(ASSIGN), matches(text, ASSIGN, 0, assigned)).otherwise(none),
+                    F.when(text.contains("AKIA"), matches(text, ACCESS, 1, always)).otherwise(none),
+                    F.when(has_run, matches(text, HEX, 2, always)).otherwise(none),
+                    F.when(has_run, matches(text, TOKEN, 3, tested)).otherwise(none))
+    found = cut_lineage(docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), hits.alias("hits")))
+    size = F.floor(F.log2("length")).cast("int")
+    least = discovery_thresholds(found.select(F.inline("hits")).where("kind = 3").select(size.alias("size"), "surprise"), false_share)
     bars = F.create_map(*[F.lit(x) for pair in ({-1: 0} | least).items() for x in pair])
-    fresh = F.filter("tested", lambda t: (t["surprise"] >= bars[t["size"]]) & ~F.exists(
-        "known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
-    fresh = F.transform(fresh, lambda t: F.struct(t["start"], F.lit(3).alias("kind"), t["end"]))
-    return found.select(id_col, F.array_sort(F.concat("known", fresh)).alias("spans"))
+
+    # One row for each hit; rows without any keep one, so that every document stays.
+    each = found.select("id", "row", F.explode_outer("hits").alias("hit")).select("id", "row", "hit.*").repartition("row")
+    end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("row", "kind").orderBy("at")).cast("int")
+    each = each.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
+    known = (F.col("kind") < 3) & F.col("surprise").isNotNull()
+    # A token overlaps a known span that starts before it and ends within or after it, or that starts within it.
+    reached = F.max(F.when(known, F.col("end"))).over(Window.partitionBy("row").orderBy("start"))
+    following = F.min(F.when(known, F.col("start"))).over(Window.partitionBy("row").orderBy(F.desc("start")))
+    free = F.coalesce(reached <= F.col("start"), F.lit(True)) & F.coalesce(following >= F.col("end"), F.lit(True))
+    fresh = (F.col("kind") == 3) & (F.col("surprise") >= bars[size])
+    each = each.withColumn("free", free)
+    span = F.when(known | (fresh & F.col("free")), F.struct("start", "kind", "end"))
+    return each.groupBy("row", "id").agg(F.array_sort(F.collect_list(span)).alias("spans")).select(F.col("id").alias(id_col), "spans")

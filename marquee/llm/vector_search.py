@@ -6,10 +6,15 @@ blocks and the ends of others.  For the rest, vectors and queries are rotated so
 the first half of their components holds most of their length (by the singular vectors
 of a sample).  The product over that half plus the product of the remaining lengths
 bounds the score (Cauchy-Schwarz), and only pairs that can still qualify are scored.
+
+Blocks of vectors and of queries meet in a grid with about one cell for each shuffle partition.
+A vector is copied once for each column of the grid and a query once for each row, so the bytes
+shuffled grow with the number of vectors, not with its square.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +42,12 @@ def scaled_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int)
             .select(F.col(id_col).cast("long").alias("id"), vector.alias("vector")).withColumn("norm", norm))
 
 
+def _packed(matrix: np.ndarray) -> bytes:
+    """Integers in the fewest bytes each that hold them all; :func:`_unpack` tells the width by the length."""
+    largest = int(max(matrix.max(initial=0), -(matrix.min(initial=0) + 1)))
+    return matrix.astype(next(kind for kind in (np.int8, np.int16, np.int32, np.int64) if largest <= np.iinfo(kind).max)).tobytes()
+
+
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sorted rows (id, vector, norm) as blocks; shorter vectors are filled with zeros."""
     for batch in batches:
@@ -47,7 +58,7 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             matrix = np.array([row + [0] * (width - len(row)) for row in rows], np.int64).reshape(len(rows), width)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([part.column(2)[0].as_py()]), pa.array([part.column(0).to_numpy().tobytes()]),
-                 pa.array([matrix.tobytes()]), pa.array([width], pa.int32())], ["longest", "ids", "vectors", "width"])
+                 pa.array([_packed(matrix)]), pa.array([width], pa.int32())], ["longest", "ids", "vectors", "width"])
 
 
 def blocks_of(vectors: DataFrame) -> DataFrame:
@@ -59,7 +70,8 @@ def blocks_of(vectors: DataFrame) -> DataFrame:
 def _unpack(ids: bytes, vectors: bytes, width: int, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     numbers = np.frombuffer(ids, np.int64)
     matrix = np.zeros((len(numbers), dimensions), np.int64)
-    matrix[:, :width] = np.frombuffer(vectors, np.int64).reshape(len(numbers), width)
+    if len(vectors):
+        matrix[:, :width] = np.frombuffer(vectors, f"i{len(vectors) // (len(numbers) * width)}").reshape(len(numbers), width)
     return numbers, matrix
 
 
@@ -127,6 +139,13 @@ def _search(dimensions: int, rotation: np.ndarray, k: int):
     return run
 
 
+def grid_shape(blocks: int, query_blocks: int, cells: int) -> tuple[int, int]:
+    """Rows and columns of a grid of at most ``cells`` cells (and one at least) that copies the fewest blocks
+    when vectors are dealt over its rows and queries over its columns."""
+    across = min(max(round(math.sqrt(cells * query_blocks / max(blocks, 1))), 1), max(query_blocks, 1), cells)
+    return max(min(cells // across, blocks), 1), across
+
+
 def top_inner_products(vectors: DataFrame, is_query: str, *, id_col: str = "vec_id", vector_col: str = "embedding",
                        scale: int = 64, k: int = 20) -> DataFrame:
     """The ``k`` vectors with the largest inner product for every query, itself left out:
@@ -150,15 +169,18 @@ def top_inner_products(vectors: DataFrame, is_query: str, *, id_col: str = "vec_
     head = tuple(head[0]) if head else (b"", b"", dimensions)
     queries = cut_lineage(blocks_of(sound.where(is_query)).mapInArrow(
         _with_reach(head, dimensions, k),
-        "query_ids binary, queries binary, query_width int, reach binary, needed double")
-        .withColumn("block", F.monotonically_increasing_id()))
-    # Every query block meets the blocks whose lengths can reach its scores.
-    wanted = queries.select(F.collect_list(F.struct("block", "needed")).alias("wanted"))
-    met = (blocks.withColumn("wanted", wanted.scalar())
-           .withColumn("wanted", F.filter("wanted", lambda q: q["needed"] <= F.col("longest") * (1 + 1e-9)))
-           .withColumn("block", F.explode(F.transform("wanted", lambda q: q["block"])))
-           .drop("wanted"))
-    found = met.join(queries, "block").drop("block", "needed", "longest").mapInArrow(
+        "query_ids binary, queries binary, query_width int, reach binary, needed double"))
+    down, across = grid_shape(blocks.count(), queries.count(), int(sound.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Blocks too short for every query are not shuffled; the others meet the queries whose scores they can reach.
+    long_enough = F.col("needed") <= F.col("longest") * (1 + 1e-9)
+    placed = (blocks.withColumn("needed", queries.agg(F.min("needed")).scalar()).where(long_enough).drop("needed")
+              .withColumn("down", F.pmod(F.xxhash64("ids"), F.lit(down)))
+              .withColumn("across", F.explode(F.sequence(F.lit(0), F.lit(across - 1)))))
+    asked = (queries.withColumn("across", F.pmod(F.xxhash64("query_ids"), F.lit(across)).cast("int"))
+             .withColumn("down", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(down - 1).cast("long")))))
+    # Spark's size estimate does not count the copies, so the sides are merged rather than broadcast.
+    met = placed.join(asked.hint("merge"), ["down", "across"]).where(long_enough)
+    found = met.drop("down", "across", "needed", "longest").mapInArrow(
         _search(dimensions, rotation, k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
