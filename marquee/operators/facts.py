@@ -25,7 +25,7 @@ def with_amount(facts: DataFrame, revenue: str = "revenue", name: str = "amount"
     return facts.withColumn(name, parse_amount(revenue))
 
 
-def distinct_facts(lake_facts: DataFrame) -> DataFrame:
+def distinct_facts(lake_facts: DataFrame, tasks: int | None = None) -> DataFrame:
     """Drop exact repeated rows of a lake copy (a day appended more than once).
 
     De-duplication is an aggregate without functions, so each scan task combines
@@ -33,9 +33,10 @@ def distinct_facts(lake_facts: DataFrame) -> DataFrame:
     copy of a row per map task, however large a group of copies is.  The rows
     are then hash-partitioned on ``(market, id)``: every per-title reduction,
     window and aggregate that follows is keyed by a superset of that and adds
-    no further shuffle.
+    no further shuffle.  ``tasks`` fixes the number of partitions, which adaptive
+    execution otherwise chooses by their size.
     """
-    return lake_facts.dropDuplicates().repartition(*TITLE_KEY)
+    return lake_facts.dropDuplicates().repartition(*([tasks] if tasks else []), *TITLE_KEY)
 
 
 def titled_ids(dimension: DataFrame) -> DataFrame:

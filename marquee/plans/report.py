@@ -27,11 +27,15 @@ from marquee.operators.facts import (TITLE_KEY, anchor_date, daily_title_facts,
                                      join_side, latest_dimension_rows, latest_rank_change_column,
                                      with_amount, with_previous_observation)
 from marquee.plans.workspace import cut_lineage
+from marquee.session import parallelism
 from marquee.sources.tables import FACT_COLUMNS, REPORT_SCHEMA, ensure_table
 
 REPORT_COLUMNS = [f.name for f in REPORT_SCHEMA.fields]
 REPORT_VALUE_COLUMNS = REPORT_COLUMNS[:6]
 
+#: Facts that a task of the report history sorts at once.  It bounds a task's memory, however long the lake is.
+HISTORY_TASK_FACTS = 500_000
+
 
 def _per_title(revenue_lake: DataFrame, movies_lake: DataFrame, lookback_days: int) -> DataFrame:
     anchor = anchor_date(revenue_lake, movies_lake)
@@ -143,12 +147,15 @@ def build_history(revenue_lake: DataFrame, movies_lake: DataFrame, run_dates: li
         return F.explode(F.filter(runs, lambda run: (run["date"] >= F.col(first)) & also(run)
                                   & (F.col(after).isNull() | (run["date"] < F.col(after)))))
 
+    # All windows have one order, so facts are sorted once, before the lists of recent days are added.
     title = Window.partitionBy(*TITLE_KEY).orderBy("crawled_date")
-    recent = Window.partitionBy(*TITLE_KEY).orderBy(F.unix_date("crawled_date")).rangeBetween(-lookback_days, 0)
-    daily = (with_previous_observation(daily_title_facts(with_amount(distinct_facts(facts))))
+    recent = F.expr("collect_list(CASE WHEN amount IS NOT NULL THEN struct(crawled_date, amount) END) OVER (PARTITION BY "
+                    f"{', '.join(TITLE_KEY)} ORDER BY crawled_date RANGE BETWEEN {int(lookback_days)} PRECEDING AND CURRENT ROW)")
+    tasks = max(parallelism(facts.sparkSession), -(-facts.count() // HISTORY_TASK_FACTS))
+    daily = (with_previous_observation(daily_title_facts(with_amount(distinct_facts(facts, tasks))))
              .withColumn("total_revenue", F.sum("amount").over(title))
-             .withColumn("recent", F.collect_list(F.when(F.col("amount").isNotNull(), F.struct("crawled_date", "amount"))).over(recent))
-             .withColumn("next_date", F.lead("crawled_date").over(title)))
+             .withColumn("next_date", F.lead("crawled_date").over(title))
+             .withColumn("recent", recent))
     in_window = lambda date, run: date >= F.date_sub(run["anchor"], lookback_days)
     reported = daily.select("*", during("crawled_date", "next_date", lambda run: in_window(F.col("crawled_date"), run)).alias("run"))
     week = F.aggregate(F.filter("recent", lambda day: in_window(day["crawled_date"], F.col("run"))), F.lit(None).cast("long"),

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 import uuid
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 import marquee
-from marquee.plans import jobs
+from marquee.plans import jobs, report
 from marquee.plans.daily import report_late_facts
 from marquee.plans.ingest import read_lake, write_partitions
 from marquee.plans.report import publish_history, read_report_partition, report_changes
@@ -86,3 +87,13 @@ def test_late_facts_restate_only_the_reports_they_change(spark, small_dir, tmp_p
         assert tuple(row)[6:] == tuple(x for pair in zip(old or (None,) * 3, new or (None,) * 3) for x in pair)
     assert all(files[date] == set(read_report_partition(spark, name, date).inputFiles()) for date in dates if date < late_day)
     assert restate() == []
+
+
+def test_a_longer_lake_gives_more_tasks_not_larger_ones(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(report, "HISTORY_TASK_FACTS", 50)
+    t, date = Tables(spark, small_dir), dt.date(2023, 6, 3)
+    plan = report.build_history(t.revenue_lake, t.movies_lake, [date])._jdf.queryExecution()
+    facts = t.revenue_lake.where(F.col("crawled_date") <= F.lit(date)).count()
+    dealt = re.findall(r"RepartitionByExpression \[market#\d+, id#\d+\], (\d+)", plan.optimizedPlan().toString())
+    assert [int(tasks) for tasks in dealt] == [-(-facts // 50)]
+    assert len(re.findall(r"\bSort \[market#", plan.executedPlan().toString())) == 1
