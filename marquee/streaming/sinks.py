@@ -34,16 +34,29 @@ def keyed_batches(path: str, schema: T.StructType, keys: list[str], merge_every:
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, batch_id, path)
         if batch_id % merge_every == merge_every - 1:
-            merge_batches(batch.sparkSession, path, schema, keys, batch_id)
+            merge_batches(latest_per_key(batch.sparkSession, path, schema, keys), path, batch_id)
     return write
 
 
-def merge_batches(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], last: int) -> None:
-    """Store the state up to batch ``last`` as one snapshot.  It counts once it is listed, so a merge
+def reduced_batches(reduce: Callable[[DataFrame], DataFrame], path: str, schema: T.StructType,
+                    merge_every: int = 50) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that keeps what ``reduce`` leaves of each batch under ``path``.
+
+    ``reduce`` must give the same for reduced batches together as for all their rows (like a maximum).
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(reduce(batch), batch_id, path)
+        if batch_id % merge_every == merge_every - 1:
+            merge_batches(reduce(stored_batches(batch.sparkSession, path, schema)), path, batch_id)
+    return write
+
+
+def merge_batches(state: DataFrame, path: str, last: int) -> None:
+    """Store the ``state`` up to batch ``last`` as one snapshot.  It counts once it is listed, so a merge
     that was stopped leaves no trace in the results."""
     snapshot = f"{path}/_merged/{uuid.uuid4().hex}"
-    latest_per_key(spark, path, schema, keys).withColumn("batch_id", F.lit(last).cast("long")).write.parquet(snapshot)
-    spark.createDataFrame([(last, snapshot)], _SNAPSHOTS).coalesce(1).write.mode("append").parquet(f"{path}/_snapshots")
+    state.withColumn("batch_id", F.lit(last).cast("long")).write.parquet(snapshot)
+    state.sparkSession.createDataFrame([(last, snapshot)], _SNAPSHOTS).coalesce(1).write.mode("append").parquet(f"{path}/_snapshots")
 
 
 def _newest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
@@ -53,19 +66,24 @@ def _newest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
         return None
 
 
-def latest_per_key(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """Each key's row from the latest batch written under ``path`` (empty when none)."""
+def stored_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The newest snapshot under ``path`` and all rows of later batches, with their ``batch_id`` (empty when none)."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     try:
         changes = spark.read.schema(full).parquet(path)
         changes.schema
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], full)
     merged = _newest_snapshot(spark, path)
     if merged:
         changes = changes.where(F.col("batch_id") > merged[0]).unionByName(spark.read.schema(full).parquet(merged[1]))
+    return changes
+
+
+def latest_per_key(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Each key's row from the latest batch written under ``path`` (empty when none)."""
     values = [c for c in schema.names if c not in keys]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+    latest = stored_batches(spark, path, schema).groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(*schema.names)
 
 

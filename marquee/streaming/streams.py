@@ -16,22 +16,17 @@ they are dropped from the loads and written to a quarantine stream.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from marquee.functions.columns import date_partition_columns, iso_date, week_start
-from marquee.functions.shipping import ship_with_tasks
 from marquee.operators import loads, payloads
 from marquee.operators.audits import is_late_payload
 from marquee.operators.facts import FACT_KEY, TITLE_KEY, with_amount
 from marquee.plans.workspace import cut_lineage
 from marquee.sources.tables import DIMENSION_COLUMNS, FACT_COLUMNS, FACT_SCHEMA, PARTITION_COLUMNS
-from marquee.streaming.sinks import keyed_batches, latest_per_key, write_batch
+from marquee.streaming.sinks import keyed_batches, latest_per_key, reduced_batches, stored_batches, write_batch
 
 WEEKLY_KEY = ["market", "id", "week_start"]
 WEEKLY_SCHEMA = T.StructType([
@@ -39,9 +34,9 @@ WEEKLY_SCHEMA = T.StructType([
     T.StructField("week_start", T.DateType()), T.StructField("week_gross", T.LongType()),
     T.StructField("days", T.LongType()),
 ])
-RANK_CHANGE_SCHEMA = T.StructType([
+LATEST_DAYS_SCHEMA = T.StructType([
     T.StructField("market", T.StringType()), T.StructField("id", T.StringType()),
-    T.StructField("last_date", T.DateType()), T.StructField("rank_change", T.IntegerType()),
+    T.StructField("crawled_date", T.DateType()), T.StructField("rank", T.IntegerType()),
 ])
 ADDITION_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField("logical_date", T.DateType())])
 DIMENSION_CHANGE_SCHEMA = T.StructType([
@@ -75,63 +70,34 @@ def weekly_revenue(spark: SparkSession, changes_path: str) -> DataFrame:
     return latest_per_key(spark, changes_path, WEEKLY_SCHEMA, WEEKLY_KEY)
 
 
-_TOP_TWO_STATE = T.StructType([
-    T.StructField("d1", T.IntegerType()), T.StructField("r1", T.IntegerType()),
-    T.StructField("d2", T.IntegerType()), T.StructField("r2", T.IntegerType()),
-])
-_TOP_TWO_OUT = T.StructType([
-    T.StructField("market", T.StringType()), T.StructField("id", T.StringType()),
-    T.StructField("last_day", T.IntegerType()), T.StructField("rank_change", T.IntegerType()),
-])
+def latest_two_days(facts: DataFrame) -> DataFrame:
+    """The two latest chart days of every market and title, with the best rank of each.
 
-
-def _none(v):
-    return None if v is None or pd.isna(v) else int(v)
-
-
-def _top_two_dates(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep the two latest chart dates of one title (and the best rank of each)."""
-    days: dict[int, int | None] = {}
-    if state.exists:
-        d1, r1, d2, r2 = state.get
-        for d, r in ((d1, r1), (d2, r2)):
-            if d is not None:
-                days[d] = r
-    for pdf in batches:
-        for d, r in zip(pdf["day"], pdf["rank"]):
-            d, r = int(d), _none(r)
-            if d in days:
-                old = days[d]
-                days[d] = r if old is None else (old if r is None else min(old, r))
-            else:
-                days[d] = r
-            if len(days) > 2:
-                del days[min(days)]
-    ordered = sorted(days.items(), reverse=True)
-    (d1, r1), (d2, r2) = ordered[0], (ordered[1] if len(ordered) > 1 else (None, None))
-    state.update((d1, r1, d2, r2))
-    change = (r2 - r1) if (d2 is not None and r1 is not None and r2 is not None) else 0
-    yield pd.DataFrame({"market": [key[0]], "id": [key[1]], "last_day": [d1], "rank_change": [change]})
+    Of results joined together this gives the result of all their facts, in any order and however often they repeat.
+    """
+    days = facts.groupBy(*TITLE_KEY, "crawled_date").agg(F.min("rank").alias("rank"))
+    newest = F.row_number().over(Window.partitionBy(*TITLE_KEY).orderBy(F.desc("crawled_date")))
+    return days.withColumn("newest", newest).where("newest <= 2").select(*LATEST_DAYS_SCHEMA.names)
 
 
 def rank_change_stream(facts: DataFrame, changes_path: str, checkpoint: str):
     """Stream writer keeping each market and title's latest rank change current.
 
-    The state per title is its two latest chart dates, so the result depends on
-    dates only, never on arrival order, and the state stays two rows wide.
+    Every micro-batch adds the two latest chart days of the titles it touches; :func:`rank_changes` reads
+    the result off these rows, so it depends on dates only, never on arrival order.
     """
-    ship_with_tasks()
-    rows = facts.select(*TITLE_KEY, F.unix_date("crawled_date").alias("day"), "rank")
-    changes = rows.groupBy(*TITLE_KEY).applyInPandasWithState(
-        _top_two_dates, _TOP_TWO_OUT, _TOP_TWO_STATE, "update", GroupStateTimeout.NoTimeout)
-    out = changes.select(*TITLE_KEY, F.date_from_unix_date("last_day").alias("last_date"), "rank_change")
-    return (out.writeStream.outputMode("update")
-            .foreachBatch(keyed_batches(changes_path, RANK_CHANGE_SCHEMA, TITLE_KEY))
+    return (facts.writeStream
+            .foreachBatch(reduced_batches(latest_two_days, changes_path, LATEST_DAYS_SCHEMA))
             .option("checkpointLocation", checkpoint))
 
 
 def rank_changes(spark: SparkSession, changes_path: str) -> DataFrame:
-    return latest_per_key(spark, changes_path, RANK_CHANGE_SCHEMA, TITLE_KEY)
+    """Every market and title's last chart day, and how many places it climbed since the one before."""
+    day = F.struct("crawled_date", "rank")
+    ends = (latest_two_days(stored_batches(spark, changes_path, LATEST_DAYS_SCHEMA)).groupBy(*TITLE_KEY)
+            .agg(F.min(day).alias("previous"), F.max(day).alias("last")))
+    return ends.select(*TITLE_KEY, F.col("last.crawled_date").alias("last_date"),
+                       F.coalesce(F.col("previous.rank") - F.col("last.rank"), F.lit(0)).alias("rank_change"))
 
 
 # ---- payloads -----------------------------------------------------------------------------

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from marquee.sources.tables import FACT_SCHEMA
 from marquee.streaming import streams
-from marquee.streaming.sinks import keyed_batches, latest_per_key, run_to_completion
+from marquee.streaming.sinks import keyed_batches, latest_per_key, reduced_batches, run_to_completion
 
 D = dt.date
 FILES = [
@@ -139,3 +139,18 @@ def test_merged_batches_are_not_read_again(spark, tmp_path):
     read = {part for file in state.inputFiles() for part in file.split("/") if part.startswith(("batch_id=", "_merged"))}
     assert "_merged" in read
     assert state.where("id = 'b'").count() == 1 and spark.read.parquet(f"{path}/_snapshots").count() == 2
+
+
+def test_rank_changes_outlast_merged_batches(spark, tmp_path):
+    """Made-up ranks of one title: days come out of order, repeat, and are merged between batches."""
+    path = str(tmp_path)
+    write = reduced_batches(streams.latest_two_days, path, streams.LATEST_DAYS_SCHEMA, merge_every=2)
+    batches = [[(9, 3), (4, 8), (2, 1)], [(7, 6)], [(7, 5), (9, None)], [(8, None), (1, 2)], [(10, 1)]]
+    changes = []
+    for batch_id, days in enumerate(batches):
+        rows = [(rank, "1", D(2023, 6, day), "tt01", "M") for day, rank in days]
+        write(spark.createDataFrame(rows, FACT_SCHEMA), batch_id)
+        changes += [(r.last_date.day, r.rank_change) for r in streams.rank_changes(spark, path).collect()]
+        assert spark.read.parquet(f"{path}/batch_id={batch_id}").count() <= 2
+    assert changes == [(9, 5), (9, 3), (9, 2), (9, 0), (10, 2)]
+    assert spark.read.parquet(f"{path}/_snapshots").count() == 2
