@@ -2,7 +2,7 @@
 
 Page bodies are parsed where they are read: each scan task hands Arrow batches
 of ``(page_id, url, html)`` to :mod:`marquee.functions.html` through
-``mapInPandas`` and gets back a few small text columns.  The body never crosses
+``mapInArrow`` and gets back a few small text columns.  The body never crosses
 a shuffle.  Pages stored in few large files can be repartitioned by the caller first.  Choosing the fetch to use for each url (latest with status 200,
 ties: largest page_id) runs on the narrow columns only and is applied to the
 extracted rows by ``page_id``.
@@ -15,8 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,31 +85,34 @@ def latest_only(extracted: DataFrame, pages: Pages, url_prefix: str) -> DataFram
     return extracted.join(chosen, "page_id", "left_semi")
 
 
-def _chart_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = [(pid, url, *row) for pid, url, body in zip(pdf["page_id"], pdf["url"], pdf["html"])
-               for row in chart_rows(body)]
-        yield pd.DataFrame(out, columns=CHART_ROW_SCHEMA.names).astype({"page_id": "int64", "position": "int32"})
+def _chart_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [chart_rows(body.as_py()) for body in batch.column(2)]
+        page = pa.array(np.repeat(np.arange(len(found)), np.array([len(rows) for rows in found], np.int64)))
+        columns = list(zip(*chain.from_iterable(found))) or [()] * 4
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(page), batch.column(1).take(page), pa.array(columns[0], pa.int32()),
+             *[pa.array(column, pa.string()) for column in columns[1:]]], CHART_ROW_SCHEMA.names)
 
 
-def _release_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        links = [release_title_link(body) for body in pdf["html"]]
-        yield pd.DataFrame({"page_id": pdf["page_id"], "url": pdf["url"], "link": links})
+def _release_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        links = [release_title_link(body.as_py()) for body in batch.column(2)]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(links, pa.string())], RELEASE_SCHEMA.names)
 
 
-def _title_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        details = [title_details(body) for body in pdf["html"]]
-        yield pd.DataFrame({"page_id": pdf["page_id"], "url": pdf["url"],
-                            "title": [d[0] for d in details], "director": [d[1] for d in details]})
+def _title_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        details = [title_details(body.as_py()) for body in batch.column(2)]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], *[pa.array([d[i] for d in details], pa.string()) for i in (0, 1)]],
+                                         TITLE_SCHEMA.names)
 
 
 def _parsed(pages: Pages, kind: str, url_prefix: str, parse, schema: T.StructType) -> DataFrame:
     """The rows of all successful pages under ``url_prefix``: kept ones, or parsed now."""
     if isinstance(pages, PageExtracts):
         return getattr(pages, kind).where(F.col("url").startswith(url_prefix))
-    return ok_pages(pages, url_prefix).mapInPandas(parse, schema)
+    return ok_pages(pages, url_prefix).mapInArrow(parse, schema)
 
 
 def page_extracts(pages: DataFrame) -> PageExtracts:
