@@ -51,6 +51,11 @@ def resolve_link(page_url: _ColumnOrName, href: _ColumnOrName) -> Column:
     return F.concat(origin_of(page_url), _col(href))
 
 
+def chart_page_link(href: _ColumnOrName) -> Column:
+    """:func:`resolve_link` for links of chart pages, which are all on one site."""
+    return F.concat(F.lit("/".join(CHART_DATE_PREFIX.split("/")[:3])), _col(href))
+
+
 def url_path_segment(url: _ColumnOrName, index: int = 4) -> Column:
     """Element ``index`` (from 0) of the url split on ``/``; NULL when too short."""
     return F.get(F.split(_col(url), "/"), index)

@@ -18,11 +18,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import (CHART_DATE_PREFIX, chart_page_date, chart_page_market, integer_text,
-                                       iso_date, resolve_link, strip_apostrophes, strip_currency_symbol,
+from marquee.functions.columns import (CHART_DATE_PREFIX, chart_page_link, chart_page_market, integer_text,
+                                       iso_date, strip_apostrophes, strip_currency_symbol,
                                        title_page_url)
 from marquee.operators import extract
 from marquee.operators.audits import OK_STATUS
@@ -32,28 +32,31 @@ from marquee.plans.workspace import cut_lineage
 from marquee.sources.tables import FACT_COLUMNS
 
 
+def dated_page_day(url: str) -> Column:
+    """The date text of a chart page that :func:`chart_pages_in_range` lets through."""
+    return F.substring(url, len(CHART_DATE_PREFIX) + 1, 10)
+
+
 def chart_pages_in_range(pages: Pages, start: str | _dt.date, end: str | _dt.date) -> Pages:
     """Stored chart pages whose url date lies in ``[start, end]``.
 
-    A url range on the ISO date (which sorts like the date) is added so that
-    Parquet row-group statistics skip pages outside the range; the exact test
-    on the parsed date follows.
+    The bounds are those of the url, which sorts like the ISO date in it, so Parquet row-group statistics
+    skip pages outside the range.  What is left to test of a url is whether it has a date at all.
     """
     first = _dt.date.fromisoformat(str(start))
     after = _dt.date.fromisoformat(str(end)) + _dt.timedelta(days=1)
-    day = iso_date(chart_page_date("url"))
     return pages.where((F.col("url") >= F.lit(f"{CHART_DATE_PREFIX}{first.isoformat()}"))
                        & (F.col("url") < F.lit(f"{CHART_DATE_PREFIX}{after.isoformat()}"))
-                       & (day >= F.lit(first)) & (day <= F.lit(after - _dt.timedelta(days=1))))
+                       & (F.substring("url", len(CHART_DATE_PREFIX) + 11, 1) == "/") & iso_date(dated_page_day("url")).isNotNull())
 
 
 def flagged_chart_rows(pages: Pages, start: str | _dt.date, end: str | _dt.date) -> DataFrame:
     """Every row of the chart pages dated ``start`` to ``end`` (both included),
     followed to its title id, with a ``reason`` that is NULL for a complete row."""
     rows = extract.chart_row_extract(chart_pages_in_range(pages, start, end), CHART_DATE_PREFIX)
-    rows = cut_lineage(rows.withColumn("crawled_date", chart_page_date("url"))
+    rows = cut_lineage(rows.withColumn("crawled_date", dated_page_day("url"))
                        .withColumn("market", chart_page_market("url"))
-                       .withColumn("link", resolve_link("url", "href")))
+                       .withColumn("link", chart_page_link("href")))
     releases = extract.release_title_id(pages).select(F.col("url").alias("link"), F.col("id"),
                                                                F.lit(True).alias("release_found"))
     linked = rows.join(releases, "link", "left")
@@ -143,7 +146,7 @@ def recrawl_queue(facts: DataFrame, pages: Pages, start: str | _dt.date, end: st
               .select(F.lit("chart").alias("kind"), F.col("chart_url").alias("url"),
                       F.lit(None).cast("bigint").alias("waiting_rows")))
     releases = cut_lineage(extract.chart_row_extract(pages).where(F.col("href").isNotNull())
-                           .select(resolve_link("url", "href").alias("url"))
+                           .select(chart_page_link("href").alias("url"))
                            .groupBy("url").agg(F.count(F.lit(1)).alias("waiting_rows")))
     titles = (extract.release_title_id(pages).where(F.col("id").isNotNull()).join(releases, "url")
               .groupBy("id").agg(F.sum("waiting_rows").alias("waiting_rows"))

@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 
+import pyarrow as pa
 import pytest
 
 from marquee.functions import html as H
@@ -100,6 +101,34 @@ def test_complete_rows_are_read_without_the_standard_parser(monkeypatch):
     assert H.chart_rows(page) == [(1, "1", "$1&", "/release/r1/"), (2, "2", "$1&", "/release/r2/")]
 
 
+def test_cells_of_plain_rows_need_no_tree(monkeypatch):
+    """Made-up rows: a cell without text, one without a link, and an escaped link."""
+    rows = [("1", "<a href='/r/?a=1&amp;b=2'>A</a>", "$1&lt;"), ("", "<b>none</b>", "")]
+    page = "<table><tr><th>Rank</th></tr>" + "".join(
+        f'<tr><td class="mojo-header-column">{rank}</td><td class="mojo-field-type-release">{release}</td>'
+        f'<td class="mojo-field-type-money">{money}</td></tr>' for rank, release, money in rows) + "</table>"
+    monkeypatch.setattr(H, "_parse_plain", None)
+    assert H.chart_rows(page) == [(1, "1", "$1<", "/r/?a=1&b=2"), (2, "", "", None)]
+
+
+def test_pages_are_parsed_in_arrow_batches():
+    """Made-up pages, one without rows; a batch without pages gives no rows."""
+    page = '<table><tr></tr><tr><td class="mojo-header-column">7</td></tr><tr></tr></table>'
+    pages = pa.record_batch([pa.array([1, 2, 3]), pa.array(["a", "b", "c"]), pa.array([page, None, page])], ["page_id", "url", "html"])
+    found = list(extract._chart_batches(iter([pages, pages.slice(0, 0)])))
+    assert [list(row.values()) for row in found[0].to_pylist()] == [
+        [1, "a", 1, "7", None, None], [1, "a", 2, None, None, None], [3, "c", 1, "7", None, None], [3, "c", 2, None, None, None]]
+    assert found[1].num_rows == 0
+
+
+def test_chart_pages_in_range_have_a_real_date(spark):
+    """Made-up urls: the days around the range, a date that does not exist, and text after the date."""
+    days = ["2023-02-26", "2023-02-27", "2023-02-28", "2023-02-29", "2023-03-01", "2023-03-02", "2023-02-28x", "2023-02-2/8"]
+    urls = spark.createDataFrame([(f"https://charts.example/date/{day}/?area=A",) for day in days], "url string")
+    kept = crawl.chart_pages_in_range(urls, "2023-02-27", "2023-03-01").select(crawl.dated_page_day("url")).collect()
+    assert sorted(row[0] for row in kept) == ["2023-02-27", "2023-02-28", "2023-03-01"]
+
+
 def test_chart_rows(spark):
     got = sorted(tuple(r) for r in extract.chart_row_extract(_pages(spark)).collect())
     assert got == [
