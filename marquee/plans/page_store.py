@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import chart_page_date, chart_page_market, resolve_link, strip_currency_symbol, url_path_segment
+from marquee.functions.columns import chart_page_link, chart_page_market, strip_currency_symbol, url_path_segment
 from marquee.operators import extract
 from marquee.operators.audits import OK_STATUS
 from marquee.plans import crawl
@@ -95,7 +95,7 @@ def fact_spans(pages: extract.PageExtracts, start: str | _dt.date, end: str | _d
 
     With ``after``, only the rows that pages fetched after that date can change.
     """
-    charts = crawl.chart_pages_in_range(pages, start, end).charts.withColumn("release", resolve_link("url", "href"))
+    charts = crawl.chart_pages_in_range(pages, start, end).charts.withColumn("release", chart_page_link("href"))
     releases = pages.releases
     if after is not None:
         new = (pages.fetches.where((F.col("status") == OK_STATUS) & (F.to_date("fetched_at") > F.lit(after)))
@@ -104,7 +104,7 @@ def fact_spans(pages: extract.PageExtracts, start: str | _dt.date, end: str | _d
         charts = charts.join(new.unionByName(linking).distinct(), "url", "left_semi")
     spans = _spans(pages.fetches)
     rows = (charts.join(spans, "page_id").where(F.col("rank").isNotNull() & F.col("revenue_cell").isNotNull())
-            .select(chart_page_market("url").alias("market"), chart_page_date("url").alias("crawled_date"), "position",
+            .select(chart_page_market("url").alias("market"), crawl.dated_page_day("url").alias("crawled_date"), "position",
                     "rank", strip_currency_symbol("revenue_cell").alias("revenue"), "release", "since", "until"))
     titles = (releases.join(spans, "page_id").withColumn("id", url_path_segment("link", 4)).where(F.col("id").isNotNull())
               .select(F.col("url").alias("release"), "id", F.col("since").alias("from"), F.col("until").alias("to")))
