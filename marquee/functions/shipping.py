@@ -1,6 +1,6 @@
 """Make this package's Python code travel with the Spark tasks that need it.
 
-Functions handed to ``mapInPandas`` or ``applyInPandasWithState`` are pickled
+Functions handed to ``mapInArrow`` are pickled
 on the driver and rebuilt in executor Python workers.  Registering the package
 for pickling by value sends the code itself rather than a module name, so
 executors need not have the package installed.
