@@ -19,6 +19,10 @@ from marquee.session import parallelism
 TITLE_KEY = ["market", "id"]
 FACT_KEY = ["crawled_date", "id", "market"]
 
+#: Spark writes rows for up to this many partitions straight to their files (by default); for more
+#: it first gathers and sorts them in memory.
+DIRECT_PARTITIONS = 200
+
 
 def with_amount(facts: DataFrame, revenue: str = "revenue", name: str = "amount") -> DataFrame:
     """Add the parsed 64-bit day gross (NULL where the text is not a number)."""
@@ -33,10 +37,24 @@ def distinct_facts(lake_facts: DataFrame, tasks: int | None = None) -> DataFrame
     copy of a row per map task, however large a group of copies is.  The rows
     are then hash-partitioned on ``(market, id)``: every per-title reduction,
     window and aggregate that follows is keyed by a superset of that and adds
-    no further shuffle.  ``tasks`` fixes the number of partitions, which adaptive
-    execution otherwise chooses by their size.
+    no further shuffle.
+
+    ``tasks`` fixes the number of partitions, which adaptive execution otherwise
+    chooses by their size, and rows are dealt out before copies are dropped.
+    """
+    if tasks is None:
+        return lake_facts.dropDuplicates().repartition(*TITLE_KEY)
+    return dealt_distinct(lake_facts, tasks).repartition(tasks, *TITLE_KEY)
+
+
+def dealt_distinct(rows: DataFrame, tasks: int) -> DataFrame:
+    """Distinct rows, where scan tasks combine nothing.
+
+    Combining there takes memory for every different row of a scan task, and
+    those grow with the files.  So rows are dealt out first, and each of up to
+    ``DIRECT_PARTITIONS`` tasks drops the copies of its share.
     """
-    return lake_facts.dropDuplicates().repartition(*([tasks] if tasks else []), *TITLE_KEY)
+    return rows.repartition(min(tasks, DIRECT_PARTITIONS), *rows.columns).dropDuplicates()
 
 
 def titled_ids(dimension: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 import marquee
+from marquee.operators.facts import distinct_facts
 from marquee.plans import jobs, report
 from marquee.plans.daily import report_late_facts
 from marquee.plans.ingest import read_lake, write_partitions
@@ -97,3 +98,13 @@ def test_a_longer_lake_gives_more_tasks_not_larger_ones(spark, small_dir, monkey
     dealt = re.findall(r"RepartitionByExpression \[market#\d+, id#\d+\], (\d+)", plan.optimizedPlan().toString())
     assert [int(tasks) for tasks in dealt] == [-(-facts // 50)]
     assert len(re.findall(r"\bSort \[market#", plan.executedPlan().toString())) == 1
+
+
+def test_copies_are_dropped_after_facts_are_dealt_out(spark, small_dir):
+    """Scan tasks combine nothing, so their memory does not grow with the facts they read."""
+    t = Tables(spark, small_dir)
+    facts = t.revenue_lake.select("rank", "revenue", "crawled_date", "id", "market")
+    dealt = distinct_facts(facts.unionByName(facts), 7)
+    assert sorted(map(repr, dealt.collect())) == sorted(map(repr, set(facts.collect())))
+    plan = dealt._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("HashAggregate") == 2 and plan.rindex("HashAggregate") < plan.rindex("Exchange hashpartitioning(rank")
