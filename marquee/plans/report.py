@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import run_date_parts
-from marquee.operators.facts import (TITLE_KEY, anchor_date, daily_title_facts, distinct_facts,
-                                     join_side, latest_dimension_rows, latest_rank_change_column,
+from marquee.operators.facts import (TITLE_KEY, anchor_date, daily_title_facts, dealt_distinct,
+                                     distinct_facts, join_side, latest_dimension_rows, latest_rank_change_column,
                                      with_amount, with_previous_observation)
 from marquee.plans.workspace import cut_lineage
 from marquee.session import parallelism
@@ -115,11 +115,11 @@ def read_report_partition(spark: SparkSession, table_name: str, execution_date:
     return spark.table(table_name).where(on_run_date(execution_date))
 
 
-def _anchors(facts: DataFrame, movies_lake: DataFrame, run_dates: list[_dt.date]) -> list[tuple[_dt.date, _dt.date]]:
+def _anchors(facts: DataFrame, movies_lake: DataFrame, run_dates: list[_dt.date], tasks: int) -> list[tuple[_dt.date, _dt.date]]:
     """Each run date with its anchor: the latest chart date up to it of a title that had a dimension row by then."""
     titled = (movies_lake.where(F.col("movie_id").isNotNull()).groupBy(F.col("movie_id").alias("id"))
               .agg(F.min("crawled_date").alias("titled_from")))
-    dates = facts.select("id", "crawled_date").distinct().join(titled, "id")
+    dates = dealt_distinct(facts.select("id", "crawled_date"), tasks).join(titled, "id")
     known = (dates.groupBy(F.greatest("crawled_date", "titled_from").alias("known_from"))
              .agg(F.max("crawled_date").alias("latest")).where("known_from IS NOT NULL").collect())  # a row a day
     found = [(date, max((row["latest"] for row in known if row["known_from"] <= date), default=None)) for date in run_dates]
@@ -137,7 +137,8 @@ def build_history(revenue_lake: DataFrame, movies_lake: DataFrame, run_dates: li
     latest = max(run_dates, default=None)
     facts = revenue_lake.select(*FACT_COLUMNS).where(F.col("crawled_date") <= F.lit(latest))
     versions = movies_lake.where(F.col("crawled_date") <= F.lit(latest))
-    anchors = _anchors(facts, versions, run_dates)
+    tasks = max(parallelism(facts.sparkSession), -(-facts.count() // HISTORY_TASK_FACTS))
+    anchors = _anchors(facts, versions, run_dates, tasks)
     runs = F.array(*[F.struct(F.lit(date).alias("date"), F.lit(anchor).alias("anchor")) for date, anchor in anchors])
     if not anchors:
         runs = runs.cast("array<struct<date:date,anchor:date>>")
@@ -151,7 +152,6 @@ def build_history(revenue_lake: DataFrame, movies_lake: DataFrame, run_dates: li
     title = Window.partitionBy(*TITLE_KEY).orderBy("crawled_date")
     recent = F.expr("collect_list(CASE WHEN amount IS NOT NULL THEN struct(crawled_date, amount) END) OVER (PARTITION BY "
                     f"{', '.join(TITLE_KEY)} ORDER BY crawled_date RANGE BETWEEN {int(lookback_days)} PRECEDING AND CURRENT ROW)")
-    tasks = max(parallelism(facts.sparkSession), -(-facts.count() // HISTORY_TASK_FACTS))
     daily = (with_previous_observation(daily_title_facts(with_amount(distinct_facts(facts, tasks))))
              .withColumn("total_revenue", F.sum("amount").over(title))
              .withColumn("next_date", F.lead("crawled_date").over(title))
