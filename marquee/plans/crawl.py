@@ -50,13 +50,17 @@ def chart_pages_in_range(pages: Pages, start: str | _dt.date, end: str | _dt.dat
                        & (F.substring("url", len(CHART_DATE_PREFIX) + 11, 1) == "/") & iso_date(dated_page_day("url")).isNotNull())
 
 
-def flagged_chart_rows(pages: Pages, start: str | _dt.date, end: str | _dt.date) -> DataFrame:
+def flagged_chart_rows(pages: Pages, start: str | _dt.date, end: str | _dt.date, read_once: bool = False) -> DataFrame:
     """Every row of the chart pages dated ``start`` to ``end`` (both included),
-    followed to its title id, with a ``reason`` that is NULL for a complete row."""
+    followed to its title id, with a ``reason`` that is NULL for a complete row.
+
+    Extracted rows are stored, so that using the result twice parses no page again; ``read_once`` saves that."""
     rows = extract.chart_row_extract(chart_pages_in_range(pages, start, end), CHART_DATE_PREFIX)
-    rows = cut_lineage(rows.withColumn("crawled_date", dated_page_day("url"))
-                       .withColumn("market", chart_page_market("url"))
-                       .withColumn("link", chart_page_link("href")))
+    rows = (rows.withColumn("crawled_date", dated_page_day("url"))
+            .withColumn("market", chart_page_market("url"))
+            .withColumn("link", chart_page_link("href")))
+    if not read_once:
+        rows = cut_lineage(rows)
     releases = extract.release_title_id(pages).select(F.col("url").alias("link"), F.col("id"),
                                                                F.lit(True).alias("release_found"))
     linked = rows.join(releases, "link", "left")
@@ -192,7 +196,7 @@ def facts_vs_pages_diff(facts: DataFrame, pages: Pages, start: str | _dt.date,
                         end: str | _dt.date) -> DataFrame:
     """Keys where the stored facts and the facts re-extracted from the stored
     chart pages disagree, for chart dates ``start`` to ``end``."""
-    page_facts = (chart_facts_from_pages(pages, start, end)
+    page_facts = (accepted_chart_rows(flagged_chart_rows(pages, start, end, read_once=True))
                   .select(iso_date("crawled_date").alias("crawled_date"), "id", "market",
                           integer_text("rank").alias("page_rank"), F.col("revenue").alias("page_revenue"),
                           F.lit(True).alias("in_pages")))
