@@ -100,11 +100,11 @@ def test_a_longer_lake_gives_more_tasks_not_larger_ones(spark, small_dir, monkey
     assert len(re.findall(r"\bSort \[market#", plan.executedPlan().toString())) == 1
 
 
-def test_copies_are_dropped_after_facts_are_dealt_out(spark, small_dir):
+def test_copies_are_dropped_after_facts_are_dealt_out(spark):
     """Scan tasks combine nothing, so their memory does not grow with the facts they read."""
-    t = Tables(spark, small_dir)
-    facts = t.revenue_lake.select("rank", "revenue", "crawled_date", "id", "market")
-    dealt = distinct_facts(facts.unionByName(facts), 7)
-    assert sorted(map(repr, dealt.collect())) == sorted(map(repr, set(facts.collect())))
+    rows = [(n % 5 or None, f"{n},000", dt.date(2023, 3, 1 + n % 9), f"tt{n % 7}", "US" if n % 3 else None) for n in range(60)]
+    facts = spark.createDataFrame(rows + rows[::2] + rows[:1] * 40, "rank int, revenue string, crawled_date date, id string, market string")
+    dealt = distinct_facts(facts, 7)
+    assert sorted(map(repr, map(tuple, dealt.collect()))) == sorted(map(repr, rows))
     plan = dealt._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("HashAggregate") == 2 and plan.rindex("HashAggregate") < plan.rindex("Exchange hashpartitioning(rank")
