@@ -33,3 +33,11 @@ def test_a_movie_without_a_page_is_quarantined(spark):
     assert added.count() == 0 and spark.read.parquet(f"{run}/movies").count() == 1
     assert [tuple(row) for row in spark.read.parquet(f"{run}/quarantine").collect()] == [
         ("tt2", DAY, "title page not stored")]
+
+
+def test_comparing_facts_with_pages_stores_no_rows(spark, monkeypatch):
+    monkeypatch.setattr(crawl, "cut_lineage", None)  # storing rows would fail
+    facts = spark.createDataFrame([(1, "5", DAY, "tt1", "A")], FACT_SCHEMA)
+    pages = stored(spark, ("https://charts.example/date/2023-06-01/?area=A", 200, "<table></table>"))
+    rows = [tuple(row) for row in crawl.facts_vs_pages_diff(facts, pages, DAY, DAY).collect()]
+    assert rows == [(DAY, "tt1", "A", True, False, 1, None, "5", None)]
